@@ -65,11 +65,12 @@ def status_measures() -> dict:
             "other": (cls == "Other").cast("int")}
 
 
-def verdicts(counts: DataFrame, max_ratio: float = 0.5, min_events: int = 100) -> DataFrame:
+def verdicts(counts: DataFrame, max_ratio: float = 0.5, min_events: int = 100,
+             keep: tuple[str, ...] = ()) -> DataFrame:
     """Add ratio (failure / success, null without successes) and the verdict."""
     s, f = F.col("success"), F.col("failure")
     return counts.select(
-        "window_end", "success", "failure",
+        "window_end", "success", "failure", *keep,
         F.when(s == 0, F.lit(None).cast("double")).otherwise(f.cast("double") / s).alias("ratio"),
         F.when(s + f <= min_events, "insufficient")
         .when(f > F.lit(max_ratio) * s, "alarm").otherwise("ok").alias("verdict"))
