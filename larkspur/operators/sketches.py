@@ -17,12 +17,18 @@ reported.
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The per-task summarizer travels with the job by value, so executors need no copy of
+# this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _summarize(batches, group_cols, item_col, k):
     counters: dict = {}
