@@ -24,15 +24,20 @@ _JOINED_GROUPS = "\n".join(f"${i}" for i in range(1, 10))
 # English month abbreviations, January first, as written in log dates.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
-_DATE_PATTERN = (r"\A\[(\d{2})/(" + "|".join(MONTHS) + r")/(\d{4}):(\d{2}):(\d{2}):(\d{2}) ")
+# Canonical bracketed date: two-digit day, English month, four-digit year, clock, zone.
+_DATE_PATTERN = (r"(?s)\A\[(\d{2})/(" + "|".join(MONTHS)
+                 + r")/(\d{4}):(\d{2}):(\d{2}):(\d{2}) .*\z")
 
 
-def log_parts(value: Column) -> Column:
-    """Array of the nine captured fields, or null when the line does not match in full.
+def rewrite_line(value: Column) -> Column:
+    """The nine captured fields joined by newlines; a line that does not match in full
+    comes back unchanged (a matching line never does, as it holds no newline)."""
+    return F.regexp_replace(value, LOG_PATTERN, _JOINED_GROUPS)
+
 
-    The regex runs once per line: a matching line is rewritten into its groups joined by
-    newlines, a non-matching line comes back unchanged."""
-    rewritten = F.regexp_replace(value, LOG_PATTERN, _JOINED_GROUPS)
+def log_parts(value: Column) -> Column:
+    """Array of the nine captured fields, or null when the line does not match in full."""
+    rewritten = rewrite_line(value)
     return F.when(rewritten != value, F.split(rewritten, "\n", -1))
 
 
@@ -49,17 +54,18 @@ def log_fields(parts: Column) -> list[Column]:
 
 def log_time(date_time: Column) -> Column:
     """Event time from ``[dd/Mon/yyyy:HH:mm:ss zone]`` read as a UTC instant with the zone
-    discarded. Null unless the text is a real, canonically written date and time."""
-    def grp(i):
-        return F.regexp_extract(date_time, _DATE_PATTERN, i)
-
-    ok = date_time.rlike(_DATE_PATTERN)
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), grp(2)).cast("int")
-    hour, minute, second = grp(4).cast("int"), grp(5).cast("int"), grp(6).cast("int")
+    discarded. Null unless the text is a real, canonically written date and time.
+
+    One regex pass rewrites a canonical date into ``year|month|day|hour|minute|second``;
+    ``try_make_timestamp`` then rejects impossible dates such as 31 February."""
+    rewritten = F.regexp_replace(date_time, _DATE_PATTERN, "$3|$2|$1|$4|$5|$6")
+    p = F.split(rewritten, r"\|", -1)
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.get(p, 1)).cast("int")
+    hour, minute, second = (F.get(p, i).cast("int") for i in (3, 4, 5))
     valid_clock = (hour <= 23) & (minute <= 59) & (second <= 59)
-    ts = F.try_make_timestamp(grp(3).cast("int"), month, grp(1).cast("int"), hour, minute,
-                              second, F.lit("UTC"))
-    return F.when(ok & valid_clock, ts)
+    ts = F.try_make_timestamp(F.get(p, 0).cast("int"), month, F.get(p, 2).cast("int"),
+                              hour, minute, second, F.lit("UTC"))
+    return F.when((rewritten != date_time) & valid_clock, ts)
 
 
 def request_url_strict(request: Column) -> Column:

@@ -24,11 +24,25 @@ def access_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- DataFrame-level steps
 
-def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
-    """Matching lines split into the nine log fields, after the ``keep`` columns."""
-    return (lines.select(*keep, W.log_parts(F.col("value")).alias("_parts"))
-            .where(F.col("_parts").isNotNull())
-            .select(*keep, *W.log_fields(F.col("_parts"))))
+def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id",),
+                with_ts: bool = False) -> DataFrame:
+    """Matching lines split into the nine log fields (and the event time ``ts`` when
+    ``with_ts``), after the ``keep`` columns.
+
+    Each costly step is its own projection, so it runs once per row: the line regex, the
+    split into fields, and the date parse. The fields then come out of an ``inline``
+    generator that yields nothing for a non-matching line; later filters on the fields
+    cannot be pushed below the generator and so never re-run the regex."""
+    staged = (lines.select(*keep, "value", W.rewrite_line(F.col("value")).alias("_r"))
+              .select(*keep, F.when(F.col("_r") != F.col("value"), F.split("_r", "\n", -1))
+                      .alias("_p")))
+    extra = []
+    if with_ts:
+        staged = staged.select(*keep, "_p", W.log_time(F.get(F.col("_p"), 3)).alias("_ts"))
+        extra = [F.col("_ts").alias("ts")]
+    record = F.when(F.col("_p").isNotNull(),
+                    F.array(F.struct(*W.log_fields(F.col("_p")), *extra)))
+    return staged.select(*keep, F.inline(record))
 
 
 def with_time(parsed: DataFrame) -> DataFrame:
@@ -88,9 +102,11 @@ def alerts(verdict_rows: DataFrame, outages: DataFrame) -> DataFrame:
 
 
 def hourly_top(rows: DataFrame, k: int, count_col: str) -> DataFrame:
-    """Top ``k`` urls per event-time hour (count desc, url asc)."""
+    """Top ``k`` urls per event-time hour (count desc, url asc). Rows without a time or
+    url are grouped and then dropped, which costs one group instead of a second pass."""
     counts = (rows.groupBy(hour_start(F.col("ts")).alias("window_start"), "url")
-              .agg(F.count(F.lit(1)).alias(count_col)))
+              .agg(F.count(F.lit(1)).alias(count_col))
+              .where(F.col("window_start").isNotNull() & F.col("url").isNotNull()))
     ranked = rank_within(counts, ["window_start"], [F.desc(count_col), F.asc("url")], k)
     return ranked.select("window_start", F.col("rank").cast("int"), "url", count_col)
 
@@ -104,7 +120,7 @@ def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def access_log_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event time of every parsed line, zone discarded; null for non-canonical dates."""
-    return with_time(access_log_parse(spark, data_dir)).select("line_id", "ts")
+    return parse_lines(access_log(spark, data_dir), with_ts=True).select("line_id", "ts")
 
 
 def request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,25 +161,24 @@ def agent_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_top_urls(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most requested URLs (strict URL rule) per event-time hour."""
-    parsed = with_time(access_log_parse(spark, data_dir))
-    rows = (parsed.select("ts", W.request_url_strict(F.col("request")).alias("url"))
-            .where(F.col("url").isNotNull() & F.col("ts").isNotNull()))
+    parsed = parse_lines(access_log(spark, data_dir), keep=(), with_ts=True)
+    rows = parsed.select("ts", W.request_url_strict(F.col("request")).alias("url"))
     return hourly_top(rows, k, "n")
 
 
 def failing_urls_hourly(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` URLs with most 5xx responses per event-time hour."""
-    parsed = with_time(access_log_parse(spark, data_dir))
+    parsed = parse_lines(access_log(spark, data_dir), keep=(), with_ts=True)
     rows = (parsed.where(F.col("status").cast("int").between(500, 599))
-            .select("ts", W.request_url_strict(F.col("request")).alias("url"))
-            .where(F.col("url").isNotNull() & F.col("ts").isNotNull()))
+            .select("ts", W.request_url_strict(F.col("request")).alias("url")))
     return hourly_top(rows, k, "failures")
 
 
 def hourly_status_counts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per status string per event-time hour (batch form of the streaming job)."""
-    parsed = with_time(access_log_parse(spark, data_dir)).where(F.col("ts").isNotNull())
-    return (parsed.groupBy(hour_start(F.col("ts")).alias("window_start"), "status")
+    parsed = parse_lines(access_log(spark, data_dir), keep=(), with_ts=True)
+    return (parsed.where(F.col("ts").isNotNull())
+            .groupBy(hour_start(F.col("ts")).alias("window_start"), "status")
             .agg(F.count(F.lit(1)).alias("n"))
             .select("window_start",
                     (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),

@@ -45,12 +45,13 @@ def stream_post_texts_job(posts: DataFrame, out: str, checkpoint: str,
 
 
 def _write_digest_folders(rows: DataFrame, out: str, batch_id: int) -> None:
-    """Digests as JSON lines, one folder per arrival second (named by its epoch second)
-    and micro-batch, so a replayed micro-batch overwrites only its own folders."""
-    (rows.select(F.unix_seconds("batch_start").alias("second"), "post_id", "digest",
-                 F.lit(batch_id).cast("bigint").alias("batch_id"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("second", "batch_id").json(out))
+    """Digests as JSON lines under ``out/batch_id=N/second=S``: one folder per arrival
+    second (named by its epoch second) inside the folder of the micro-batch. A replayed
+    micro-batch overwrites its own folder and nothing else. Each second is written by one
+    task, so every folder holds a single part file."""
+    (rows.select(F.unix_seconds("batch_start").alias("second"), "post_id", "digest")
+     .repartition("second")
+     .write.mode("overwrite").partitionBy("second").json(f"{out}/batch_id={batch_id}"))
 
 
 def read_digest_folders(spark: SparkSession, out: str) -> DataFrame:

@@ -160,7 +160,7 @@ class _TableWithQuarantine:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            parsed = B.with_time(B.parse_lines(batch, keep=("line_id", "received_at")))
+            parsed = B.parse_lines(batch, keep=("line_id", "received_at"), with_ts=True)
             size = F.col("bytes")
             rows = parsed.select(
                 "line_id", "received_at", "ip", "ts", "request",
@@ -189,10 +189,11 @@ def hourly_status_counts_job(lines: DataFrame, out: str, checkpoint: str,
                              trigger: dict | None = None) -> StreamingQuery:
     """Rows per status per event-time hour; no window ever closes, so late lines always
     count. Complete mode: every trigger publishes the whole table as a new epoch."""
-    counts = (B.with_time(B.parse_lines(lines, keep=())).where(F.col("ts").isNotNull())
-              .groupBy(F.window("ts", "1 hour").alias("w"), "status")
+    counts = (B.parse_lines(lines, keep=(), with_ts=True).where(F.col("ts").isNotNull())
+              .groupBy(B.hour_start(F.col("ts")).alias("window_start"), "status")
               .agg(F.count(F.lit(1)).alias("n"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+              .select("window_start",
+                      (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
                       "status", "n"))
 
     def publish(batch, batch_id):
@@ -217,7 +218,7 @@ def hourly_status_counts_bounded_job(lines: DataFrame, out: str, checkpoint: str
     """Hourly status counts with a lateness allowance: an hour is published once the
     watermark passes its end, then its state is dropped; lines later than the allowance
     are not counted. Appends closed hours to a Parquet table."""
-    counts = (B.with_time(B.parse_lines(lines, keep=())).where(F.col("ts").isNotNull())
+    counts = (B.parse_lines(lines, keep=(), with_ts=True).where(F.col("ts").isNotNull())
               .withWatermark("ts", lateness)
               .groupBy(F.window("ts", "1 hour").alias("w"), "status")
               .agg(F.count(F.lit(1)).alias("n"))

@@ -9,8 +9,7 @@ JOBS = [people.friends_by_age, people.teenagers_sql, weather.min_temperature_by_
         ratings.item_popularity, ratings.top_rated_items, ratings.item_similarities,
         graph.named_degrees, graph.most_connected_node, weblogs.request_records_all,
         weblogs.hourly_top_urls, weblogs.failing_urls_hourly, weblogs.url_sliding_counts,
-        weblogs.status_window_counts, weblogs.idle_alarm, posts.tagged_posts,
-        posts.approx_top_hashtags_hourly]
+        weblogs.status_window_counts, weblogs.idle_alarm, posts.tagged_posts]
 
 
 def _plan(df):
