@@ -112,3 +112,17 @@ def test_capture_stops_after_limit(spark, small_dir):
     per_second = Counter(r.batch_start for r in saved)
     seconds = sorted(per_second)
     assert sum(per_second[s] for s in seconds[:-1]) <= 20 < len(saved)
+
+
+def test_text_folder_stream_and_publish(spark, tmp_path):
+    from larkspur.sources.streams import publish, stream_lines
+    src = tmp_path / "lines"
+    src.mkdir()
+    (src / "a.txt").write_text("one\ntwo\n")
+    lines = stream_lines(spark, path=str(src))
+    query = publish(lines.select("value"), sink="parquet", mode="append",
+                    checkpoint=str(tmp_path / "ck"), trigger={"availableNow": True},
+                    path=str(tmp_path / "out"))
+    wait(query)
+    assert sorted(r.value for r in spark.read.parquet(str(tmp_path / "out")).collect()) == \
+        ["one", "two"]
