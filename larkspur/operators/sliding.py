@@ -81,10 +81,13 @@ def sliding_from_panes(panes: DataFrame, keys: list[str], measures: list[str], l
                      *[F.col(m).alias(m) for m in measures])
     leave = F.struct(F.when(F.col("pane") + lp + 1 < stop, F.col("pane") + lp + 1).alias("pos"),
                      *[(-F.col(m)).alias(m) for m in measures])
+    # One exchange on (keys, bucket) serves both the merge of changes at the same position
+    # and the running sum over each (key, bucket) group.
     changes = (routed
                .select(*keys, "bucket", F.explode(F.array(enter, leave)).alias("c"))
                .select(*keys, "bucket", "c.*")
                .where(F.col("pos").isNotNull())
+               .repartition(*keys, "bucket")
                .groupBy(*keys, "bucket", "pos")
                .agg(*[F.sum(m).alias(m) for m in measures]))
     w = Window.partitionBy(*keys, "bucket").orderBy("pos")
