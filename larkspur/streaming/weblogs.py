@@ -256,31 +256,24 @@ KEYED = _schema(("ip", STR), ("url", STR), ("status", T.IntegerType()), ("agent"
 
 
 class _KeyedUpsert:
-    """Upsert the latest record per ip into a versioned table: version N is version N-1
-    merged with batch N, so replaying batch N rebuilds the same version N."""
+    """Upsert the latest record per ip, merge-on-read.
+
+    Each micro-batch writes only its own latest row per ip into its batch partition, so a
+    batch costs work in proportion to its size, never to the table, and a replayed batch
+    rewrites the same partition. Reading the table keeps, per ip, the row with the latest
+    (received_at, line_id) over all partitions: a partial aggregate, so each task ships at
+    most one row per ip."""
 
     def __init__(self, out: str) -> None:
         self.out = out
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         recs = (B.records_all(batch, keep=("line_id", "received_at"))
                 .where(F.col("ip").isNotNull()))
-        order = F.struct("received_at", "line_id")
         record = F.struct("url", "status", "agent", "received_at", "line_id")
-        latest = recs.groupBy("ip").agg(F.max_by(record, order).alias("r"))
-        commits = read_or_empty(spark, f"{self.out}/commits", _schema(("version", LONG)))
-        prev = commits.where(F.col("version") < batch_id).agg(F.max("version")).first()[0]
-        if prev is not None:
-            current = (spark.read.parquet(f"{self.out}/table")
-                       .where(F.col("version") == prev)
-                       .select("ip", F.struct("url", "status", "agent", "received_at",
-                                              "line_id").alias("r")))
-            latest = latest.unionByName(current).groupBy("ip").agg(
-                F.max_by("r", F.struct("r.received_at", "r.line_id")).alias("r"))
-        overwrite_batch(latest.select("ip", "r.*"), f"{self.out}/table", batch_id, "version")
-        overwrite_batch(spark.range(1).select(F.lit(batch_id).cast("bigint").alias("version")),
-                        f"{self.out}/commits", batch_id)
+        latest = recs.groupBy("ip").agg(
+            F.max_by(record, F.struct("received_at", "line_id")).alias("r"))
+        overwrite_batch(latest.select("ip", "r.*"), f"{self.out}/table", batch_id)
 
 
 def keyed_request_sink_job(lines: DataFrame, out: str, checkpoint: str,
@@ -290,13 +283,16 @@ def keyed_request_sink_job(lines: DataFrame, out: str, checkpoint: str,
                          trigger or {"availableNow": True})
 
 
+KEYED_ROWS = _schema(("ip", STR), ("url", STR), ("status", T.IntegerType()), ("agent", STR),
+                     ("received_at", TS), ("line_id", LONG), ("batch_id", LONG))
+
+
 def read_keyed_table(spark: SparkSession, out: str) -> DataFrame:
-    commits = read_or_empty(spark, f"{out}/commits", _schema(("version", LONG)))
-    last = commits.agg(F.max("version")).first()[0]
-    if last is None:
-        return spark.createDataFrame([], KEYED)
-    return (spark.read.parquet(f"{out}/table").where(F.col("version") == last)
-            .select(*KEYED.fieldNames()))
+    rows = read_or_empty(spark, f"{out}/table", KEYED_ROWS)
+    record = F.struct("url", "status", "agent")
+    return (rows.groupBy("ip")
+            .agg(F.max_by(record, F.struct("received_at", "line_id")).alias("r"))
+            .select("ip", "r.url", "r.status", "r.agent"))
 
 
 def messages_to_lines(messages: DataFrame, charset: str = "UTF-8") -> DataFrame:

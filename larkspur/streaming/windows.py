@@ -14,10 +14,12 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larkspur.operators.sliding import (bucket_size, consecutive_pairs, pane_counts,
                                         panes_per_window, sliding_from_panes)
 from larkspur.sources.sinks import overwrite_batch
+from larkspur.streaming.runner import read_or_empty
 
 
 class PaneWindowSink:
@@ -88,16 +90,19 @@ class IdleMonitorSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        active_path = f"{self.out}/active"
+        active_path, progress_path = f"{self.out}/active", f"{self.out}/progress"
         overwrite_batch(self.active(batch).select("pane").distinct(), active_path, batch_id)
-        stored = spark.read.parquet(active_path)
-        mine = stored.where(F.col("batch_id") == batch_id).select("pane")
-        before = (stored.where(F.col("batch_id") < batch_id)
-                  .agg(F.max("pane").alias("pane")).where(F.col("pane").isNotNull()))
-        last = before.first()
-        points = mine.unionByName(before)
+        mine = spark.read.parquet(active_path).where(F.col("batch_id") == batch_id).select("pane")
+        # One row per earlier micro-batch: the last active pane seen up to it.
+        progress = read_or_empty(spark, progress_path,
+                                 T.StructType([T.StructField("pane", T.LongType()),
+                                               T.StructField("batch_id", T.LongType())]))
+        last = (progress.where(F.col("batch_id") < batch_id)
+                .agg(F.max("pane").alias("pane")).first()["pane"])
+        points = mine
         if last is not None:
-            points = points.where(F.col("pane") >= last["pane"])
+            points = (mine.where(F.col("pane") >= last)
+                      .unionByName(spark.range(1).select(F.lit(last).cast("bigint").alias("pane"))))
         pairs = consecutive_pairs(points, "pane", bucket_size(self.length, self.slide, 86_400))
         alarm_after = self.max_idle // self.slide + 1
         outages = (pairs.where(F.col("next") > F.col("prev") + self.lp)
@@ -107,6 +112,11 @@ class IdleMonitorSink:
                            F.timestamp_seconds((F.col("a") + alarm_after) * self.slide)
                            .alias("alarm_at")))
         overwrite_batch(outages, self.outages_path, batch_id)
+        newest = mine.agg(F.max("pane").alias("pane")).first()["pane"]
+        marks = [p for p in (last, newest) if p is not None]
+        overwrite_batch(spark.range(1).select(
+            (F.lit(max(marks)) if marks else F.lit(None)).cast("bigint").alias("pane")),
+            progress_path, batch_id)
 
 
 class Fanout:

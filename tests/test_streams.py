@@ -99,12 +99,14 @@ def test_replayed_batches_change_nothing(spark, tmp_path, small_dir):
                                                     S.URL_COUNTS).collect()))
     assert first == again
     keyed = S._KeyedUpsert(str(tmp_path / "keyed"))
-    keyed(lines, 0)
-    keyed(lines.limit(10), 1)
+    first_half = lines.where("received_at < timestamp'2026-03-03 12:00:00'")
+    keyed(first_half, 0)
+    keyed(lines, 1)
     before = Counter(map(tuple, S.read_keyed_table(spark, str(tmp_path / "keyed")).collect()))
-    keyed(lines.limit(10), 1)
+    keyed(lines, 1)
     after = Counter(map(tuple, S.read_keyed_table(spark, str(tmp_path / "keyed")).collect()))
     assert before == after
+    assert before == Counter(map(tuple, S.keyed_request_sink(spark, small_dir).collect()))
 
 
 def test_capture_stops_after_limit(spark, small_dir):
