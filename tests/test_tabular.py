@@ -90,3 +90,14 @@ def test_validate_jobs_write_tables(spark, small_dir, tmp_path):
     valid = purchases.purchase_lines_validate(spark, small_dir, out)
     assert valid.count() + spark.read.parquet(f"{out}/quarantine").count() == \
         spark.read.parquet(f"{small_dir}/purchase_lines.parquet").count()
+
+
+def test_customer_spend_ranked_matches_sql(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        path = f"{data_root}/{folder}"
+        valid, _ = validate_purchase_lines(spark.read.parquet(f"{path}/purchase_lines.parquet"))
+        con = duckdb.connect()
+        con.register("purchases", valid.toPandas())
+        expected = Counter(map(tuple, con.execute(purchases.CUSTOMER_SPEND_RANKED_SQL).fetchall()))
+        got = Counter(map(tuple, purchases.customer_spend_ranked(spark, path).collect()))
+        assert got == expected
