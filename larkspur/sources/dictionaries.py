@@ -48,14 +48,17 @@ def parse_node_names(lines: DataFrame, value_col: str = "value") -> DataFrame:
 
 def adjacency_tokens(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """One row per non-blank adjacency line: (node, neighbors array<bigint>). Tokens are
-    separated by runs of white space; leading and trailing white space is ignored."""
+    separated by runs of white space; leading and trailing white space is ignored. A line
+    whose first token is not an integer is skipped, and so is a non-integer neighbour."""
     tokens = F.split(F.regexp_replace(F.col(value_col), r"\A\s+|\s+\z", ""), r"\s+", -1)
     return (lines
             .select(tokens.alias("_t"))
             .where(F.get(F.col("_t"), 0) != "")
-            .select(F.col("_t")[0].cast("bigint").alias("node"),
-                    F.transform(F.slice("_t", 2, F.greatest(F.size("_t") - 1, F.lit(0))),
-                                lambda t: t.cast("bigint")).alias("neighbors")))
+            .select(F.col("_t")[0].try_cast("bigint").alias("node"),
+                    F.filter(F.transform(F.slice("_t", 2, F.greatest(F.size("_t") - 1, F.lit(0))),
+                                         lambda t: t.try_cast("bigint")),
+                             lambda v: v.isNotNull()).alias("neighbors"))
+            .where(F.col("node").isNotNull()))
 
 
 def adjacency_edges(lines: DataFrame, value_col: str = "value") -> DataFrame:
