@@ -19,7 +19,7 @@ from larkspur.sources.tables import stream_table
 from larkspur.streaming.runner import (StopFlag, read_or_empty, run_dirs, start_foreach,
                                        wait)
 from larkspur.streaming.windows import PaneWindowSink
-from larkspur.streaming.weblogs import _OnRows, read_latest_epoch, read_window_result
+from larkspur.streaming.weblogs import _OnRows, finish, read_latest_epoch, read_window_result
 
 TS, LONG, STR = T.TimestampType(), T.LongType(), T.StringType()
 
@@ -149,26 +149,27 @@ def _tag_sink(out, length, slide, finalize):
 
 
 def hashtag_sliding_counts_job(posts: DataFrame, out: str, checkpoint: str, length: int = 300,
-                               slide: int = 1, trigger: dict | None = None) -> StreamingQuery:
+                               slide: int = 1, trigger: dict | None = None):
+    """Uses per tag in every sliding window of arrival time. Returns (query, sink)."""
     sink = _tag_sink(out, length, slide, lambda w: w.select("window_end", "tag", "n", "bucket"))
-    return start_foreach(posts, _OnRows(P.mentions, sink), checkpoint, trigger)
+    return start_foreach(posts, _OnRows(P.mentions, sink), checkpoint, trigger), sink
 
 
 def top_hashtags_sliding_job(posts: DataFrame, out: str, checkpoint: str, length: int = 300,
-                             slide: int = 1, k: int = 10, trigger: dict | None = None
-                             ) -> StreamingQuery:
+                             slide: int = 1, k: int = 10, trigger: dict | None = None):
+    """Top ``k`` tags of every complete sliding window. Returns (query, sink)."""
     def top(w):
         return (rank_within(w, ["window_end"], [F.desc("n"), F.asc("tag")], k)
                 .select("window_end", F.col("rank").cast("int"), "tag", "n", "bucket"))
-    return start_foreach(posts, _OnRows(P.mentions, _tag_sink(out, length, slide, top)),
-                         checkpoint, trigger)
+    sink = _tag_sink(out, length, slide, top)
+    return start_foreach(posts, _OnRows(P.mentions, sink), checkpoint, trigger), sink
 
 
 # ------------------------------------------- registered runs over a table folder
 
 def _run(spark, data_dir, job_name, start, read):
     out, checkpoint = run_dirs(spark, job_name)
-    wait(start(stream_table(spark, data_dir, "posts"), out, checkpoint))
+    finish(spark, start(stream_table(spark, data_dir, "posts"), out, checkpoint))
     return read(spark, out)
 
 

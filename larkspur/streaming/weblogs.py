@@ -74,31 +74,35 @@ def _active(rows: DataFrame, slide: int) -> DataFrame:
 # ----------------------------------------------------------------------- job starters
 
 def url_sliding_counts_job(lines: DataFrame, out: str, checkpoint: str, length: int = 300,
-                           slide: int = 1, trigger: dict | None = None) -> StreamingQuery:
-    return start_foreach(lines, _OnRows(B.url_rows, url_counts_sink(out, length, slide)),
-                         checkpoint, trigger)
+                           slide: int = 1, trigger: dict | None = None):
+    """Requests per URL in every sliding window. Returns (query, sink); call
+    ``sink.flush(spark)`` after a bounded run to publish the windows still open."""
+    sink = url_counts_sink(out, length, slide)
+    return start_foreach(lines, _OnRows(B.url_rows, sink), checkpoint, trigger), sink
 
 
 def top_urls_sliding_job(lines: DataFrame, out: str, checkpoint: str, length: int = 300,
-                         slide: int = 1, k: int = 10, trigger: dict | None = None
-                         ) -> StreamingQuery:
-    return start_foreach(lines, _OnRows(B.url_rows, top_urls_sink(out, length, slide, k)),
-                         checkpoint, trigger)
+                         slide: int = 1, k: int = 10, trigger: dict | None = None):
+    """Top ``k`` URLs of every complete sliding window. Returns (query, sink)."""
+    sink = top_urls_sink(out, length, slide, k)
+    return start_foreach(lines, _OnRows(B.url_rows, sink), checkpoint, trigger), sink
 
 
 def status_window_counts_job(lines: DataFrame, out: str, checkpoint: str, length: int = 300,
-                             slide: int = 1, trigger: dict | None = None) -> StreamingQuery:
-    return start_foreach(lines, _OnRows(B.status_rows, status_counts_sink(out, length, slide)),
-                         checkpoint, trigger)
+                             slide: int = 1, trigger: dict | None = None):
+    """Success / failure / other counts of every sliding window. Returns (query, sink)."""
+    sink = status_counts_sink(out, length, slide)
+    return start_foreach(lines, _OnRows(B.status_rows, sink), checkpoint, trigger), sink
 
 
 def error_ratio_alarm_job(lines: DataFrame, out: str, checkpoint: str, length: int = 300,
                           slide: int = 1, max_ratio: float = 0.5, min_events: int = 100,
-                          trigger: dict | None = None) -> StreamingQuery:
+                          trigger: dict | None = None):
+    """Verdict of every sliding window. Returns (query, sink)."""
     def finalize(w):
         return B.verdicts(w, max_ratio, min_events, keep=("bucket",))
     sink = status_counts_sink(out, length, slide, finalize)
-    return start_foreach(lines, _OnRows(B.status_rows, sink), checkpoint, trigger)
+    return start_foreach(lines, _OnRows(B.status_rows, sink), checkpoint, trigger), sink
 
 
 def idle_alarm_job(lines: DataFrame, out: str, checkpoint: str, length: int = 300,
@@ -110,16 +114,18 @@ def idle_alarm_job(lines: DataFrame, out: str, checkpoint: str, length: int = 30
 
 def log_alarm_monitor_job(lines: DataFrame, out: str, checkpoint: str, length: int = 300,
                           slide: int = 1, max_ratio: float = 0.5, min_events: int = 100,
-                          max_idle: int = 1800, trigger: dict | None = None) -> StreamingQuery:
-    """Error-rate alarms and outage alarms from one pass over the stream."""
+                          max_idle: int = 1800, trigger: dict | None = None):
+    """Error-rate alarms and outage alarms from one pass over the stream. Returns
+    (query, error-rate sink)."""
     def finalize(w):
         return (B.verdicts(w, max_ratio, min_events, keep=("bucket",))
                 .where(F.col("verdict") == "alarm"))
     errors = status_counts_sink(f"{out}/errors", length, slide, finalize)
     idle = IdleMonitorSink(f"{out}/idle", lambda rows: _active(rows, slide), length, slide,
                            max_idle)
-    return start_foreach(lines, _OnRows(B.status_rows, Fanout(errors, idle)), checkpoint,
-                         trigger)
+    query = start_foreach(lines, _OnRows(B.status_rows, Fanout(errors, idle)), checkpoint,
+                          trigger)
+    return query, errors
 
 
 # -------------------------------------------------------------------------- readers
@@ -303,8 +309,9 @@ def messages_to_lines(messages: DataFrame, charset: str = "UTF-8") -> DataFrame:
 
 def top_urls_from_messages_job(messages: DataFrame, out: str, checkpoint: str,
                                length: int = 300, slide: int = 1, k: int = 10,
-                               trigger: dict | None = None) -> StreamingQuery:
-    """The sliding top-URL ranking fed by a message topic carrying log lines as bytes."""
+                               trigger: dict | None = None):
+    """The sliding top-URL ranking fed by a message topic carrying log lines as bytes.
+    Returns (query, sink)."""
     return top_urls_sliding_job(messages_to_lines(messages), out, checkpoint, length, slide,
                                 k, trigger)
 
@@ -320,10 +327,18 @@ def stream_kafka(spark: SparkSession, brokers: str, topics: str) -> DataFrame:
 
 def _run(spark, data_dir, job_name, start, read):
     out, checkpoint = run_dirs(spark, job_name)
-    wait(start(stream_table(spark, data_dir, "access_log"), out, checkpoint))
+    finish(spark, start(stream_table(spark, data_dir, "access_log"), out, checkpoint))
     return read(spark, out)
 
 
+def finish(spark: SparkSession, started) -> None:
+    """Wait for a bounded run to end, then publish any windows still open."""
+    query, sink = started if isinstance(started, tuple) else (started, None)
+    wait(query)
+    if sink is not None:
+        sink.flush(spark)
+
+
 def url_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, "url_sliding_counts", url_sliding_counts_job,
                 lambda s, o: read_window_result(s, o, URL_COUNTS))

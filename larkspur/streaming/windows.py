@@ -25,8 +25,11 @@ from larkspur.streaming.runner import read_or_empty
 class PaneWindowSink:
     """``foreachBatch`` handler keeping sliding-window results in ``out/result``.
 
-    ``finalize`` turns the window rows of the recomputed buckets (keys, window_end,
-    bucket, measures) into the published rows; it must keep the ``bucket`` column.
+    A window ending at ``e`` is published once it is complete, that is once arrival time
+    has reached ``e`` (a row at or after ``e`` has been seen). :meth:`flush` publishes the
+    windows still open when a bounded run ends. ``finalize`` turns the window rows of the
+    recomputed buckets (keys, window_end, bucket, measures) into the published rows; it
+    must keep ``window_end`` and ``bucket``.
     """
 
     def __init__(self, out: str, ts_col: str, keys: list[str], measures: dict[str, Column],
@@ -47,26 +50,60 @@ class PaneWindowSink:
     def result_path(self) -> str:
         return f"{self.out}/result"
 
+    def _progress(self, spark, before_batch: int | None = None):
+        """(lowest pane, highest pane) over the batches stored so far (before a batch)."""
+        progress = read_or_empty(spark, f"{self.out}/progress", _PROGRESS)
+        if before_batch is not None:
+            progress = progress.where(F.col("batch_id") < before_batch)
+        row = progress.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
+        return row["lo"], row["hi"]
+
+    def _publish(self, spark, b_lo: int, b_hi: int, complete_until: int | None) -> None:
+        """Recompute end-buckets b_lo..b_hi from the stored panes and overwrite them,
+        keeping only window ends up to pane ``complete_until`` (all when None)."""
+        names = list(self.measures)
+        panes = (spark.read.parquet(self.panes_path)
+                 .where(F.col("pane").between(b_lo * self.bucket - self.lp,
+                                              (b_hi + 1) * self.bucket - 1))
+                 .groupBy(*self.keys, "pane").agg(*[F.sum(m).alias(m) for m in names]))
+        windows = sliding_from_panes(panes, self.keys, names, self.length, self.slide,
+                                     self.bucket, (b_lo, b_hi))
+        rows = self.finalize(windows)
+        if complete_until is not None:
+            rows = rows.where(F.col("window_end")
+                              <= F.timestamp_seconds(F.lit(complete_until * self.slide)))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(self.result_path))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         overwrite_batch(pane_counts(batch, self.ts_col, self.keys, self.slide, self.measures),
                         self.panes_path, batch_id)
-        stored = spark.read.parquet(self.panes_path)
-        span = (stored.where(F.col("batch_id") == batch_id)
+        span = (spark.read.parquet(self.panes_path).where(F.col("batch_id") == batch_id)
                 .agg(F.min("pane").alias("lo"), F.max("pane").alias("hi")).first())
-        if span is None or span["lo"] is None:
+        _, seen_before = self._progress(spark, batch_id)
+        overwrite_batch(spark.range(1).select(F.lit(span["lo"]).cast("bigint").alias("lo"),
+                                              F.lit(span["hi"]).cast("bigint").alias("hi")),
+                        f"{self.out}/progress", batch_id)
+        if span["lo"] is None:
             return
-        b_lo = (span["lo"] + 1) // self.bucket
-        b_hi = (span["hi"] + self.lp) // self.bucket
-        names = list(self.measures)
-        panes = (stored.where(F.col("pane").between(b_lo * self.bucket - self.lp,
-                                                    (b_hi + 1) * self.bucket - 1))
-                 .groupBy(*self.keys, "pane").agg(*[F.sum(m).alias(m) for m in names]))
-        windows = sliding_from_panes(panes, self.keys, names, self.length, self.slide,
-                                     self.bucket, (b_lo, b_hi))
-        (self.finalize(windows).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-         .parquet(self.result_path))
+        seen = max(span["hi"], seen_before) if seen_before is not None else span["hi"]
+        # Buckets holding ends this batch changed, or ends it completed.
+        first = min(span["lo"] + 1, (seen_before + 1) if seen_before is not None else span["lo"] + 1)
+        b_lo = first // self.bucket
+        b_hi = min(span["hi"] + self.lp, seen) // self.bucket
+        self._publish(spark, b_lo, b_hi, seen)
+
+    def flush(self, spark) -> None:
+        """Publish every window still open: call once a bounded run has ended."""
+        lo, hi = self._progress(spark)
+        if hi is None:
+            return
+        self._publish(spark, (hi + 1) // self.bucket, (hi + self.lp) // self.bucket, None)
+
+
+_PROGRESS = T.StructType([T.StructField("lo", T.LongType()), T.StructField("hi", T.LongType()),
+                          T.StructField("batch_id", T.LongType())])
 
 
 class IdleMonitorSink:

@@ -31,9 +31,9 @@ def _two_runs(spark, tmp_path, small_dir, table, time_col, start, read):
     src.mkdir()
     rest = _split(small_dir, src, table, time_col)
     out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
-    wait(start(stream_table(spark, str(src), table), out, checkpoint))
+    S.finish(spark, start(stream_table(spark, str(src), table), out, checkpoint))
     pq.write_table(rest, f"{src}/{table}-2.parquet")
-    wait(start(stream_table(spark, str(src), table), out, checkpoint))
+    S.finish(spark, start(stream_table(spark, str(src), table), out, checkpoint))
     return read(spark, out)
 
 
@@ -128,3 +128,16 @@ def test_text_folder_stream_and_publish(spark, tmp_path):
     wait(query)
     assert sorted(r.value for r in spark.read.parquet(str(tmp_path / "out")).collect()) == \
         ["one", "two"]
+
+
+def test_only_complete_windows_before_flush(spark, tmp_path, small_dir):
+    lines = stream_table(spark, small_dir, "access_log")
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
+    query, sink = S.top_urls_sliding_job(lines, out, checkpoint)
+    wait(query)
+    last_arrival = spark.read.parquet(f"{small_dir}/access_log.parquet").agg(
+        {"received_at": "max"}).first()[0]
+    published = S.read_window_result(spark, out, S.TOP_URLS)
+    assert published.where(published.window_end > last_arrival).count() == 0
+    sink.flush(spark)
+    _same(S.read_window_result(spark, out, S.TOP_URLS), weblogs.top_urls_sliding(spark, small_dir))
