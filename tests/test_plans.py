@@ -29,3 +29,12 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<age:int,num_friends:int>" in plan
     plan = _plan(weblogs.agent_request_counts(spark, small_dir))
     assert "ReadSchema: struct<value:string>" in plan
+
+
+def test_command_line_runs_a_job(spark, small_dir, tmp_path):
+    from larkspur.__main__ import jobs, main
+    assert {"similar_items", "top_rated_items", "hourly_top_urls"} <= set(jobs())
+    main(["friends_under_21", "bound=30", "--data", small_dir, "--out", str(tmp_path / "o")])
+    got = spark.read.parquet(str(tmp_path / "o"))
+    assert got.count() == spark.read.parquet(f"{small_dir}/friends.parquet").where(
+        "age < 30").count()
