@@ -58,13 +58,19 @@ class PaneWindowSink:
         row = progress.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
         return row["lo"], row["hi"]
 
+    def _stored_panes(self, spark, first_bucket: int, last_bucket: int) -> DataFrame:
+        """Stored panes of pane-buckets first..last, listing only those folders."""
+        buckets = ",".join(str(b) for b in range(first_bucket, last_bucket + 1))
+        return (spark.read.option("basePath", self.panes_path)
+                .parquet(f"{self.panes_path}/pbucket={{{buckets}}}"))
+
     def _publish(self, spark, b_lo: int, b_hi: int, complete_until: int | None) -> None:
         """Recompute end-buckets b_lo..b_hi from the stored panes and overwrite them,
         keeping only window ends up to pane ``complete_until`` (all when None)."""
         names = list(self.measures)
-        panes = (spark.read.parquet(self.panes_path)
-                 .where(F.col("pane").between(b_lo * self.bucket - self.lp,
-                                              (b_hi + 1) * self.bucket - 1))
+        lo_pane, hi_pane = b_lo * self.bucket - self.lp, (b_hi + 1) * self.bucket - 1
+        panes = (self._stored_panes(spark, lo_pane // self.bucket, hi_pane // self.bucket)
+                 .where(F.col("pane").between(lo_pane, hi_pane))
                  .groupBy(*self.keys, "pane").agg(*[F.sum(m).alias(m) for m in names]))
         windows = sliding_from_panes(panes, self.keys, names, self.length, self.slide,
                                      self.bucket, (b_lo, b_hi))
@@ -77,10 +83,18 @@ class PaneWindowSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        overwrite_batch(pane_counts(batch, self.ts_col, self.keys, self.slide, self.measures),
-                        self.panes_path, batch_id)
-        span = (spark.read.parquet(self.panes_path).where(F.col("batch_id") == batch_id)
-                .agg(F.min("pane").alias("lo"), F.max("pane").alias("hi")).first())
+        panes = (pane_counts(batch, self.ts_col, self.keys, self.slide, self.measures)
+                 .withColumn("pbucket", F.floor(F.col("pane") / self.bucket))
+                 .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                 .persist())
+        try:
+            # Stored under pbucket=<pane bucket>/batch_id=<batch>; a replay overwrites the
+            # same folders, and readers list only the buckets they need.
+            (panes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("pbucket", "batch_id").parquet(self.panes_path))
+            span = panes.agg(F.min("pane").alias("lo"), F.max("pane").alias("hi")).first()
+        finally:
+            panes.unpersist()
         _, seen_before = self._progress(spark, batch_id)
         overwrite_batch(spark.range(1).select(F.lit(span["lo"]).cast("bigint").alias("lo"),
                                               F.lit(span["hi"]).cast("bigint").alias("hi")),
@@ -109,10 +123,10 @@ _PROGRESS = T.StructType([T.StructField("lo", T.LongType()), T.StructField("hi",
 class IdleMonitorSink:
     """``foreachBatch`` handler raising one alarm per outage into ``out/outages``.
 
-    ``active`` maps a batch to its active panes (column ``pane``). Each batch's active
-    panes are stored by batch id; gaps are looked for between the last active pane of
-    earlier batches and this batch's panes, so an outage is raised once, by the batch that
-    ends it. A replayed batch recomputes the same gaps into the same partition.
+    ``active`` maps a batch to its active panes (column ``pane``). Gaps are looked for
+    between the last active pane of earlier batches (kept as one progress row per batch)
+    and this batch's panes, so an outage is raised once, by the batch that ends it. A
+    replayed batch recomputes the same gaps into the same partition.
     """
 
     def __init__(self, out: str, active: Callable[[DataFrame], DataFrame], length: int = 300,
@@ -127,9 +141,8 @@ class IdleMonitorSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        active_path, progress_path = f"{self.out}/active", f"{self.out}/progress"
-        overwrite_batch(self.active(batch).select("pane").distinct(), active_path, batch_id)
-        mine = spark.read.parquet(active_path).where(F.col("batch_id") == batch_id).select("pane")
+        progress_path = f"{self.out}/progress"
+        mine = self.active(batch).select("pane").distinct().persist()
         # One row per earlier micro-batch: the last active pane seen up to it.
         progress = read_or_empty(spark, progress_path,
                                  T.StructType([T.StructField("pane", T.LongType()),
@@ -138,8 +151,8 @@ class IdleMonitorSink:
                 .agg(F.max("pane").alias("pane")).first()["pane"])
         points = mine
         if last is not None:
-            points = (mine.where(F.col("pane") >= last)
-                      .unionByName(spark.range(1).select(F.lit(last).cast("bigint").alias("pane"))))
+            seed = spark.range(1).select(F.lit(last).cast("bigint").alias("pane"))
+            points = mine.where(F.col("pane") >= last).unionByName(seed)
         pairs = consecutive_pairs(points, "pane", bucket_size(self.length, self.slide, 86_400))
         alarm_after = self.max_idle // self.slide + 1
         outages = (pairs.where(F.col("next") > F.col("prev") + self.lp)
@@ -150,6 +163,7 @@ class IdleMonitorSink:
                            .alias("alarm_at")))
         overwrite_batch(outages, self.outages_path, batch_id)
         newest = mine.agg(F.max("pane").alias("pane")).first()["pane"]
+        mine.unpersist()
         marks = [p for p in (last, newest) if p is not None]
         overwrite_batch(spark.range(1).select(
             (F.lit(max(marks)) if marks else F.lit(None)).cast("bigint").alias("pane")),
