@@ -144,8 +144,9 @@ def running_post_length_job(posts: DataFrame, out: str, checkpoint: str,
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def _tag_sink(out, length, slide, finalize):
-    return PaneWindowSink(out, "received_at", ["tag"], {"n": F.lit(1)}, length, slide, finalize)
+def _tag_sink(out, length, slide, finalize, bounded_per_end=False):
+    return PaneWindowSink(out, "received_at", ["tag"], {"n": F.lit(1)}, length, slide, finalize,
+                          bounded_per_end)
 
 
 def hashtag_sliding_counts_job(posts: DataFrame, out: str, checkpoint: str, length: int = 300,
@@ -161,7 +162,7 @@ def top_hashtags_sliding_job(posts: DataFrame, out: str, checkpoint: str, length
     def top(w):
         return (rank_within(w, ["window_end"], [F.desc("n"), F.asc("tag")], k)
                 .select("window_end", F.col("rank").cast("int"), "tag", "n", "bucket"))
-    sink = _tag_sink(out, length, slide, top)
+    sink = _tag_sink(out, length, slide, top, bounded_per_end=True)
     return start_foreach(posts, _OnRows(P.mentions, sink), checkpoint, trigger), sink
 
 

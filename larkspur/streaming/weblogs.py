@@ -46,14 +46,16 @@ def top_urls_sink(out: str, length: int = 300, slide: int = 1, k: int = 10) -> P
     def top(w):
         return (rank_within(w, ["window_end"], [F.desc("n"), F.asc("url")], k)
                 .select("window_end", F.col("rank").cast("int"), "url", "n", "bucket"))
-    return PaneWindowSink(out, "received_at", ["url"], _url_measures(), length, slide, top)
+    return PaneWindowSink(out, "received_at", ["url"], _url_measures(), length, slide, top,
+                          bounded_per_end=True)
 
 
 def status_counts_sink(out: str, length: int = 300, slide: int = 1,
                        finalize=None) -> PaneWindowSink:
     finalize = finalize or (lambda w: w.select("window_end", "success", "failure", "other",
                                                "bucket"))
-    return PaneWindowSink(out, "received_at", [], B.status_measures(), length, slide, finalize)
+    return PaneWindowSink(out, "received_at", [], B.status_measures(), length, slide, finalize,
+                          bounded_per_end=True)
 
 
 class _OnRows:

@@ -34,13 +34,17 @@ class PaneWindowSink:
 
     def __init__(self, out: str, ts_col: str, keys: list[str], measures: dict[str, Column],
                  length: int = 300, slide: int = 1,
-                 finalize: Callable[[DataFrame], DataFrame] | None = None) -> None:
+                 finalize: Callable[[DataFrame], DataFrame] | None = None,
+                 bounded_per_end: bool = False) -> None:
         self.out, self.ts_col, self.keys = out, ts_col, keys
         self.measures = measures
         self.length, self.slide = length, slide
         self.lp = panes_per_window(length, slide)
         self.bucket = bucket_size(length, slide)
         self.finalize = finalize or (lambda df: df)
+        # When ``finalize`` keeps a bounded number of rows per window end (a top-k, one row
+        # per end), a bucket is small enough for one task, and one file per bucket is written.
+        self.bounded_per_end = bounded_per_end
 
     @property
     def panes_path(self) -> str:
@@ -78,6 +82,8 @@ class PaneWindowSink:
         if complete_until is not None:
             rows = rows.where(F.col("window_end")
                               <= F.timestamp_seconds(F.lit(complete_until * self.slide)))
+        if self.bounded_per_end:
+            rows = rows.repartition("bucket")
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.result_path))
 
@@ -85,8 +91,11 @@ class PaneWindowSink:
         spark = batch.sparkSession
         panes = (pane_counts(batch, self.ts_col, self.keys, self.slide, self.measures)
                  .withColumn("pbucket", F.floor(F.col("pane") / self.bucket))
-                 .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                 .persist())
+                 .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        if not self.keys:
+            # Without keys a bucket holds at most one row per pane: one file per bucket.
+            panes = panes.repartition("pbucket")
+        panes = panes.persist()
         try:
             # Stored under pbucket=<pane bucket>/batch_id=<batch>; a replay overwrites the
             # same folders, and readers list only the buckets they need.
