@@ -258,17 +258,20 @@ def log_alarm_monitor(spark: SparkSession, data_dir: str, length: int = 300, sli
 
 
 def arrival_day_bounds(spark: SparkSession, data_dir: str) -> tuple[int, int]:
-    """(start, end) epoch seconds of the whole UTC days spanned by the arrivals."""
+    """(start, end) epoch seconds of the complete UTC days of arrivals: from the midnight
+    starting the first arrival's day to the midnight starting the last arrival's day (the
+    last, partial day is left to the live monitor). A log within one day gives that day."""
     row = access_log(spark, data_dir).agg(
         F.min(F.unix_seconds("received_at")).alias("lo"),
         F.max(F.unix_seconds("received_at")).alias("hi")).first()
     day = 86_400
-    return (row["lo"] // day) * day, (row["hi"] // day + 1) * day
+    start, end = (row["lo"] // day) * day, (row["hi"] // day) * day
+    return start, max(end, start + day)
 
 
 def idle_alarm_replay_over_log(spark: SparkSession, data_dir: str, max_idle: int = 1800
                                ) -> DataFrame:
-    """Replay over the whole UTC days the log's arrivals span."""
+    """Replay over the complete UTC days of the log's arrivals."""
     start, end = arrival_day_bounds(spark, data_dir)
     return idle_alarm_replay(spark, data_dir, start, end, max_idle=max_idle)
 

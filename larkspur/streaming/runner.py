@@ -62,6 +62,10 @@ def run_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet table at ``path``, or an empty one when nothing has been written yet."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return spark.createDataFrame([], schema)
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
