@@ -1,11 +1,17 @@
-"""Keyed aggregates. All of them aggregate partially before the shuffle, so a hot key
-costs one partial row per task rather than one row per input record."""
+"""Keyed aggregates, rankings and global positions.
+
+The aggregates are partial before the shuffle, so a hot key costs one partial row per task
+rather than one row per input record; the rankings keep at most k rows per task and group
+before shuffling.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larkspur.session import ensure_checkpoint_dir
+
 
 def value_counts(df: DataFrame, col: str, count_col: str = "n") -> DataFrame:
     """Rows per distinct value of ``col`` (nulls form one group)."""
@@ -25,8 +31,8 @@ def truncated_mean_by(df: DataFrame, key: str, value: str, out: str = "avg_frien
 def rank_within(df: DataFrame, partition_by: list[str], order_by: list, k: int | None,
                 rank_col: str = "rank") -> DataFrame:
     """Keep the first ``k`` rows of each partition in the given order, numbered 1..k.
-    Callers order by a unique key last so that ranks are deterministic."""
-    from pyspark.sql import Window
+    Callers order by a unique key last so that ranks are deterministic. With ``k`` set,
+    Spark inserts a per-task group limit before the shuffle."""
     w = Window.partitionBy(*partition_by).orderBy(*order_by)
     ranked = df.withColumn(rank_col, F.row_number().over(w))
     return ranked.where(F.col(rank_col) <= k) if k is not None else ranked
@@ -36,7 +42,6 @@ def top_k(df: DataFrame, order_by: list, k: int, rank_col: str = "rank") -> Data
     """Global top-k with a 1-based rank. Spark plans this as a per-task top-k followed by
     a merge of at most k rows per task (TakeOrderedAndProject), never a full sort."""
     rows = df.orderBy(*order_by).limit(k)
-    from pyspark.sql import Window
     # The limited input has at most k rows, so numbering it in one partition is cheap.
     return rows.withColumn(rank_col, F.row_number().over(Window.orderBy(*order_by)))
 
@@ -47,8 +52,6 @@ def global_position(df: DataFrame, order_by: list, position_col: str = "position
     The rows are range-partitioned and sorted, materialised in the checkpoint folder so the
     partitioning is fixed, counted per partition, and each row's position is its
     partition's offset (a running sum over one row per partition) plus its index there."""
-    from pyspark.sql import Window
-    from larkspur.session import ensure_checkpoint_dir
     ensure_checkpoint_dir(df.sparkSession)
     tagged = (df.orderBy(*order_by)
               .withColumn("_pid", F.spark_partition_id())

@@ -19,6 +19,7 @@ HOUR = 3600
 
 
 def access_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log table: (line_id, received_at, value)."""
     return read_table(spark, data_dir, "access_log")
 
 
@@ -45,11 +46,8 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id",),
     return staged.select(*keep, F.inline(record))
 
 
-def with_time(parsed: DataFrame) -> DataFrame:
-    return parsed.withColumn("ts", W.log_time(F.col("date_time")))
-
-
 def hour_start(ts) -> F.Column:
+    """Start of the UTC calendar hour holding ``ts`` (independent of the session zone)."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / HOUR) * HOUR)
 
 
