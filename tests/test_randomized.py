@@ -88,9 +88,10 @@ def test_sliding_counts_random_events(spark):
                                    "ts timestamp, k string")
         expected = Counter()
         for t, k in events:
-            pane = t // (slide * 1000)
+            # Windows are aligned to the Unix epoch, like Spark's window().
+            pane = (base * 1000 + t) // (slide * 1000)
             for e in range(pane + 1, pane + length // slide + 1):
-                expected[(e * slide, k)] += 1
+                expected[(e * slide - base, k)] += 1
         got = {(int(r.window_end.timestamp()) - base, r.k): r.n
                for r in sliding_counts(df, "ts", ["k"], length, slide).collect()}
         assert got == dict(expected), (length, slide)
