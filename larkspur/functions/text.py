@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Separator between lower-cased words: any run of characters outside ASCII letters,
@@ -39,3 +39,13 @@ def strip_invisible(col: Column) -> Column:
     """Remove every character of Unicode category C (tabs, line breaks, zero-width and
     byte-order marks included); no-break and ordinary spaces stay."""
     return F.regexp_replace(col, INVISIBLE, "")
+
+
+def tokenize(df: DataFrame, col: str = "value", mode: str = "words", drop_empty: bool = False,
+             out: str = "word") -> DataFrame:
+    """One row per token of ``col``: ``mode="words"`` gives lower-cased word tokens,
+    ``mode="spaces"`` tokens cut at single spaces. Empty tokens are kept unless
+    ``drop_empty``."""
+    splitter = {"words": word_tokens, "spaces": space_tokens}[mode]
+    tokens = df.select(F.explode(splitter(F.col(col))).alias(out))
+    return tokens.where(F.col(out) != "") if drop_empty else tokens

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.functions.text import space_tokens, strip_invisible, word_tokens
+from larkspur.functions.text import strip_invisible, tokenize
 from larkspur.operators.aggregates import global_position
 from larkspur.operators.sketches import heavy_hitters
 from larkspur.sources.sinks import output_path, write_table
@@ -23,12 +23,12 @@ def _lines(spark, data_dir):
 
 def words(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per lower-cased word token of the book text: (word)."""
-    return _lines(spark, data_dir).select(F.explode(word_tokens(F.col("value"))).alias("word"))
+    return tokenize(_lines(spark, data_dir), "value", "words")
 
 
 def word_counts_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each space-separated token, case and punctuation kept."""
-    tokens = _lines(spark, data_dir).select(F.explode(space_tokens(F.col("value"))).alias("word"))
+    tokens = tokenize(_lines(spark, data_dir), "value", "spaces")
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 

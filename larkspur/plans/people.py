@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.operators.aggregates import truncated_mean_by, value_counts
+from larkspur.operators.sql import sql_over
 from larkspur.sources.tables import read_table
 
 # DuckDB statements over a view named ``friends`` stating what the jobs return.
@@ -36,11 +37,11 @@ def friends_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return truncated_mean_by(people(spark, data_dir), "name", "num_friends")
 
 
-def teenagers_sql(spark: SparkSession, data_dir: str, view: str = "people") -> DataFrame:
-    """People aged 13 to 19 inclusive, selected by SQL over a registered view."""
-    people(spark, data_dir).createOrReplaceTempView(view)
-    return spark.sql(f"SELECT id, name, age, num_friends FROM {view} "
-                     "WHERE age >= 13 AND age <= 19")
+def teenagers_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People aged 13 to 19 inclusive, selected by SQL over the table registered as the
+    view ``people``."""
+    return sql_over(spark, "SELECT id, name, age, num_friends FROM people "
+                           "WHERE age >= 13 AND age <= 19", people=people(spark, data_dir))
 
 
 def friends_under_21(spark: SparkSession, data_dir: str, bound: int = 21) -> DataFrame:

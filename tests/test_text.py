@@ -67,3 +67,11 @@ def test_strip_invisible_table_is_idempotent(spark, small_dir):
     twice = once.select("line_no", "book_id", strip_invisible(F.col("value")).alias("value"))
     assert Counter(map(tuple, once.collect())) == Counter(map(tuple, twice.collect()))
     assert once.where(F.col("value").rlike(r"\p{C}")).count() == 0
+
+
+def test_tokenize_modes(spark):
+    from larkspur.functions.text import tokenize
+    df = spark.createDataFrame([("-A b",), ("",)], "value string")
+    assert sorted(r.word for r in tokenize(df).collect()) == ["", "", "a", "b"]
+    assert sorted(r.word for r in tokenize(df, drop_empty=True).collect()) == ["a", "b"]
+    assert sorted(r.word for r in tokenize(df, mode="spaces").collect()) == ["", "-A", "b"]
