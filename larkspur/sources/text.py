@@ -12,14 +12,27 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ","
-                   ) -> DataFrame:
-    """Headerless delimited records typed by position. Quotes carry no meaning, extra
-    fields are ignored and a field that does not convert is null (try_cast)."""
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
+                   strict: bool = True) -> DataFrame:
+    """Headerless delimited records typed by position. Quotes carry no meaning and extra
+    fields are ignored. By default a short line or a field that does not convert fails
+    the job with the offending line in the message; with ``strict=False`` such fields are
+    null instead."""
+    lines = spark.read.text(path)
     parts = F.split(F.col("value"), sep, -1)
-    return spark.read.text(path).select(
-        *[F.get(parts, i).try_cast(field.dataType).alias(field.name)
-          for i, field in enumerate(schema.fields)])
+    columns = []
+    for i, field in enumerate(schema.fields):
+        raw = F.get(parts, i)
+        typed = raw.try_cast(field.dataType)
+        if strict:
+            bad = raw.isNull() | (typed.isNull() & (raw != ""))
+            if not isinstance(field.dataType, T.StringType):
+                bad = bad | typed.isNull()
+            typed = F.when(bad, F.raise_error(F.concat(
+                F.lit(f"bad or missing field {field.name}: "), F.col("value")))
+            ).otherwise(typed).cast(field.dataType)
+        columns.append(typed.alias(field.name))
+    return lines.select(*columns)
 
 
 def decode_envelopes(messages: DataFrame, body_col: str = "body", charset: str = "UTF-8",

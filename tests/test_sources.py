@@ -27,7 +27,7 @@ def test_delimited_round_trip(spark, small_dir, tmp_path):
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
                            T.StructField("age", T.IntegerType()),
                            T.StructField("num_friends", T.IntegerType())])
-    back = read_delimited(spark, str(tmp_path / "csv"), schema)
+    back = read_delimited(spark, str(tmp_path / "csv"), schema, strict=False)
     expected = people.select("id", F.coalesce("name", F.lit("")).alias("name"), "age",
                              "num_friends")
     assert Counter(map(tuple, back.collect())) == Counter(map(tuple, expected.collect()))
@@ -49,3 +49,28 @@ def test_envelopes_decode(spark):
                                "line_id bigint, body binary")
     got = dict(decode_envelopes(df, keep=("line_id",)).collect())
     assert got == {1: "café", 2: ""}
+
+
+def test_delimited_strict_fails_on_bad_rows(spark, tmp_path):
+    import pytest
+    from pyspark.errors import PySparkException
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("age", T.IntegerType())])
+    (tmp_path / "ok").mkdir()
+    (tmp_path / "ok" / "a.csv").write_text("1,30,extra\n2,40\n")
+    assert [tuple(r) for r in read_delimited(spark, str(tmp_path / "ok"), schema).collect()] == \
+        [(1, 30), (2, 40)]
+    for name, text in [("bad", "1,x\n"), ("short", "1\n")]:
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "a.csv").write_text(text)
+        with pytest.raises(PySparkException):
+            read_delimited(spark, str(tmp_path / name), schema).collect()
+        loose = read_delimited(spark, str(tmp_path / name), schema, strict=False).collect()
+        assert [tuple(r) for r in loose] == [(1, None)]
+
+
+def test_missing_name_keeps_row(spark):
+    from larkspur.plans.ratings import attach_names
+    counts = spark.createDataFrame([(1, 5), (2, 3)], "item_id bigint, n bigint")
+    names = spark.createDataFrame([(1, "One")], "id bigint, name string")
+    assert sorted(tuple(r) for r in attach_names(counts, names).collect()) == \
+        [(1, 5, "One"), (2, 3, None)]
