@@ -141,3 +141,55 @@ def test_only_complete_windows_before_flush(spark, tmp_path, small_dir):
     assert published.where(published.window_end > last_arrival).count() == 0
     sink.flush(spark)
     _same(S.read_window_result(spark, out, S.TOP_URLS), weblogs.top_urls_sliding(spark, small_dir))
+
+
+def _posts_table(rows):
+    """A posts table in the declared schema from (post_id, received_at, text, tags)."""
+    import pyarrow as pa
+    return pa.table({
+        "post_id": pa.array([r[0] for r in rows], pa.int64()),
+        "user_id": pa.array([1] * len(rows), pa.int64()),
+        "created_at": pa.array([r[1] for r in rows], pa.timestamp("us", tz="UTC")),
+        "received_at": pa.array([r[1] for r in rows], pa.timestamp("us", tz="UTC")),
+        "lang": pa.array(["en"] * len(rows)),
+        "text": pa.array([r[2] for r in rows]),
+        "hashtags": pa.array([r[3] for r in rows], pa.list_(pa.string())),
+        "geo": pa.array([None] * len(rows),
+                        pa.struct([("lat", pa.float64()), ("lon", pa.float64())])),
+    })
+
+
+def test_running_length_published_per_batch(spark, tmp_path):
+    import datetime as dt
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    src = tmp_path / "src"
+    src.mkdir()
+    # Made-up posts: two texts of length 3 and 4, later one of length 10.
+    pq.write_table(_posts_table([(1, t0, "abc", []), (2, t0, "abcd", [])]),
+                   f"{src}/posts.parquet")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    wait(P.running_post_length_job(stream_table(spark, str(src), "posts"), out, ck))
+    pq.write_table(_posts_table([(3, t0, "0123456789", [])]), f"{src}/posts-2.parquet")
+    wait(P.running_post_length_job(stream_table(spark, str(src), "posts"), out, ck))
+    epochs = sorted((r.epoch, r.posts, r.chars, r.mean) for r in spark.read.parquet(out).collect())
+    assert [e[1:] for e in epochs] == [(2, 7, 3), (3, 17, 5)]
+
+
+def test_capture_overshoots_by_whole_batches(spark, tmp_path):
+    import datetime as dt
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows, pid = [], 0
+    # Made-up tagged posts: 60, 0, 40, 5 and 7 in five consecutive arrival seconds.
+    for second, count in enumerate([60, 0, 40, 5, 7]):
+        for _ in range(count):
+            rows.append((pid, t0 + dt.timedelta(seconds=second), "text", ["t"]))
+            pid += 1
+    src = tmp_path / "src"
+    src.mkdir()
+    pq.write_table(_posts_table(rows), f"{src}/posts.parquet")
+    query, flag = P.capture_tagged_posts_until_job(stream_table(spark, str(src), "posts"),
+                                                   str(tmp_path / "out"), str(tmp_path / "ck"))
+    wait(query, stop_when=flag)
+    saved = P.read_digest_folders(spark, str(tmp_path / "out" / "archive")).collect()
+    assert len(saved) == 105
+    assert len({r.batch_start for r in saved}) == 3
