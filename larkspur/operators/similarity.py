@@ -32,8 +32,8 @@ def cosine(sxy: Column, sxx: Column, syy: Column) -> Column:
 
 
 def score_pairs(pairs: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
-    """Score and strength per key from co-rating pairs; the three sums and the count are
-    partial aggregates, so each task ships one row per pair key."""
+    """Score and strength per key from co-rating pair rows; the three sums and the count
+    are partial aggregates, so each task ships one row per pair key."""
     return (pairs.groupBy(*keys)
             .agg(F.sum(F.col(x) * F.col(y)).alias("_sxy"),
                  F.sum(F.col(x) * F.col(x)).alias("_sxx"),
@@ -43,9 +43,39 @@ def score_pairs(pairs: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
                     F.col("strength").cast("bigint").alias("strength")))
 
 
+def _user_item_moments(ratings: DataFrame) -> DataFrame:
+    """Per (user, item): rows, sum of ratings and sum of squared ratings. The rows are
+    hash-partitioned by user once; the fold and the self-join on user both reuse it."""
+    return (ratings.repartition("user_id").groupBy("user_id", "item_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"),
+                 F.sum(F.col("rating") * F.col("rating")).alias("q")))
+
+
+def _score_moment_pairs(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """Score from paired moments. A user with m rows of one item and n of the other forms
+    m*n pair rows, whose sums are s_a*s_b, n_b*q_a and n_a*q_b."""
+    return (pairs.groupBy(*keys)
+            .agg(F.sum(F.col("s_a") * F.col("s_b")).alias("_sxy"),
+                 F.sum(F.col("n_b") * F.col("q_a")).alias("_sxx"),
+                 F.sum(F.col("n_a") * F.col("q_b")).alias("_syy"),
+                 F.sum(F.col("n_a") * F.col("n_b")).alias("strength"))
+            .select(*keys, cosine(F.col("_sxy"), F.col("_sxx"), F.col("_syy")).alias("score"),
+                    F.col("strength").cast("bigint").alias("strength")))
+
+
 def item_similarities(ratings: DataFrame) -> DataFrame:
-    """(item_a, item_b, score, strength) for every co-rated item pair."""
-    return score_pairs(co_rated_pairs(ratings), ["item_a", "item_b"], "rating_a", "rating_b")
+    """(item_a, item_b, score, strength) for every co-rated item pair.
+
+    Repeated and re-rated rows of a user and item are first folded into their moments
+    (count, sum, sum of squares), so the self-join pairs distinct (user, item) rows only;
+    the result equals scoring every pair of raw rows."""
+    m = _user_item_moments(ratings)
+    left = m.select("user_id", F.col("item_id").alias("item_a"), F.col("n").alias("n_a"),
+                    F.col("s").alias("s_a"), F.col("q").alias("q_a"))
+    right = m.select(F.col("user_id").alias("_u"), F.col("item_id").alias("item_b"),
+                     F.col("n").alias("n_b"), F.col("s").alias("s_b"), F.col("q").alias("q_b"))
+    pairs = left.join(right, (left["user_id"] == right["_u"]) & (left["item_a"] < right["item_b"]))
+    return _score_moment_pairs(pairs, ["item_a", "item_b"])
 
 
 def similarities_to(ratings: DataFrame, item: int) -> DataFrame:
@@ -53,8 +83,12 @@ def similarities_to(ratings: DataFrame, item: int) -> DataFrame:
 
     Equal to filtering :func:`item_similarities` to pairs containing ``item``, but only the
     given item's raters are paired, so the all-pairs product is never built."""
-    mine = (ratings.where(F.col("item_id") == item)
-            .select(F.col("user_id").alias("_u"), F.col("rating").alias("_x")))
-    others = ratings.where(F.col("item_id") != item)
+    m = _user_item_moments(ratings)
+    mine = (m.where(F.col("item_id") == item)
+            .select(F.col("user_id").alias("_u"), F.col("n").alias("n_a"),
+                    F.col("s").alias("s_a"), F.col("q").alias("q_a")))
+    others = (m.where(F.col("item_id") != item)
+              .select("user_id", "item_id", F.col("n").alias("n_b"), F.col("s").alias("s_b"),
+                      F.col("q").alias("q_b")))
     pairs = mine.join(others, mine["_u"] == others["user_id"])
-    return score_pairs(pairs, ["item_id"], "_x", "rating")
+    return _score_moment_pairs(pairs, ["item_id"])
