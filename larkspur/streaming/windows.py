@@ -104,7 +104,8 @@ class PaneWindowSink:
             span = panes.agg(F.min("pane").alias("lo"), F.max("pane").alias("hi")).first()
         finally:
             panes.unpersist()
-        _, seen_before = self._progress(spark, batch_id)
+        # Batch 0 of a checkpoint has no earlier batches to look up.
+        seen_before = self._progress(spark, batch_id)[1] if batch_id > 0 else None
         overwrite_batch(spark.range(1).select(F.lit(span["lo"]).cast("bigint").alias("lo"),
                                               F.lit(span["hi"]).cast("bigint").alias("hi")),
                         f"{self.out}/progress", batch_id)
@@ -153,11 +154,13 @@ class IdleMonitorSink:
         progress_path = f"{self.out}/progress"
         mine = self.active(batch).select("pane").distinct().persist()
         # One row per earlier micro-batch: the last active pane seen up to it.
-        progress = read_or_empty(spark, progress_path,
-                                 T.StructType([T.StructField("pane", T.LongType()),
-                                               T.StructField("batch_id", T.LongType())]))
-        last = (progress.where(F.col("batch_id") < batch_id)
-                .agg(F.max("pane").alias("pane")).first()["pane"])
+        last = None
+        if batch_id > 0:
+            progress = read_or_empty(spark, progress_path,
+                                     T.StructType([T.StructField("pane", T.LongType()),
+                                                   T.StructField("batch_id", T.LongType())]))
+            last = (progress.where(F.col("batch_id") < batch_id)
+                    .agg(F.max("pane").alias("pane")).first()["pane"])
         points = mine
         if last is not None:
             seed = spark.range(1).select(F.lit(last).cast("bigint").alias("pane"))
