@@ -62,19 +62,25 @@ class PaneWindowSink:
         row = progress.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
         return row["lo"], row["hi"]
 
-    def _stored_panes(self, spark, first_bucket: int, last_bucket: int) -> DataFrame:
-        """Stored panes of pane-buckets first..last, listing only those folders."""
-        buckets = ",".join(str(b) for b in range(first_bucket, last_bucket + 1))
+    @property
+    def day_panes(self) -> int:
+        return max(1, 86_400 // self.slide)
+
+    def _stored_panes(self, spark, lo_pane: int, hi_pane: int) -> DataFrame:
+        """Stored panes lo..hi: only the day folders holding them are listed, and the pane
+        order inside each file lets Parquet statistics skip the rest."""
+        days = ",".join(str(d) for d in range(lo_pane // self.day_panes,
+                                               hi_pane // self.day_panes + 1))
         return (spark.read.option("basePath", self.panes_path)
-                .parquet(f"{self.panes_path}/pbucket={{{buckets}}}"))
+                .parquet(f"{self.panes_path}/pday={{{days}}}")
+                .where(F.col("pane").between(lo_pane, hi_pane)))
 
     def _publish(self, spark, b_lo: int, b_hi: int, complete_until: int | None) -> None:
         """Recompute end-buckets b_lo..b_hi from the stored panes and overwrite them,
         keeping only window ends up to pane ``complete_until`` (all when None)."""
         names = list(self.measures)
         lo_pane, hi_pane = b_lo * self.bucket - self.lp, (b_hi + 1) * self.bucket - 1
-        panes = (self._stored_panes(spark, lo_pane // self.bucket, hi_pane // self.bucket)
-                 .where(F.col("pane").between(lo_pane, hi_pane))
+        panes = (self._stored_panes(spark, lo_pane, hi_pane)
                  .groupBy(*self.keys, "pane").agg(*[F.sum(m).alias(m) for m in names]))
         windows = sliding_from_panes(panes, self.keys, names, self.length, self.slide,
                                      self.bucket, (b_lo, b_hi))
@@ -90,17 +96,17 @@ class PaneWindowSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         panes = (pane_counts(batch, self.ts_col, self.keys, self.slide, self.measures)
-                 .withColumn("pbucket", F.floor(F.col("pane") / self.bucket))
+                 .withColumn("pday", F.floor(F.col("pane") / self.day_panes))
                  .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         if not self.keys:
-            # Without keys a bucket holds at most one row per pane: one file per bucket.
-            panes = panes.repartition("pbucket")
-        panes = panes.persist()
+            # Without keys a day holds at most one row per pane: one file per day.
+            panes = panes.repartition("pday")
+        panes = panes.sortWithinPartitions("pday", "pane").persist()
         try:
-            # Stored under pbucket=<pane bucket>/batch_id=<batch>; a replay overwrites the
-            # same folders, and readers list only the buckets they need.
+            # Stored under pday=<day>/batch_id=<batch>, sorted by pane; a replay overwrites
+            # the same folders, and readers list only the days they need.
             (panes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("pbucket", "batch_id").parquet(self.panes_path))
+             .partitionBy("pday", "batch_id").parquet(self.panes_path))
             span = panes.agg(F.min("pane").alias("lo"), F.max("pane").alias("hi")).first()
         finally:
             panes.unpersist()
