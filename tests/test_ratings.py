@@ -79,3 +79,12 @@ def test_item_jobs(spark, mid_dir):
     assert [(r.item_id, r.name, r.n) for r in top] == [(r.item_id, r.name, r.n) for r in expected]
     hist = dict(ratings.ratings_histogram(spark, mid_dir).collect())
     assert sum(hist.values()) == total
+
+
+def test_item_popularity_ranked(spark, mid_dir):
+    pop = ratings.item_popularity(spark, mid_dir).collect()
+    ranked = sorted(ratings.item_popularity_ranked(spark, mid_dir).collect(),
+                    key=lambda r: r.position)
+    expected = sorted(pop, key=lambda r: (r.n, r.item_id))
+    assert [(r.item_id, r.name, r.n) for r in ranked] == [tuple(r) for r in expected]
+    assert [r.position for r in ranked] == list(range(1, len(pop) + 1))
