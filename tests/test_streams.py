@@ -12,7 +12,7 @@ from larkspur.plans import weblogs
 from larkspur.sources.tables import stream_table
 from larkspur.streaming import posts as P
 from larkspur.streaming import weblogs as S
-from larkspur.streaming.runner import wait
+from larkspur.streaming.runner import read_or_empty, wait
 
 
 def _split(src_dir, dst_dir, table, time_col):
@@ -193,3 +193,37 @@ def test_capture_overshoots_by_whole_batches(spark, tmp_path):
     saved = P.read_digest_folders(spark, str(tmp_path / "out" / "archive")).collect()
     assert len(saved) == 105
     assert len({r.batch_start for r in saved}) == 3
+
+
+def _log_table(rows):
+    """An access_log table from (line_id, received_at, event time) with made-up lines."""
+    import pyarrow as pa
+    lines = [f'10.0.0.1 - - [{t:%d/%b/%Y:%H:%M:%S} +0000] "GET /p HTTP/1.1" 200 1 "-" "ua"'
+             for _, _, t in rows]
+    return pa.table({
+        "line_id": pa.array([r[0] for r in rows], pa.int64()),
+        "received_at": pa.array([r[1] for r in rows], pa.timestamp("us", tz="UTC")),
+        "value": pa.array(lines),
+    })
+
+
+def test_bounded_state_drops_lines_later_than_allowance(spark, tmp_path):
+    import datetime as dt
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    hour = dt.timedelta(hours=1)
+    src = tmp_path / "src"
+    src.mkdir()
+    # Made-up log: lines in hours 0 and 1, then one in hour 6 moves the watermark on.
+    pq.write_table(_log_table([(0, t0, t0), (1, t0 + hour, t0 + hour),
+                               (2, t0 + 6 * hour, t0 + 6 * hour)]), f"{src}/access_log.parquet")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    lines = stream_table(spark, str(src), "access_log")
+    wait(S.hourly_status_counts_bounded_job(lines, out, ck, lateness="2 hours"))
+    # A line for hour 0 arriving now is beyond the two-hour allowance.
+    pq.write_table(_log_table([(3, t0 + 6 * hour, t0)]), f"{src}/access_log-2.parquet")
+    lines = stream_table(spark, str(src), "access_log")
+    wait(S.hourly_status_counts_bounded_job(lines, out, ck, lateness="2 hours"))
+    got = sorted((r.window_start.replace(tzinfo=None), r.n)
+                 for r in read_or_empty(spark, out, S.HOURLY).collect())
+    naive = t0.replace(tzinfo=None)
+    assert got == [(naive, 1), (naive + hour, 1)]
