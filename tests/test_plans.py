@@ -38,3 +38,11 @@ def test_command_line_runs_a_job(spark, small_dir, tmp_path):
     got = spark.read.parquet(str(tmp_path / "o"))
     assert got.count() == spark.read.parquet(f"{small_dir}/friends.parquet").where(
         "age < 30").count()
+
+
+def test_work_folders_live_under_the_checkpoint_folder(spark):
+    from larkspur.session import work_dir
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    base = (configured or spark.sparkContext.getCheckpointDir()).rstrip("/")
+    first, second = work_dir(spark, "job"), work_dir(spark, "job")
+    assert first.startswith(f"{base}/larkspur/job/") and first != second

@@ -33,3 +33,9 @@ def test_approx_jobs_within_bounds(spark, mid_dir):
     est = dict(books.approx_word_counts(spark, mid_dir, eps).collect())
     assert all(exact[w] <= n <= exact[w] + eps * total for w, n in est.items())
     assert {w for w, n in exact.items() if n >= 2 * eps * total} <= set(est)
+
+
+def test_null_items_are_ignored(spark):
+    df = spark.createDataFrame([("a",), (None,), ("a",), (None,), ("b",)], "item string")
+    got = {r.item: r.n_est for r in heavy_hitters(df, "item", 0.2).collect()}
+    assert got == {"a": 2, "b": 1}
