@@ -63,15 +63,19 @@ def measured(docs: DataFrame) -> DataFrame:
     covered = F.aggregate(F.transform("_repeated", lambda at, i: F.least(
         F.lit(8), F.coalesce(F.get("_repeated", i + 1) - at, F.lit(8)))),
         F.lit(0), lambda total, more: total + more)
-    df = df.withColumns({
-        "n_words": n.cast("bigint"),
-        "word_chars": F.length(F.array_join("_words", "")).cast("bigint"),
-        "n_symbols": (F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>]", ""))).cast("bigint"),
-        "n_lines": F.size("_lines").cast("bigint"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint"),
-        "n_repeat_words": F.coalesce(covered, F.lit(0)).cast("bigint"),
-        "n_stop_words": F.size(F.filter("_words", lambda w: w.isin(STOP_WORDS))).cast("bigint"),
-    }).drop("_words", "_lines", "_windows", "_repeated", "_runs")
+    measures = {
+        "n_words": n,
+        "word_chars": F.length(F.array_join("_words", "")),
+        "n_symbols": (F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>]", ""))),
+        "n_lines": F.size("_lines"),
+        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))),
+        "n_repeat_words": F.coalesce(covered, F.lit(0)),
+        "n_stop_words": F.size(F.filter("_words", lambda w: w.isin(STOP_WORDS))),
+    }
+    # The measures come out of a generator, so that filters on them are applied after it and do not
+    # repeat its work.
+    df = df.select(*(name for name in docs.columns if name not in measures), F.inline(F.array(F.struct(
+        *(value.cast("bigint").alias(name) for name, value in measures.items())))))
     per_word = F.greatest("n_words", F.lit(1))
     return df.withColumns({
         "repeated_words_ratio": F.col("n_repeat_words") / per_word,
