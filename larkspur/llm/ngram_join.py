@@ -6,8 +6,8 @@ transpose. It is never formed whole; bounds that follow from the set sizes leave
 cannot reach the threshold:
 
 1. The columns (n-gram hashes) are cut into blocks. Similar sets differ in so few columns that
-   at least one block is the same in both, so only rows that share a block's whole content can
-   link. Sharing a common passage is rarely enough for that.
+   some blocks are the same in both, so only rows that share the whole content of that many blocks
+   with others can link. Sharing a common passage is rarely enough for that.
 2. Rows that may link are gathered into cells of bounded weight. A large gathering is cut by
    set size, and only cells of neighbouring sizes are multiplied.
 3. In a cell, overlap counts are accumulated column by column. A row with more columns of its
@@ -67,23 +67,26 @@ def _most_different(n: int, percent: int) -> int:
 
 
 def _blocks_compared(n: int, percent: int) -> int:
-    """Blocks of which similar sets share some: one more than they can differ in, and a few
-    more so that not all of these are empty."""
-    different = _most_different(n, percent)
-    return different + 4 + different // 10
+    """Blocks that are compared: more than similar sets can differ in."""
+    return _most_different(n, percent) + _blocks_shared(n, percent)
 
 
-def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the content of each compared column block of one row.
+def _blocks_shared(n: int, percent: int) -> int:
+    """How many of the compared blocks are at least the same in similar sets."""
+    return 4 + _most_different(n, percent) // 8
+
+
+def block_keys(grams: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Hashes of the content of each compared column block of one row, and how many of them the
+    row has at least in common with any similar one.
 
     Sets are compared within size classes [2^k, 2^(k+1)), each with its own number of blocks;
     a set that can be similar to one of the next class has keys in both."""
     n = len(grams)
     if not _most_different(n, percent):
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), 0
     compared, size_class, keys = _blocks_compared(n, percent), n.bit_length(), []
-    smallest = -(-n * percent // 100)
-    spare = _blocks_compared(smallest, percent) - _most_different(smallest, percent)
+    shared = needed = _blocks_shared(-(-n * percent // 100), percent)
     for k in (size_class, size_class + 1):
         if k > size_class and n + _most_different(n, percent) < 1 << size_class:
             break
@@ -93,27 +96,32 @@ def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         starts = np.flatnonzero(np.concatenate(([end > 0], block[1:end] != block[:max(end - 1, 0)])))
         if len(starts):
             keys.append(_mix(np.add.reduceat(_mix(grams[:end] + U(k)), starts)))
-        if compared - len(starts) >= spare:  # the blocks that are the same may all be empty
+        if compared - len(starts) < shared:
+            needed = min(needed, shared - (compared - len(starts)))
+        else:  # the blocks that are the same may all be empty
             empty = np.setdiff1d(np.arange(compared, dtype=U), block[:end])
             keys.append(_mix(_mix(empty + U(1)) + U(k)))
-    return np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
+    return np.concatenate(keys).view(np.int64), needed
 
 
 def _profile(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sets, keys = [], [], []
+            sizes, sets, keys, needed = [], [], [], []
             for text in batch.column(1):
                 grams = ngram_set(text.as_py(), width)
                 sizes.append(len(grams))
                 sets.append(_set_id(grams) if len(grams) else None)
-                keys.append(block_keys(grams, percent))
+                found, least = block_keys(grams, percent)
+                keys.append(found)
+                needed.append(least)
             ends = np.cumsum([0] + [len(k) for k in keys])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                          pa.array(np.concatenate(keys) if keys else [], pa.int64()))],
-                ["doc_id", "n_shingles", "set_id", "keys"])
+                                          pa.array(np.concatenate(keys) if keys else [], pa.int64())),
+                 pa.array(needed, pa.int64())],
+                ["doc_id", "n_shingles", "set_id", "keys", "needed"])
     return run
 
 
@@ -200,6 +208,19 @@ def _cells(rows: DataFrame, percent: int) -> DataFrame:
         F.when(F.col("whole") <= CELL_WEIGHT, small).otherwise(F.concat(same, up, down))))
 
 
+def _meeting(keys: DataFrame) -> DataFrame:
+    """Pairs (a, b) that connect all sets that may link, from keys (set_id, needed, key). A set that
+    has too few keys in common with others is left out, which may in turn rule out more."""
+    by_key = Window.partitionBy("key")
+    first, last = F.min("set_id").over(by_key), F.max("set_id").over(by_key)
+    for _ in range(3):
+        common = stored(keys.withColumns({"first": first, "last": last}).where("first < last")
+                        .select("set_id", "needed", "key", "first").distinct(), "ngrams")
+        enough = common.groupBy("set_id").agg((F.count("*") >= F.max("needed")).alias("enough")).where("enough")
+        keys = common.join(enough, "set_id").select("set_id", "needed", "key")
+    return common.select(F.col("first").alias("a"), F.col("set_id").alias("b")).where("a <> b").distinct()
+
+
 def ngram_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group ``docs`` (doc_id, text, any other columns) by links: an n-gram Jaccard similarity of
     at least ``percent`` / 100.
@@ -212,11 +233,8 @@ def ngram_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     profile = stored(
         docs.select("doc_id", F.col("text").cast("binary").alias("text"))
         .mapInArrow(_profile(width, percent),
-                    "doc_id bigint, n_shingles bigint, set_id bigint, keys array<bigint>"), "ngrams")
-    by_key = Window.partitionBy("key").orderBy("set_id")
-    meeting = (profile.select("set_id", F.explode("keys").alias("key"))
-               .select(F.first("set_id").over(by_key).alias("a"), F.col("set_id").alias("b"))
-               .where("a <> b").distinct())
+                    "doc_id bigint, n_shingles bigint, set_id bigint, keys array<bigint>, needed bigint"), "ngrams")
+    meeting = _meeting(profile.select("set_id", "needed", F.explode("keys").alias("key")))
     gathered = connected_components(meeting)
     gathered = gathered.union(gathered.select("root", "root").distinct())
     sets = (profile.where("set_id is not null").groupBy("set_id", "n_shingles")

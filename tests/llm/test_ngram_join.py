@@ -73,8 +73,8 @@ def test_similar_sets_always_share_a_block():
             other = np.concatenate([base[gone:], rng.integers(0, 2**64, int(rng.integers(0, gone + 1)), np.uint64)])
             both = len(base) - gone
             if 100 * both >= percent * (len(base) + len(other) - both) and (gone or len(other) > both):
-                keys = [set(ngram_join.block_keys(np.sort(s), percent).tolist()) for s in (base, other)]
-                assert keys[0] & keys[1]
+                (keys, needed), (others, also) = (ngram_join.block_keys(np.sort(s), percent) for s in (base, other))
+                assert len(np.intersect1d(keys, others)) >= max(needed, also) > 0
 
 
 def test_one_of_each_group_stays(spark, tmp_path):
