@@ -17,6 +17,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -144,14 +145,15 @@ class WordEncoder:
                 yield b"".join(map(self.known.__getitem__, text))
 
 
-_encoders: dict[int, WordEncoder] = {}  # kept between the tasks of a Python worker
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps the words it knows from task to task."""
+    return WordEncoder(tokenizer)
 
 
 def _write(tokenizer, folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = zlib.crc32(tokenizer.value.encode())
-        encoder = _encoders.setdefault(key, None) or WordEncoder(tokenizer.value)
-        _encoders[key] = encoder
+        encoder = _encoder(tokenizer.value)
         store, base = fs.FileSystem.from_uri(folder)
         store.create_dir(base)
         doc_ids, codes, size, number = [], [], 0, 0
@@ -213,7 +215,8 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_token_files(files: DataFrame) -> DataFrame:
     """What token files hold: per document its doc_id, start (ids of all documents before it),
     n_tokens and the CRC-32 of its ids as little-endian unsigned 32-bit numbers."""
-    return files.select("file", "start").repartition("file").mapInArrow(
+    # A task for each file: by size alone, Spark would read the whole list in one.
+    return files.select("file", "start").repartition(max(files.count(), 1)).mapInArrow(
         _read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
