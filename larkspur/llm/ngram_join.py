@@ -12,6 +12,8 @@ cannot reach the threshold:
    set size, and only cells of neighbouring sizes are multiplied.
 3. In a cell, overlap counts are accumulated column by column. A row with more columns of its
    own than its size allows is left out before that.
+4. This is done twice: first with the blocks as columns, which are few, and then, for the rows
+   that still may link, with the n-grams of their texts.
 
 Documents with equal sets count as one row, so copies never meet each other.
 """
@@ -19,7 +21,7 @@ Documents with equal sets count as one row, so copies never meet each other.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -125,17 +127,20 @@ def _profile(width: int, percent: int):
     return run
 
 
-def linked_rows(sets: list[np.ndarray], side: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def linked_rows(sets: list[np.ndarray], side: np.ndarray, most_own: np.ndarray,
+                similar: Callable[[int, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Links between the rows of one cell: a label per row, equal for rows that are joined by
     links, and each row's number of links. Rows of side 0 meet those of side 1; in a cell
-    of side -1 all rows meet."""
+    of side -1 all rows meet.
+
+    A row with more than its ``most_own`` columns that no other row has links with nothing.
+    ``similar`` tells from row i's overlaps with all rows to which of them it links."""
     sizes = np.array([len(s) for s in sets])
     labels, links = np.arange(len(sets)), np.zeros(len(sets), np.int64)
     rows = np.repeat(np.arange(len(sets)), sizes)
     columns, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)[1:]
-    most = _most_different(sizes, percent)
     own = np.bincount(rows, weights=seen[columns] == 1, minlength=len(sets))
-    keep = (own <= most)[rows] & (seen[columns] > 1)
+    keep = (own <= most_own)[rows] & (seen[columns] > 1)
     rows, columns = rows[keep], columns[keep]
     order = np.argsort(columns, kind="stable")
     posting = rows[order]
@@ -149,8 +154,7 @@ def linked_rows(sets: list[np.ndarray], side: np.ndarray, percent: int) -> tuple
         lengths = first[mine + 1] - first[mine]
         at = np.repeat(first[mine] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
         overlap = np.bincount(posting[at], minlength=len(sets))
-        linked = 100 * overlap >= percent * (sizes[i] + sizes - overlap)
-        linked &= (side == 1) if across else (np.arange(len(sets)) > i)
+        linked = similar(i, overlap) & ((side == 1) if across else (np.arange(len(sets)) > i))
         found = np.flatnonzero(linked)
         if len(found):
             links[i] += len(found)
@@ -169,16 +173,27 @@ def _multiply(width: int, percent: int):
         if not sets:
             return pd.DataFrame({"a": [], "b": [], "links": []}, dtype="int64")
         ids = np.array(list(sets))
-        labels, links = linked_rows([grams for grams, _ in sets.values()],
-                                    np.array([side for _, side in sets.values()]), percent)
+        sizes = np.array([len(grams) for grams, _ in sets.values()])
+        labels, links = linked_rows(
+            [grams for grams, _ in sets.values()], np.array([side for _, side in sets.values()]),
+            _most_different(sizes, percent),
+            lambda i, overlap: 100 * overlap >= percent * (sizes[i] + sizes - overlap))
         return pd.DataFrame({"a": ids, "b": ids[labels], "links": links})[links > 0]
     return run
 
 
+def _multiply_blocks(cell: pd.DataFrame) -> pd.DataFrame:
+    needed, ids = cell["needed"].to_numpy(), cell["set_id"].to_numpy()
+    labels, _ = linked_rows(list(cell["keys"]), cell["side"].to_numpy(), cell["keys"].map(len).to_numpy() - needed,
+                            lambda i, overlap: overlap >= np.maximum(needed, needed[i]))
+    return pd.DataFrame({"a": ids, "b": ids[labels]})[ids != ids[labels]]
+
+
 def _cells(rows: DataFrame, percent: int) -> DataFrame:
     """Add ``cell`` and ``side`` to rows (set_id, n_shingles, root): one output row for each
     cell in which the row takes part. Gatherings within CELL_WEIGHT share cells; larger ones
     are cut by size step and hash, and every two parts that may hold a link get a cell."""
+    columns = [name for name in rows.columns if name not in ("n_shingles", "root")]
     weight = F.sum(F.col("n_shingles") + ROW_WEIGHT)
     # Sizes of similar sets are at most one step apart.
     rows = rows.withColumn("step", F.floor(F.log(F.col("n_shingles")) / float(np.log(102 / percent))))
@@ -204,21 +219,29 @@ def _cells(rows: DataFrame, percent: int) -> DataFrame:
     up = pairs("above", lambda p: cell(step, part * 2 + 1, p, F.lit(0)))
     down = pairs("below", lambda p: cell(step - 1, p * 2 + 1, part, F.lit(1)))
     small = F.array(F.struct(F.pmod(F.xxhash64("root"), shared).alias("cell"), F.lit(-1).alias("side")))
-    return rows.select("set_id", "doc_id", F.inline(
+    return rows.select(*columns, F.inline(
         F.when(F.col("whole") <= CELL_WEIGHT, small).otherwise(F.concat(same, up, down))))
 
 
-def _meeting(keys: DataFrame) -> DataFrame:
-    """Pairs (a, b) that connect all sets that may link, from keys (set_id, needed, key). A set that
-    has too few keys in common with others is left out, which may in turn rule out more."""
+def _with_root(rows: DataFrame, edges: DataFrame) -> DataFrame:
+    """Rows whose set_id is in ``edges`` (a, b), with the root of its component."""
+    found = connected_components(edges)
+    return rows.join(found.union(found.select("root", "root").distinct()).withColumnRenamed("node", "set_id"), "set_id")
+
+
+def _sharing_blocks(keys: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that connect all sets that may link, from keys (set_id, n_shingles, needed, key).
+    Sets meet if they have as many keys in common as similar sets of their sizes must have."""
     by_key = Window.partitionBy("key")
-    first, last = F.min("set_id").over(by_key), F.max("set_id").over(by_key)
-    for _ in range(3):
-        common = stored(keys.withColumns({"first": first, "last": last}).where("first < last")
-                        .select("set_id", "needed", "key", "first").distinct(), "ngrams")
-        enough = common.groupBy("set_id").agg((F.count("*") >= F.max("needed")).alias("enough")).where("enough")
-        keys = common.join(enough, "set_id").select("set_id", "needed", "key")
-    return common.select(F.col("first").alias("a"), F.col("set_id").alias("b")).where("a <> b").distinct()
+    common = stored(keys.withColumns({"first": F.min("set_id").over(by_key), "last": F.max("set_id").over(by_key)})
+                    .where("first < last").drop("last").distinct(), "ngrams")
+    sets = (common.groupBy("set_id", "n_shingles", "needed").agg(F.collect_list("key").alias("keys"))
+            .where(F.size("keys") >= F.col("needed")))
+    meeting = common.select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
+    rows = stored(_with_root(sets, meeting), "ngrams")
+    if rows.isEmpty():
+        return meeting.limit(0)
+    return stored(_cells(rows, percent).groupBy("cell").applyInPandas(_multiply_blocks, "a bigint, b bigint"), "ngrams")
 
 
 def ngram_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -234,12 +257,10 @@ def ngram_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
         docs.select("doc_id", F.col("text").cast("binary").alias("text"))
         .mapInArrow(_profile(width, percent),
                     "doc_id bigint, n_shingles bigint, set_id bigint, keys array<bigint>, needed bigint"), "ngrams")
-    meeting = _meeting(profile.select("set_id", "needed", F.explode("keys").alias("key")))
-    gathered = connected_components(meeting)
-    gathered = gathered.union(gathered.select("root", "root").distinct())
+    meeting = _sharing_blocks(profile.select("set_id", "n_shingles", "needed", F.explode("keys").alias("key")), percent)
     sets = (profile.where("set_id is not null").groupBy("set_id", "n_shingles")
             .agg(F.min("doc_id").alias("doc_id")))
-    rows = stored(sets.join(gathered.withColumnRenamed("node", "set_id"), "set_id"), "ngrams")
+    rows = stored(_with_root(sets, meeting), "ngrams")
     if rows.isEmpty():
         links = spark.createDataFrame([], "a bigint, b bigint, links bigint")
     else:
