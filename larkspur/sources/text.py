@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,7 +35,14 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     return lines.select(*columns)
 
 
+def decoded(body: Column, charset: str = "UTF-8") -> Column:
+    """Bytes as text. In UTF-8, bytes that are not valid become U+FFFD instead of failing the job."""
+    if charset.upper() in ("UTF-8", "UTF8"):
+        return F.make_valid_utf8(body.cast("string"))
+    return F.decode(body, charset)
+
+
 def decode_envelopes(messages: DataFrame, body_col: str = "body", charset: str = "UTF-8",
                      keep: tuple[str, ...] = ()) -> DataFrame:
     """Binary message bodies of a log transport turned back into text lines (value)."""
-    return messages.select(*keep, F.decode(F.col(body_col), charset).alias("value"))
+    return messages.select(*keep, decoded(F.col(body_col), charset).alias("value"))

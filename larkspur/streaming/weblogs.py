@@ -19,6 +19,7 @@ from larkspur.operators.sliding import pane_of
 from larkspur.plans import weblogs as B
 from larkspur.sources.sinks import overwrite_batch
 from larkspur.sources.tables import stream_table
+from larkspur.sources.text import decoded
 from larkspur.streaming.runner import read_or_empty, run_dirs, start_foreach, wait
 from larkspur.streaming.windows import Fanout, IdleMonitorSink, PaneWindowSink
 
@@ -306,7 +307,7 @@ def read_keyed_table(spark: SparkSession, out: str) -> DataFrame:
 def messages_to_lines(messages: DataFrame, charset: str = "UTF-8") -> DataFrame:
     """Kafka-shaped messages (value bytes, timestamp) as log lines (received_at, value)."""
     return messages.select(F.col("timestamp").alias("received_at"),
-                           F.decode(F.col("value"), charset).alias("value"))
+                           decoded(F.col("value"), charset).alias("value"))
 
 
 def top_urls_from_messages_job(messages: DataFrame, out: str, checkpoint: str,

@@ -74,3 +74,13 @@ def test_missing_name_keeps_row(spark):
     names = spark.createDataFrame([(1, "One")], "id bigint, name string")
     assert sorted(tuple(r) for r in attach_names(counts, names).collect()) == \
         [(1, 5, "One"), (2, 3, None)]
+
+
+def test_invalid_bytes_do_not_stop_decoding(spark):
+    from larkspur.sources.text import decode_envelopes
+    from larkspur.streaming.weblogs import messages_to_lines
+
+    # Made up for the test: one byte is not valid UTF-8.
+    bodies = spark.createDataFrame([(bytearray(b"caf\xc3\xa9 \xff ok"), None)], "value binary, timestamp timestamp")
+    assert decode_envelopes(bodies, "value").first().value == "café \ufffd ok"
+    assert messages_to_lines(bodies).first().value == "café \ufffd ok"
