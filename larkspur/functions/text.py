@@ -17,8 +17,11 @@ def split_keep_leading(col: Column, separator: str) -> Column:
     """Split ``col`` at every match of the regex ``separator`` the way line-oriented text
     tools do: empty tokens between separators and before a leading separator are kept,
     trailing empty tokens are dropped, an empty string gives one empty token, and a
-    non-empty string made only of separators gives no token."""
-    stripped = F.regexp_replace(col, f"(?:{separator})+\\z", "")
+    non-empty string made only of separators gives no token. ``separator`` is one character
+    or character class, with or without a ``+``."""
+    char = separator.removesuffix("+")
+    # Tried once per run of separators and never backtracked, so long runs cost linear time.
+    stripped = F.regexp_replace(col, f"(?<!{char}){char}++\\z", "")
     return (F.when(col == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, separator, -1)))

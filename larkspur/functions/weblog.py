@@ -71,13 +71,13 @@ def log_time(date_time: Column) -> Column:
 def request_url_strict(request: Column) -> Column:
     """Path of a request written exactly as ``method path protocol`` (trailing spaces
     ignored); null for any other shape."""
-    parts = F.split(F.regexp_replace(request, " +\\z", ""), " ", -1)
+    parts = F.split(F.rtrim(request), " ", -1)
     return F.when(F.size(parts) == 3, F.get(parts, 1))
 
 
 def request_url_lenient(request: Column) -> Column:
     """Second space-separated part of the request, or ``[error]`` when there is none."""
-    stripped = F.regexp_replace(request, " +\\z", "")
+    stripped = F.rtrim(request)
     parts = F.split(stripped, " ", -1)
     return F.coalesce(F.when(stripped != "", F.get(parts, 1)), F.lit("[error]"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from larkspur.operators.aggregates import rank_within
+from larkspur.functions.posts import second_of
 from larkspur.plans import posts as P
 from larkspur.sources.sinks import overwrite_batch
 from larkspur.sources.tables import stream_table
@@ -45,22 +46,20 @@ def stream_post_texts_job(posts: DataFrame, out: str, checkpoint: str,
 
 
 def _write_digest_folders(rows: DataFrame, out: str, batch_id: int) -> None:
-    """Digests as JSON lines under ``out/batch_id=N/second=S``: one folder per arrival
-    second (named by its epoch second) inside the folder of the micro-batch. A replayed
-    micro-batch overwrites its own folder and nothing else. Each second is written by one
-    task, so every folder holds a single part file."""
-    (rows.select(F.unix_seconds("batch_start").alias("second"), "post_id", "digest")
+    """Digests as JSON lines under ``out/second=S/batch_id=N``: one folder per arrival second,
+    named by its epoch second. What each micro-batch adds to a second lies in a folder of its
+    own, so a replayed micro-batch replaces its own rows and nothing else."""
+    (rows.select(F.unix_seconds("batch_start").alias("second"), "post_id", "digest",
+                 F.lit(batch_id).cast("bigint").alias("batch_id"))
      .repartition("second")
-     .write.mode("overwrite").partitionBy("second").json(f"{out}/batch_id={batch_id}"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("second", "batch_id").json(out))
 
 
 def read_digest_folders(spark: SparkSession, out: str) -> DataFrame:
     schema = _schema(("post_id", LONG), ("digest", STR), ("second", LONG), ("batch_id", LONG))
-    try:
-        rows = spark.read.schema(schema).json(out)
-    except Exception:
-        return spark.createDataFrame([], DIGESTS)
-    return rows.select(F.timestamp_seconds("second").alias("batch_start"), "post_id", "digest")
+    return (read_or_empty(spark, out, schema, "json")
+            .select(F.timestamp_seconds("second").alias("batch_start"), "post_id", "digest"))
 
 
 def tagged_post_digests_job(posts: DataFrame, out: str, checkpoint: str, width: int = 16,
@@ -74,43 +73,41 @@ def tagged_post_digests_job(posts: DataFrame, out: str, checkpoint: str, width:
     return start_foreach(posts, archive, checkpoint, trigger)
 
 
+SAVED = _schema(("batch_start", TS), ("saved", LONG), ("batch_id", LONG))
+
+
 class _CaptureUntil:
     """Save whole arrival seconds in order until more than ``limit`` rows are saved.
 
-    The rows saved by each micro-batch are recorded under its id, so a replayed
-    micro-batch neither double-counts nor changes what it saves."""
+    What each micro-batch saves is recorded per second under its id, so a second that is spread
+    over micro-batches is saved whole and a replayed micro-batch changes nothing. The capture
+    stops once posts of a later second than the last saved one have arrived."""
 
     def __init__(self, out: str, limit: int, width: int, stop: StopFlag) -> None:
         self.out, self.limit, self.width, self.stop = out, limit, width, stop
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        progress = read_or_empty(spark, f"{self.out}/progress",
-                                 _schema(("saved", LONG), ("batch_id", LONG)))
-        before = (progress.where(F.col("batch_id") < batch_id)
-                  .agg(F.coalesce(F.sum("saved"), F.lit(0))).first()[0])
-        if before > self.limit:
-            self.stop.set()
-            return
         rows = P.digests(batch, self.width).persist()
         try:
-            per_second = rows.groupBy("batch_start").agg(F.count(F.lit(1)).alias("c"))
-            # One row per arrival second of this micro-batch.
-            earlier = F.sum("c").over(Window.orderBy("batch_start")
-                                      .rowsBetween(Window.unboundedPreceding, -1))
-            kept_seconds = (per_second
-                            .select("batch_start", (F.coalesce(earlier, F.lit(0)) + before)
-                                    .alias("saved_before"))
-                            .where(F.col("saved_before") <= self.limit)
-                            .select("batch_start"))
-            kept = rows.join(kept_seconds, "batch_start", "left_semi").persist()
-            saved = kept.count()
-            if saved:
+            earlier = (read_or_empty(spark, f"{self.out}/progress", SAVED)
+                       .where(F.col("batch_id") < batch_id).select("batch_start", "saved"))
+            here = rows.groupBy("batch_start").agg(F.count(F.lit(1)).alias("saved"))
+            # One row per arrival second.
+            before = F.sum("saved").over(Window.orderBy("batch_start")
+                                         .rowsBetween(Window.unboundedPreceding, -1))
+            seconds = (earlier.union(here).groupBy("batch_start").agg(F.sum("saved").alias("saved"))
+                       .withColumn("before", F.coalesce(before, F.lit(0)))
+                       .where(F.col("before") <= self.limit).persist())
+            kept = rows.join(seconds, "batch_start", "left_semi")
+            if not kept.isEmpty():
                 _write_digest_folders(kept, f"{self.out}/archive", batch_id)
-            kept.unpersist()
-            overwrite_batch(spark.range(1).select(F.lit(saved).cast("bigint").alias("saved")),
-                            f"{self.out}/progress", batch_id)
-            if before + saved > self.limit:
+            total, last = seconds.agg(F.sum("saved"), F.max("batch_start")).first()
+            overwrite_batch(here.join(seconds, "batch_start", "left_semi"), f"{self.out}/progress",
+                            batch_id)
+            seconds.unpersist()
+            if (total or 0) > self.limit and not batch.where(
+                    second_of(F.col("received_at")) > F.lit(last)).isEmpty():
                 self.stop.set()
         finally:
             rows.unpersist()

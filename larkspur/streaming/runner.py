@@ -60,14 +60,16 @@ def run_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
     return f"{base}/out", f"{base}/checkpoint"
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet table at ``path``, or an empty one when nothing has been written yet."""
+def read_or_empty(spark: SparkSession, path: str, schema: StructType,
+                  fmt: str = "parquet") -> DataFrame:
+    """The table at ``path``, or an empty one when nothing has been written yet."""
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         return spark.createDataFrame([], schema)
     try:
-        return spark.read.parquet(path)
+        reader = spark.read if fmt == "parquet" else spark.read.schema(schema)
+        return reader.format(fmt).load(path)
     except AnalysisException as error:
         # Nothing written yet: the folder is missing or holds no data files.
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):

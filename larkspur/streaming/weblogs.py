@@ -134,7 +134,8 @@ def log_alarm_monitor_job(lines: DataFrame, out: str, checkpoint: str, length: i
 # -------------------------------------------------------------------------- readers
 
 def read_window_result(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
-    return read_or_empty(spark, f"{out}/result", schema).select(*schema.fieldNames())
+    return (read_or_empty(spark, f"{out}/result", schema).where(F.col("window_end").isNotNull())
+            .select(*schema.fieldNames()))
 
 
 URL_COUNTS = _schema(("window_end", TS), ("url", STR), ("n", LONG))
@@ -147,7 +148,8 @@ OUTAGES = _schema(("last_active", TS), ("alarm_at", TS))
 
 
 def read_outages(spark: SparkSession, out: str) -> DataFrame:
-    return read_or_empty(spark, f"{out}/outages", OUTAGES).select("last_active", "alarm_at")
+    return (read_or_empty(spark, f"{out}/outages", OUTAGES).where(F.col("last_active").isNotNull())
+            .select("last_active", "alarm_at"))
 
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:

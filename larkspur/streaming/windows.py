@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larkspur.operators.sliding import (bucket_size, consecutive_pairs, pane_counts,
-                                        panes_per_window, sliding_from_panes)
+from larkspur.operators.sliding import (bucket_size, idle_gaps, pane_counts, panes_per_window,
+                                        sliding_from_panes)
 from larkspur.sources.sinks import overwrite_batch
 from larkspur.streaming.runner import read_or_empty
 
@@ -88,6 +88,9 @@ class PaneWindowSink:
         if complete_until is not None:
             rows = rows.where(F.col("window_end")
                               <= F.timestamp_seconds(F.lit(complete_until * self.slide)))
+        # A row without a window end makes sure that a bucket is replaced even if none is left.
+        rows = rows.unionByName(spark.range(b_lo, b_hi + 1, numPartitions=1)
+                                .select(F.col("id").alias("bucket")), allowMissingColumns=True)
         if self.bounded_per_end:
             rows = rows.repartition("bucket")
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -118,10 +121,13 @@ class PaneWindowSink:
         if span["lo"] is None:
             return
         seen = max(span["hi"], seen_before) if seen_before is not None else span["hi"]
-        # Buckets holding ends this batch changed, or ends it completed.
+        # Buckets holding ends this batch changed or completed, or ends that a flush after an
+        # earlier batch published before they were complete.
         first = min(span["lo"] + 1, (seen_before + 1) if seen_before is not None else span["lo"] + 1)
         b_lo = first // self.bucket
         b_hi = min(span["hi"] + self.lp, seen) // self.bucket
+        if seen_before is not None:
+            b_hi = max(b_hi, (seen_before + self.lp) // self.bucket)
         self._publish(spark, b_lo, b_hi, seen)
 
     def flush(self, spark) -> None:
@@ -136,56 +142,51 @@ _PROGRESS = T.StructType([T.StructField("lo", T.LongType()), T.StructField("hi",
                           T.StructField("batch_id", T.LongType())])
 
 
+_ACTIVE = T.StructType([T.StructField("pane", T.LongType()), T.StructField("pday", T.LongType()),
+                        T.StructField("batch_id", T.LongType())])
+
+
 class IdleMonitorSink:
-    """``foreachBatch`` handler raising one alarm per outage into ``out/outages``.
+    """``foreachBatch`` handler keeping the outages seen so far in ``out/outages``.
 
-    ``active`` maps a batch to its active panes (column ``pane``). Gaps are looked for
-    between the last active pane of earlier batches (kept as one progress row per batch)
-    and this batch's panes, so an outage is raised once, by the batch that ends it. A
-    replayed batch recomputes the same gaps into the same partition.
+    ``active`` maps a batch to its active panes (column ``pane``). They are stored by day and
+    batch, and the outages that start on a day the batch can change are worked out again from all
+    stored panes. Rows may therefore arrive in any order: late ones split or remove an outage, and
+    a replayed batch changes nothing.
     """
 
     def __init__(self, out: str, active: Callable[[DataFrame], DataFrame], length: int = 300,
                  slide: int = 1, max_idle: int = 1800) -> None:
         self.out, self.active = out, active
         self.length, self.slide, self.max_idle = length, slide, max_idle
-        self.lp = panes_per_window(length, slide)
+        self.day = max(1, 86_400 // slide)
 
-    @property
-    def outages_path(self) -> str:
-        return f"{self.out}/outages"
+    def _replace_days(self, rows: DataFrame, path: str, *columns: str) -> None:
+        (rows.repartition("pday").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("pday", *columns).parquet(f"{self.out}/{path}"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        progress_path = f"{self.out}/progress"
-        mine = self.active(batch).select("pane").distinct().persist()
-        # One row per earlier micro-batch: the last active pane seen up to it.
-        last = None
-        if batch_id > 0:
-            progress = read_or_empty(spark, progress_path,
-                                     T.StructType([T.StructField("pane", T.LongType()),
-                                                   T.StructField("batch_id", T.LongType())]))
-            last = (progress.where(F.col("batch_id") < batch_id)
-                    .agg(F.max("pane").alias("pane")).first()["pane"])
-        points = mine
-        if last is not None:
-            seed = spark.range(1).select(F.lit(last).cast("bigint").alias("pane"))
-            points = mine.where(F.col("pane") >= last).unionByName(seed)
-        pairs = consecutive_pairs(points, "pane", bucket_size(self.length, self.slide, 86_400))
-        alarm_after = self.max_idle // self.slide + 1
-        outages = (pairs.where(F.col("next") > F.col("prev") + self.lp)
-                   .select((F.col("prev") + self.lp).alias("a"), (F.col("next") + 1).alias("b"))
-                   .where(F.col("b") > F.col("a") + alarm_after)
-                   .select(F.timestamp_seconds(F.col("a") * self.slide).alias("last_active"),
-                           F.timestamp_seconds((F.col("a") + alarm_after) * self.slide)
-                           .alias("alarm_at")))
-        overwrite_batch(outages, self.outages_path, batch_id)
-        newest = mine.agg(F.max("pane").alias("pane")).first()["pane"]
-        mine.unpersist()
-        marks = [p for p in (last, newest) if p is not None]
-        overwrite_batch(spark.range(1).select(
-            (F.lit(max(marks)) if marks else F.lit(None)).cast("bigint").alias("pane")),
-            progress_path, batch_id)
+        pane, pday = F.col("pane"), F.col("pday")
+        self._replace_days(self.active(batch).select("pane").where(pane.isNotNull()).distinct()
+                           .select("pane", F.floor(pane / self.day).alias("pday"),
+                                   F.lit(batch_id).cast("bigint").alias("batch_id")),
+                           "active", "batch_id")
+        active = read_or_empty(spark, f"{self.out}/active", _ACTIVE)
+        lo, hi = active.where(F.col("batch_id") == batch_id).agg(F.min("pane"), F.max("pane")).first()
+        if lo is None:
+            return
+        # The active panes next to the batch's own bound the outages that it can change.
+        before = active.where((pday <= lo // self.day) & (pane < lo)).agg(F.max("pane")).first()[0]
+        first, last = (lo if before is None else before) // self.day, hi // self.day
+        after = active.where(pday > last).agg(F.min("pane").alias("pane")).where(pane.isNotNull())
+        panes = active.where(pday.between(first, last)).select("pane").union(after)
+        start = F.unix_seconds("last_active") / self.slide - panes_per_window(self.length, self.slide)
+        outages = (idle_gaps(panes, self.length, self.slide, self.max_idle)
+                   .withColumn("pday", F.floor(start / self.day)))
+        # A row without times makes sure that a day is replaced even if no outage is left.
+        days = spark.range(first, last + 1).select(F.col("id").alias("pday"))
+        self._replace_days(outages.unionByName(days, allowMissingColumns=True), "outages")
 
 
 class Fanout:

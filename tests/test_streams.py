@@ -1,18 +1,22 @@
 """Streaming jobs: results equal the batch form, across a stop and restart, and replayed
 micro-batches leave the sinks unchanged."""
 
+import datetime as dt
 from collections import Counter
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from larkspur.operators.sliding import idle_gaps, sliding_counts
 from larkspur.plans import posts as post_jobs
 from larkspur.plans import weblogs
 from larkspur.sources.tables import stream_table
 from larkspur.streaming import posts as P
 from larkspur.streaming import weblogs as S
 from larkspur.streaming.runner import read_or_empty, wait
+from larkspur.streaming.windows import IdleMonitorSink
 
 
 def _split(src_dir, dst_dir, table, time_col):
@@ -160,7 +164,6 @@ def _posts_table(rows):
 
 
 def test_running_length_published_per_batch(spark, tmp_path):
-    import datetime as dt
     t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
     src = tmp_path / "src"
     src.mkdir()
@@ -176,7 +179,6 @@ def test_running_length_published_per_batch(spark, tmp_path):
 
 
 def test_capture_overshoots_by_whole_batches(spark, tmp_path):
-    import datetime as dt
     t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
     rows, pid = [], 0
     # Made-up tagged posts: 60, 0, 40, 5 and 7 in five consecutive arrival seconds.
@@ -208,7 +210,6 @@ def _log_table(rows):
 
 
 def test_bounded_state_drops_lines_later_than_allowance(spark, tmp_path):
-    import datetime as dt
     t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
     hour = dt.timedelta(hours=1)
     src = tmp_path / "src"
@@ -227,3 +228,46 @@ def test_bounded_state_drops_lines_later_than_allowance(spark, tmp_path):
                  for r in read_or_empty(spark, out, S.HOURLY).collect())
     naive = t0.replace(tzinfo=None)
     assert got == [(naive, 1), (naive + hour, 1)]
+
+
+@pytest.mark.parametrize("batches", [[[20_000], [0, 9000]], [[0, 5000], [1500, 3000]],
+                                     [[200_000, 0], [90_000], [], [89_000, 400_000], [1]]])
+def test_outages_do_not_depend_on_arrival_order(spark, tmp_path, batches):
+    sink = IdleMonitorSink(str(tmp_path), lambda rows: rows)
+    frames = [spark.createDataFrame([(p,) for p in panes], "pane long") for panes in batches]
+    for batch_id, frame in [*enumerate(frames), (len(frames) - 1, frames[-1])]:  # the last one twice
+        sink(frame, batch_id)
+    everything = spark.createDataFrame([(p,) for panes in batches for p in panes], "pane long")
+    _same(S.read_outages(spark, str(tmp_path)), idle_gaps(everything, 300, 1, 1800))
+
+
+def test_no_open_window_stays_published_after_flush_and_resume(spark, tmp_path):
+    def rows(*seconds):
+        return spark.createDataFrame([("/p", s) for s in seconds], "url string, s long").select(
+            "url", F.timestamp_seconds("s").alias("received_at"))
+
+    sink = S.url_counts_sink(str(tmp_path))
+    sink(rows(3000, 3590), 0)
+    sink.flush(spark)  # publishes windows up to 3890, in the next hour
+    sink(rows(3595), 1)
+    published = S.read_window_result(spark, str(tmp_path), S.URL_COUNTS)
+    assert published.agg(F.max(F.unix_seconds("window_end"))).first()[0] == 3595
+    sink.flush(spark)
+    _same(S.read_window_result(spark, str(tmp_path), S.URL_COUNTS).select("url", "window_end", "n"),
+          sliding_counts(rows(3000, 3590, 3595), "received_at", ["url"]).select("url", "window_end", "n"))
+
+
+def test_second_spread_over_batches_is_saved_whole(spark, tmp_path):
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    src = tmp_path / "src"
+    src.mkdir()
+    # Made-up tagged posts: 151 of one second in two deliveries, then one of the next second.
+    posts = [(i, t0, "text", ["t"]) for i in range(151)] + [(151, t0 + dt.timedelta(seconds=1), "text", ["t"])]
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    for name, part in [("posts", posts[:101]), ("posts-2", posts[101:])]:
+        pq.write_table(_posts_table(part), f"{src}/{name}.parquet")
+        query, flag = P.capture_tagged_posts_until_job(stream_table(spark, str(src), "posts"), out, ck)
+        wait(query)
+        assert flag() == (name == "posts-2")
+    assert {r.post_id for r in P.read_digest_folders(spark, f"{out}/archive").collect()} == set(range(151))
+    assert [p.name for p in (tmp_path / "out" / "archive").glob("second=*")] == [f"second={int(t0.timestamp())}"]

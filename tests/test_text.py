@@ -1,3 +1,5 @@
+import time
+
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -75,3 +77,11 @@ def test_tokenize_modes(spark):
     assert sorted(r.word for r in tokenize(df).collect()) == ["", "", "a", "b"]
     assert sorted(r.word for r in tokenize(df, drop_empty=True).collect()) == ["a", "b"]
     assert sorted(r.word for r in tokenize(df, mode="spaces").collect()) == ["", "-A", "b"]
+
+
+def test_long_runs_of_separators_cost_linear_time(spark):
+    start = time.monotonic()
+    # Made-up lines: 100,000 separators between two letters.
+    assert _tokens(spark, word_tokens, ["a" + "-" * 100_000 + "b"]) == [["a", "b"]]
+    assert len(_tokens(spark, space_tokens, ["a" + " " * 100_000 + "b"])[0]) == 100_001
+    assert time.monotonic() - start < 20
