@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkspur.llm.storage import stored
@@ -20,15 +20,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
                    .distinct(), "components")
     before = None
     while True:
-        both = stars.union(stars.select("root", "node"))
-        lowest = both.groupBy("node").agg(F.min("root").alias("low"))
-        large = (both.join(lowest, "node").where("root > node")
-                 .select(F.col("root").alias("node"), F.least("node", "low").alias("root"))
+        # Large star: what is above a node moves to the node's smallest neighbour.
+        lowest = (stars.union(stars.select("root", "node")).groupBy(F.col("node").alias("root"))
+                  .agg(F.min("root").alias("low")))
+        large = stars.join(lowest, "root").select("node", F.least("root", "low").alias("root"))
+        # Small star: the other smaller neighbours of a node move to the smallest one.
+        low = F.min("root").over(Window.partitionBy("node"))
+        small = (large.withColumn("low", low)
+                 .select(F.when(F.col("root") == F.col("low"), F.col("node")).otherwise(F.col("root")).alias("node"),
+                         F.col("low").alias("root"))
                  .distinct())
-        lowest = large.groupBy("node").agg(F.min("root").alias("low"))
-        small = (large.join(lowest, "node").where("root > low")
-                 .select(F.col("root").alias("node"), F.col("low").alias("root"))
-                 .union(lowest).distinct())
         stars = stored(small, "components")
         now = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first()
         if now == before:

@@ -233,11 +233,13 @@ def _sharing_blocks(keys: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that connect all sets that may link, from keys (set_id, n_shingles, needed, key).
     Sets meet if they have as many keys in common as similar sets of their sizes must have."""
     by_key = Window.partitionBy("key")
-    common = stored(keys.withColumns({"first": F.min("set_id").over(by_key), "last": F.max("set_id").over(by_key)})
-                    .where("first < last").drop("last").distinct(), "ngrams")
+    # Copies go before rows meet by key, or a large group of copies would fill one task.
+    common = stored(keys.distinct()
+                    .withColumns({"first": F.min("set_id").over(by_key), "last": F.max("set_id").over(by_key)})
+                    .where("first < last").drop("last"), "ngrams")
     sets = (common.groupBy("set_id", "n_shingles", "needed").agg(F.collect_list("key").alias("keys"))
             .where(F.size("keys") >= F.col("needed")))
-    meeting = common.select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
+    meeting = common.select(F.col("first").alias("a"), F.col("set_id").alias("b"))
     rows = stored(_with_root(sets, meeting), "ngrams")
     if rows.isEmpty():
         return meeting.limit(0)
