@@ -124,7 +124,7 @@ class WordEncoder:
             self.known.clear()
         # A comma or full stop after a letter is a token of its own.
         stems = {w: w[:-1] if w[-1:] in b".," and w[-2:-1].isalpha() else w for w in words}
-        new = list(({*stems.values(), b".", b","}) - self.known.keys())
+        new = list({*stems.values(), b".", b","}.difference(self.known))
         codes = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
         self.known.update((w, np.array(code.ids, "<u4").tobytes()) for w, code in zip(new, codes))
         for word, stem in stems.items():
@@ -137,10 +137,12 @@ class WordEncoder:
             # Upper case is not told apart, but for the names of special tokens.
             split = [(t if b"<|" in t else t.lower()).split() for t in (t or b"" for t in texts[at:at + 256])]
             words = set().union(*split)
-            if new := words - self.known.keys():
+            # difference() looks up the few words of these texts, where a dict view as the right side
+            # of "-" would be walked through whole.
+            if new := words.difference(self.known):
                 self._learn(new)
-                if not words <= self.known.keys():  # the memory was cleared
-                    self._learn(words - self.known.keys())
+                if missing := words.difference(self.known):  # the memory was cleared
+                    self._learn(missing)
             for text in split:
                 yield b"".join(map(self.known.__getitem__, text))
 
@@ -148,6 +150,7 @@ class WordEncoder:
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: str) -> WordEncoder:
     """The encoder of this Python worker, which keeps the words it knows from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks of an executor already share its cores
     return WordEncoder(tokenizer)
 
 
