@@ -16,8 +16,9 @@ import os
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,8 @@ MAGIC = b"DACTOK01"
 RUN = 512  # ids per entry of the rank directory
 END_ID = 1
 FILE_TOKENS = 1 << 24  # a file is closed after the document with which it reaches this many
-CACHED_WORDS = 1_000_000  # words whose ids a task remembers
+CACHED_WORDS = 1_000_000  # words after which a task forgets their ids
+TOGETHER = 64  # words in one call of the tokenizer
 
 
 def _padded(data: bytes, to: int = 8) -> bytes:
@@ -118,31 +120,42 @@ class WordEncoder:
     def __init__(self, tokenizer: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.known: dict[bytes, bytes] = {}
-
-    def _learn(self, words: set[bytes]) -> None:
-        if len(self.known) + len(words) > CACHED_WORDS:
-            self.known.clear()
-        # A comma or full stop after a letter is a token of its own.
-        stems = {w: w[:-1] if w[-1:] in b".," and w[-2:-1].isalpha() else w for w in words}
-        new = list({*stems.values(), b".", b","}.difference(self.known))
-        codes = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(code.ids, "<u4").tobytes()) for w, code in zip(new, codes))
-        for word, stem in stems.items():
-            if stem is not word:
-                self.known[word] = self.known[stem] + self.known[word[-1:]]
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        codes = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(code.ids, "<u4") for code in codes]
+
+    def _learn(self, words: Iterable[bytes]) -> None:
+        """Most words are letters, perhaps with a comma or full stop, which is a part of its own. They
+        are encoded TOGETHER at a time, which takes half as long, and told apart by the tokens that
+        end a part."""
+        plain, other = [], []  # word, text, parts
+        for word in words:
+            text = word.decode("utf-8", "replace")
+            parts = 1 if text.isalpha() else 2 if text[-1] in ".," and text[:-1].isalpha() else 0
+            (plain if parts else other).append((word, text, parts))
+        groups = [tuple(zip(*plain[i:i + TOGETHER])) for i in range(0, len(plain), TOGETHER)]
+        for group, ids in zip(groups, self._ids([" ".join(texts) for _, texts, _ in groups])):
+            ends, parts = np.flatnonzero(self.ends_word[ids]) + 1, np.cumsum(group[2])
+            if len(ends) == parts[-1]:
+                data, ends = ids.tobytes(), (4 * ends[parts - 1]).tolist()
+                self.known.update(zip(group[0], map(data.__getitem__, map(slice, [0, *ends], ends))))
+            else:  # the tokenizer takes a letter apart, and a word has more parts
+                other += zip(*group)
+        self.known.update(zip((word for word, *_ in other),
+                              (ids.tobytes() for ids in self._ids([text for _, text, _ in other]))))
 
     def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
         """For each text its ids as little-endian unsigned 32-bit numbers."""
         for at in range(0, len(texts), 256):
+            if len(self.known) > CACHED_WORDS:
+                self.known.clear()
             # Upper case is not told apart, but for the names of special tokens.
             split = [(t if b"<|" in t else t.lower()).split() for t in (t or b"" for t in texts[at:at + 256])]
-            words = set().union(*split)
-            # difference() looks up the few words of these texts, where a dict view as the right side
-            # of "-" would be walked through whole.
-            if new := words.difference(self.known):
-                self._learn(new)
-                if missing := words.difference(self.known):  # the memory was cleared
-                    self._learn(missing)
+            self._learn(set(filterfalse(self.known.__contains__, chain.from_iterable(split))))
             for text in split:
                 yield b"".join(map(self.known.__getitem__, text))
 
