@@ -43,12 +43,20 @@ def score_pairs(pairs: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
                     F.col("strength").cast("bigint").alias("strength")))
 
 
-def _user_item_moments(ratings: DataFrame) -> DataFrame:
-    """Per (user, item): rows, sum of ratings and sum of squared ratings. The rows are
-    hash-partitioned by user once; the fold and the self-join on user both reuse it."""
-    return (ratings.repartition("user_id").groupBy("user_id", "item_id")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"),
-                 F.sum(F.col("rating") * F.col("rating")).alias("q")))
+def _moments() -> list[Column]:
+    """Rows, sum of ratings and sum of squared ratings of a group."""
+    return [F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"),
+            F.sum(F.col("rating") * F.col("rating")).alias("q")]
+
+
+def _user_item_moments(ratings: DataFrame, block_items: int) -> DataFrame:
+    """Moments per (user, item), with ``blocks``: into how many blocks of about ``block_items``
+    the user's items are to be cut."""
+    m = ratings.where("user_id is not null").groupBy("user_id", "item_id").agg(*_moments())
+    busy = (m.groupBy(F.col("user_id").alias("_busy"))
+            .agg(F.ceil(F.count(F.lit(1)) / block_items).alias("_blocks")).where("_blocks > 1"))
+    return (m.join(busy, F.col("user_id") == F.col("_busy"), "left")
+            .withColumn("blocks", F.coalesce("_blocks", F.lit(1))).drop("_busy", "_blocks"))
 
 
 def _score_moment_pairs(pairs: DataFrame, keys: list[str]) -> DataFrame:
@@ -63,32 +71,35 @@ def _score_moment_pairs(pairs: DataFrame, keys: list[str]) -> DataFrame:
                     F.col("strength").cast("bigint").alias("strength")))
 
 
-def item_similarities(ratings: DataFrame) -> DataFrame:
+def item_similarities(ratings: DataFrame, block_items: int = 1000) -> DataFrame:
     """(item_a, item_b, score, strength) for every co-rated item pair.
 
     Repeated and re-rated rows of a user and item are first folded into their moments
     (count, sum, sum of squares), so the self-join pairs distinct (user, item) rows only;
-    the result equals scoring every pair of raw rows."""
-    m = _user_item_moments(ratings)
-    left = m.select("user_id", F.col("item_id").alias("item_a"), F.col("n").alias("n_a"),
+    the result equals scoring every pair of raw rows. The items of a busy user are cut into
+    blocks, each of which meets all items of that user in a join group of its own."""
+    m = _user_item_moments(ratings, block_items)
+    left = m.select("user_id", F.pmod(F.xxhash64("item_id"), "blocks").alias("block"),
+                    F.col("item_id").alias("item_a"), F.col("n").alias("n_a"),
                     F.col("s").alias("s_a"), F.col("q").alias("q_a"))
-    right = m.select(F.col("user_id").alias("_u"), F.col("item_id").alias("item_b"),
-                     F.col("n").alias("n_b"), F.col("s").alias("s_b"), F.col("q").alias("q_b"))
-    pairs = left.join(right, (left["user_id"] == right["_u"]) & (left["item_a"] < right["item_b"]))
+    right = m.select(F.col("user_id").alias("_u"),
+                     F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("_block"),
+                     F.col("item_id").alias("item_b"), F.col("n").alias("n_b"),
+                     F.col("s").alias("s_b"), F.col("q").alias("q_b"))
+    pairs = left.join(right, (left["user_id"] == right["_u"]) & (left["block"] == right["_block"])
+                      & (left["item_a"] < right["item_b"]))
     return _score_moment_pairs(pairs, ["item_a", "item_b"])
 
 
 def similarities_to(ratings: DataFrame, item: int) -> DataFrame:
     """(item_id, score, strength) of every item co-rated with ``item``.
 
-    Equal to filtering :func:`item_similarities` to pairs containing ``item``, but only the
-    given item's raters are paired, so the all-pairs product is never built."""
-    m = _user_item_moments(ratings)
-    mine = (m.where(F.col("item_id") == item)
-            .select(F.col("user_id").alias("_u"), F.col("n").alias("n_a"),
-                    F.col("s").alias("s_a"), F.col("q").alias("q_a")))
-    others = (m.where(F.col("item_id") != item)
-              .select("user_id", "item_id", F.col("n").alias("n_b"), F.col("s").alias("s_b"),
-                      F.col("q").alias("q_b")))
-    pairs = mine.join(others, mine["_u"] == others["user_id"])
-    return _score_moment_pairs(pairs, ["item_id"])
+    Equal to filtering :func:`item_similarities` to pairs containing ``item``. Only the given
+    item's ratings are folded per user; the others meet them as they are read, so they are not
+    shuffled unless the item's raters are too many to send to all tasks."""
+    mine = (ratings.where(F.col("item_id") == item).groupBy(F.col("user_id").alias("_u"))
+            .agg(*_moments()).withColumnsRenamed({"n": "n_a", "s": "s_a", "q": "q_a"}))
+    others = (ratings.where(F.col("item_id") != item)
+              .select("user_id", "item_id", F.lit(1).alias("n_b"), F.col("rating").alias("s_b"),
+                      (F.col("rating") * F.col("rating")).alias("q_b")))
+    return _score_moment_pairs(others.join(mine, others["user_id"] == mine["_u"]), ["item_id"])

@@ -88,3 +88,13 @@ def test_item_popularity_ranked(spark, mid_dir):
     expected = sorted(pop, key=lambda r: (r.n, r.item_id))
     assert [(r.item_id, r.name, r.n) for r in ranked] == [tuple(r) for r in expected]
     assert [r.position for r in ranked] == list(range(1, len(pop) + 1))
+
+
+def test_blocks_of_a_busy_user_change_no_similarity(spark):
+    rows = [(1, i, float(1 + i % 5)) for i in range(40)] + [(1, 3, 5.0), (2, 3, 4.0), (2, 4, 1.5), (None, 3, 2.0)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double")
+    whole = sorted(item_similarities(ratings).collect())
+    assert len(whole) == 40 * 39 // 2
+    assert sorted(item_similarities(ratings, block_items=7).collect()) == whole
+    with_3 = {(a if b == 3 else b): (score, n) for a, b, score, n in whole if 3 in (a, b)}
+    assert {i: (score, n) for i, score, n in similarities_to(ratings, 3).collect()} == with_3
