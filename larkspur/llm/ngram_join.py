@@ -80,7 +80,7 @@ def _blocks_shared(n: int, percent: int) -> int:
 
 def block_keys(grams: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     """Hashes of the content of each compared column block of one row, and how many of them the
-    row has at least in common with any similar one.
+    row has at least in common with any similar one. Hashes of empty blocks are odd, others even.
 
     Sets are compared within size classes [2^k, 2^(k+1)), each with its own number of blocks;
     a set that can be similar to one of the next class has keys in both."""
@@ -88,28 +88,24 @@ def block_keys(grams: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     if not _most_different(n, percent):
         return np.empty(0, np.int64), 0
     compared, size_class, keys = _blocks_compared(n, percent), n.bit_length(), []
-    shared = needed = _blocks_shared(-(-n * percent // 100), percent)
     for k in (size_class, size_class + 1):
         if k > size_class and n + _most_different(n, percent) < 1 << size_class:
             break
         blocks = _blocks_compared((1 << k) - 1, percent)
         block = (grams >> U(32)) * U(blocks) >> U(32)
         end = np.searchsorted(block, compared)
-        starts = np.flatnonzero(np.concatenate(([end > 0], block[1:end] != block[:max(end - 1, 0)])))
+        filled, starts = np.unique(block[:end], return_index=True)
         if len(starts):
-            keys.append(_mix(np.add.reduceat(_mix(grams[:end] + U(k)), starts)))
-        if compared - len(starts) < shared:
-            needed = min(needed, shared - (compared - len(starts)))
-        else:  # the blocks that are the same may all be empty
-            empty = np.setdiff1d(np.arange(compared, dtype=U), block[:end])
-            keys.append(_mix(_mix(empty + U(1)) + U(k)))
-    return np.concatenate(keys).view(np.int64), needed
+            keys.append(_mix(np.add.reduceat(_mix(grams[:end] + U(k)), starts)) & ~U(1))
+        empty = np.setdiff1d(np.arange(compared, dtype=U), filled, assume_unique=True)
+        keys.append(_mix(_mix(empty + U(1)) + U(k)) | U(1))
+    return np.concatenate(keys).view(np.int64), _blocks_shared(-(-n * percent // 100), percent)
 
 
 def _profile(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sets, keys, needed = [], [], [], []
+            sizes, sets, keys, needed, sparse = [], [], [], [], []
             for text in batch.column(1):
                 grams = ngram_set(text.as_py(), width)
                 sizes.append(len(grams))
@@ -117,13 +113,14 @@ def _profile(width: int, percent: int):
                 found, least = block_keys(grams, percent)
                 keys.append(found)
                 needed.append(least)
+                sparse.append(np.count_nonzero(found & 1) >= least)
             ends = np.cumsum([0] + [len(k) for k in keys])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                           pa.array(np.concatenate(keys) if keys else [], pa.int64())),
-                 pa.array(needed, pa.int64())],
-                ["doc_id", "n_shingles", "set_id", "keys", "needed"])
+                 pa.array(needed, pa.int64()), pa.array(sparse, pa.bool_())],
+                ["doc_id", "n_shingles", "set_id", "keys", "needed", "sparse"])
     return run
 
 
@@ -230,16 +227,20 @@ def _with_root(rows: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _sharing_blocks(keys: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that connect all sets that may link, from keys (set_id, n_shingles, needed, key).
-    Sets meet if they have as many keys in common as similar sets of their sizes must have."""
-    by_key = Window.partitionBy("key")
+    """Pairs (a, b) that connect all sets that may link, from keys (set_id, n_shingles, needed, sparse, key).
+    Sets meet if they have as many keys in common as similar sets of their sizes must have.
+
+    Empty blocks are alike in many rows. They bring two rows together only if both are sparse: have
+    so many that these can be all they have in common. Other similar rows also share a filled block."""
+    is_empty = F.col("key").bitwiseAND(F.lit(1)) == 1
+    by_key = Window.partitionBy("key", "meets")
     # Copies go before rows meet by key, or a large group of copies would fill one task.
-    common = stored(keys.distinct()
+    common = stored(keys.distinct().withColumn("meets", ~is_empty | F.col("sparse")).drop("sparse")
                     .withColumns({"first": F.min("set_id").over(by_key), "last": F.max("set_id").over(by_key)})
-                    .where("first < last").drop("last"), "ngrams")
+                    .where(is_empty | (F.col("first") < F.col("last"))), "ngrams")
     sets = (common.groupBy("set_id", "n_shingles", "needed").agg(F.collect_list("key").alias("keys"))
             .where(F.size("keys") >= F.col("needed")))
-    meeting = common.select(F.col("first").alias("a"), F.col("set_id").alias("b"))
+    meeting = common.where("meets and first < last").select(F.col("first").alias("a"), F.col("set_id").alias("b"))
     rows = stored(_with_root(sets, meeting), "ngrams")
     if rows.isEmpty():
         return meeting.limit(0)
@@ -258,8 +259,10 @@ def ngram_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     profile = stored(
         docs.select("doc_id", F.col("text").cast("binary").alias("text"))
         .mapInArrow(_profile(width, percent),
-                    "doc_id bigint, n_shingles bigint, set_id bigint, keys array<bigint>, needed bigint"), "ngrams")
-    meeting = _sharing_blocks(profile.select("set_id", "n_shingles", "needed", F.explode("keys").alias("key")), percent)
+                    "doc_id bigint, n_shingles bigint, set_id bigint, keys array<bigint>, needed bigint, sparse boolean"),
+        "ngrams")
+    meeting = _sharing_blocks(
+        profile.select("set_id", "n_shingles", "needed", "sparse", F.explode("keys").alias("key")), percent)
     sets = (profile.where("set_id is not null").groupBy("set_id", "n_shingles")
             .agg(F.min("doc_id").alias("doc_id")))
     rows = stored(_with_root(sets, meeting), "ngrams")

@@ -77,6 +77,29 @@ def test_similar_sets_always_share_a_block():
                 assert len(np.intersect1d(keys, others)) >= max(needed, also) > 0
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_small_similar_sets_share_enough_blocks(percent):
+    rng = np.random.default_rng(percent)
+    for _ in range(5_000):
+        n = int(rng.integers(4, 41))
+        base = rng.integers(0, 2**64, n, np.uint64)
+        more = int(rng.integers(1, ngram_join._most_different(n, percent) + 1)) if n * (100 - percent) >= percent else 0
+        if more:  # n of n + more are in both
+            other = np.append(base, rng.integers(0, 2**64, more, np.uint64))
+            (keys, needed), (others, also) = (ngram_join.block_keys(np.sort(s), percent) for s in (base, other))
+            assert len(np.intersect1d(keys, others)) >= max(needed, also) > 0
+
+
+def test_short_texts_with_appended_words_link(spark):
+    rng = random.Random(3)
+    docs = []
+    for i in range(0, 1600, 2):  # texts made up for the test: 16 n-grams, and the same with two more
+        words = [f"w{rng.randrange(10**9)}" for _ in range(22)]
+        docs += [(i, " ".join(words[:20])), (i + 1, " ".join(words))]
+    groups = ngram_join.ngram_groups(spark.createDataFrame(docs, "doc_id long, text string"), 5, 80).collect()
+    assert [r.doc_id for r in groups if r.component_id != r.doc_id - r.doc_id % 2 or r.n_links != 1] == []
+
+
 def test_one_of_each_group_stays(spark, tmp_path):
     docs = spark.createDataFrame([(3, "a b c d e f g", 1), (1, "a b c d e f g", 2), (2, None, 3), (4, "", 4), (None, "x", 5)],
                                  "doc_id long, text string, component_id int")
