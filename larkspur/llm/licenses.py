@@ -7,6 +7,9 @@ in part: a line that only mentions a licence is no match."""
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,29 +23,12 @@ SPELLINGS = {
     "v3": "version 3",
 }
 
-# Licence id and a text or notice that stands for it.
-KNOWN = [
+# Licence id and a notice that stands for it.
+NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "This project is licensed under the MIT License."),
     ("MIT", "SPDX-License-Identifier: MIT"),
-    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-associated documentation files (the "Software"), to deal in the Software without restriction, including without
-limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
-Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of
-the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
-LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
-SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
-CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN
-THE SOFTWARE."""),
-    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-hereby granted, provided that the above copyright notice and this permission notice appear in all copies. THE
-SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
-IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
-INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN
-AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
-PERFORMANCE OF THIS SOFTWARE."""),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Released under the Apache License, Version 2.0."),
     ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
@@ -56,6 +42,41 @@ PERFORMANCE OF THIS SOFTWARE."""),
 ]
 
 
+# Title lines that short licences carry or lack; the long ones begin with theirs.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License',
+                     "Simplified BSD License", "BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License',
+                     "New BSD License", "Modified BSD License", "BSD License", "The BSD License"],
+    "Zlib": ["zlib License", "The zlib License", "zlib/libpng license"],
+    "Unlicense": ["The Unlicense", "Unlicense"],
+}
+# Addresses under which the Free Software Foundation stands in copies of its older licences.
+ADDRESSES = ["51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+             "675 Mass Ave, Cambridge, MA 02139, USA"]
+
+
+def _forms(license_id: str, text: str) -> set[str]:
+    """A standard text with and without its title, its appendix and its list numbers."""
+    if license_id in TITLES:
+        bodies = {text, re.sub(r"(?m)^\s*[0-9]\.\s", "", text)}
+        return bodies | {f"{title}\n\n{body}" for title in TITLES[license_id] for body in bodies}
+    starts = {text, text.strip().split("\n\n", 1)[1]}
+    ends = {end for start in starts for end in (
+        start, *(start[:at] for m in re.finditer(r"(?m)^\s*END OF TERMS AND CONDITIONS", start) for at in (m.start(), m.end())))}
+    address = r"51\s+Franklin\s+Street,\s+Fifth\s+Floor,\s+Boston,\s+MA\s+02110-1301,?\s+USA"
+    return ends | {re.sub(address, other, end) for end in ends for other in ADDRESSES}
+
+
+# Licence id and a text or notice that stands for it.
+KNOWN = NOTICES + [
+    (file.name.removesuffix(".txt"), form)
+    for file in sorted(files("larkspur.llm").joinpath("license_texts").iterdir(), key=lambda file: file.name)
+    for form in sorted(_forms(file.name.removesuffix(".txt"), file.read_text("utf-8")))]
+
+
 def canonical(text: Column) -> Column:
     """Lower-case words with single spaces between them, without copyright lines and punctuation,
     in one spelling."""

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from importlib.resources import files
 
 import pytest
 
@@ -104,6 +105,20 @@ def test_licences_in_other_spellings(spark):
     assert got == {1: ("MIT", True), 2: ("Apache-2.0", False), 6: ("CC-BY-4.0,MIT", False)}
 
 
+def test_standard_licence_files(spark):
+    def standard(name):
+        return files("larkspur.llm").joinpath("license_texts", f"{name}.txt").read_text("utf-8")
+
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0", "BSD-2-Clause", "BSD-3-Clause", "MIT", "ISC"]
+    docs = [(name, standard(name)) for name in names]
+    docs += [("MIT", f"MIT License\n\nCopyright (c) 2020 Some Body\n\n{standard('MIT')}"),
+             ("Apache-2.0", standard("Apache-2.0").split("END OF TERMS")[0])]
+    frame = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(docs)], "doc_id long, text string")
+    known = spark.createDataFrame(licenses.KNOWN, "license string, text string")
+    got = {r.doc_id: r.licenses for r in licenses.find_licenses(frame, known).where("whole_text").collect()}
+    assert [(i, name, got.get(i)) for i, (name, _) in enumerate(docs) if got.get(i) != name] == []
+
+
 def test_quality_on_rows_not_learnt_from(spark, mid_dir, odd_docs):
     docs, labels = read_table(spark, mid_dir, "documents"), read_table(spark, mid_dir, "labels")
     learnt, held = labels.where("doc_id % 3 <> 0"), {r.doc_id: r.quality for r in labels.where("doc_id % 3 = 0").collect()}
