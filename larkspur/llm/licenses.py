@@ -76,12 +76,22 @@ KNOWN = NOTICES + [
     for file in sorted(files("larkspur.llm").joinpath("license_texts").iterdir(), key=lambda file: file.name)
     for form in sorted(_forms(file.name.removesuffix(".txt"), file.read_text("utf-8")))]
 
+# A line that claims a copyright. Lines of a licence itself can begin with these words too, and go
+# on otherwise, wherever the text is broken.
+CLAIM = (r"(?m)^[^\p{L}\n]*(?:©|\(c\)(?![^\p{L}\p{N}\n]*+(?:the\b|under\b|you\b|representations\b|$))"
+         r"|copyright\b(?![^\p{L}\p{N}\n]*+(?:(?:holders?|notices?|and|laws?|owners?|ownership|interest|line|disclaimer"
+         r"|resulting|on|permission|licen[sc]es?|also|like|those|treaty|are|if|or|of|doctrines|patent|statement"
+         r"|the (?:software|program|library|work))\b|$)))[^\n]*+$|^\W*all rights reserved\W*?$")
+# The only words of the BSD licences that name the holder.
+HOLDER = r"neither the names? of (?:\S++ ){1,20}?nor the names of"
+
 
 def canonical(text: Column) -> Column:
-    """Lower-case words with single spaces between them, without copyright lines and punctuation,
-    in one spelling."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*+(?:copyright\b|\(c\)|©)[^\n]*+$", "")
+    """Lower-case words with single spaces between them, without copyright lines, punctuation and
+    the holder's name, in one spelling."""
+    text = F.regexp_replace(F.lower(text), CLAIM, "")
     text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]++", " "))
+    text = F.regexp_replace(text, HOLDER, "neither the name of the copyright holder nor the names of")
     spelling = F.create_map(*(F.lit(s) for pair in SPELLINGS.items() for s in pair))
     respelled = F.array_join(F.transform(F.split(text, " "), lambda w: F.coalesce(F.element_at(spelling, w), w)), " ")
     return F.when(text.rlike(r"\b(?:" + "|".join(SPELLINGS) + r")\b"), respelled).otherwise(text)

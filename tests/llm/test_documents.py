@@ -111,7 +111,11 @@ def test_standard_licence_files(spark):
 
     names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0", "BSD-2-Clause", "BSD-3-Clause", "MIT", "ISC"]
     docs = [(name, standard(name)) for name in names]
-    docs += [("MIT", f"MIT License\n\nCopyright (c) 2020 Some Body\n\n{standard('MIT')}"),
+    # Wherever a line of the text begins with the word, it is no claim.
+    docs += [(name, re.sub(r"(?i)(?<=[a-z,] )(copyright (?:notice|holder|owner|license)\b(?!\]))", r"\n\1", text)) for name, text in docs]
+    for line in ("(c) 2020 Some Body", "© 2020 Some Body", "Copyright (c) 2020 Some Body", "Copyright Some Body. All rights reserved."):
+        docs += [("MIT", f"MIT License\n\n{line}\n\n{standard('MIT')}"), ("ISC", f"{line}\n\n{standard('ISC')}")]
+    docs += [("BSD-3-Clause", standard("BSD-3-Clause").replace("the copyright holder nor", "Some Body Inc. nor")),
              ("Apache-2.0", standard("Apache-2.0").split("END OF TERMS")[0])]
     frame = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(docs)], "doc_id long, text string")
     known = spark.createDataFrame(licenses.KNOWN, "license string, text string")
