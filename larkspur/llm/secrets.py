@@ -2,8 +2,8 @@
 
 A key, a password or an access identifier often has a form of its own. Other parts of a
 credential (a random string, a user name, an endpoint) are common in harmless texts too. They
-are reported only where a part of another role stands in the same scope: all parts are placed
-on stretches of SCOPE characters, and parts on the same or neighbouring stretches are linked.
+are reported only where a part of another role stands beside them, at most SCOPE characters away.
+What lies inside a link belongs to the link and confirms neither it nor other links.
 Everything is one projection; texts are not moved."""
 
 from __future__ import annotations
@@ -33,34 +33,37 @@ WEAK = [
     ("endpoint", "endpoint", r"(?:https?|ftp|ssh|jdbc:[a-z]++|postgres|mysql|mongodb|redis)://[^\s\"'<>]++", None),
 ]
 
+# A link that holds a password itself.
+LOGIN_LINK = r"://[^/@:]*+:[^/@]++@"
+
 
 def _found(text: Column, pattern: str, condition) -> Column:
     spans = find_spans(text, pattern)
     return F.filter(spans, lambda s: condition(s["match"])) if condition else spans
 
 
-def _stretches(spans: Column) -> Column:
-    """Numbers of the stretches that spans touch, and of their neighbours."""
-    return F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(
-        F.floor(s["start"] / SCOPE) - 1, F.floor(s["end"] / SCOPE) + 1))))
-
-
 def _listed(rank: int, kind: str, spans: Column) -> Column:
     return F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), s["end"].alias("end")))
 
 
 def _linked(kind: str, others: list[str]) -> Column:
-    """Spans of a weak kind that have a part of one of the other roles near them."""
-    return F.filter(f"_{kind}", lambda w: reduce(Column.__or__, (
-        F.array_contains(f"_near_{role}", F.floor(w["start"] / SCOPE)) for role in others)))
+    """Spans of a weak kind that have a part of one of the other roles before or after them, and
+    links with a password."""
+    def beside(w: Column, p: Column) -> Column:
+        return (p["start"] - w["end"]).between(0, SCOPE) | (w["start"] - p["end"]).between(0, SCOPE)
+
+    linked = [lambda w, role=role: F.exists(f"_of_{role}", lambda p: beside(w, p)) for role in others]
+    if kind == "endpoint":
+        linked.append(lambda w: w["match"].rlike(LOGIN_LINK))
+    return F.filter(f"_{kind}", lambda w: reduce(Column.__or__, (test(w) for test in linked)))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` (text, any other columns) with an array of spans for each kind, as columns
     ``_assign``, ``_access``, ``_hex``, ``_random``, ``_user`` and ``_endpoint``. A null text is empty.
 
-    A weak span inside or across a strong one is left out."""
+    A weak span inside or across a strong one is left out, and so is one inside a link."""
     text = F.coalesce(F.col("text"), F.lit(""))
     parts = [*STRONG, *WEAK]
     docs = docs.withColumns({f"_{kind}": _found(text, pattern, condition) for kind, _, pattern, condition in parts})
@@ -68,11 +71,13 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     docs = docs.withColumn("_strong", strong)
     docs = docs.withColumns({f"_{kind}": F.filter(f"_{kind}", lambda w: ~F.exists(
         "_strong", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"]))) for kind, *_ in WEAK})
+    docs = docs.withColumns({f"_{kind}": F.filter(f"_{kind}", lambda w: ~F.exists(
+        "_endpoint", lambda e: (e["start"] <= w["start"]) & (w["end"] <= e["end"]))) for kind in ("random", "user")})
     roles = {role for _, role, *_ in parts}
-    docs = docs.withColumns({f"_near_{role}": _stretches(F.concat(
-        *(F.col(f"_{kind}") for kind, own, *_ in parts if own == role))) for role in roles})
+    docs = docs.withColumns({f"_of_{role}": F.concat(
+        *(F.col(f"_{kind}") for kind, own, *_ in parts if own == role)) for role in roles})
     linked = {f"_{kind}": _linked(kind, sorted(roles - {role})) for kind, role, *_ in WEAK}
-    return docs.withColumns(linked).drop("_strong", *(f"_near_{role}" for role in roles))
+    return docs.withColumns(linked).drop("_strong", *(f"_of_{role}" for role in roles))
 
 
 def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
