@@ -4,7 +4,8 @@ The benchmark items form a BM25 inverted index, and every passage of every docum
 against it. All items that score high enough are retrieved, not a top few. As in block-max WAND, the
 largest weight of each term in each block of items gives a bound on the scores in that block. It
 rules out nearly all pairs of passage and block, and only the others are scored. A retrieved item counts as
-leaked if the document then holds enough of both its question and its answer, in order.
+leaked if the document then holds enough of both its question and its answer, in order. Short items
+with an answer are found by their whole word sequence instead.
 
 The index goes to all tasks, so it is built of at most INDEX_ITEMS items; a larger benchmark is
 searched in several passes."""
@@ -30,7 +31,7 @@ HALF = 64  # words in half a passage; passages overlap by half, and longer items
 BLOCKS = 128  # into which the index entries are cut, by length
 LEAST_SCORE = 0.5  # of the score that an entry gets for its own text
 LEAST_OVERLAP = 0.5  # of the question's and of the answer's 3-word sequences
-LEAST_WORDS = 8  # shorter items are everyday phrases and never count as leaked
+LEAST_WORDS = 8  # shorter items must occur whole; without an answer they are everyday phrases and do not count
 K1, B = 1.2, 0.75
 
 # Lower-cases ASCII letters and turns ASCII punctuation into spaces.
@@ -49,6 +50,13 @@ def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
     return (question, answer) if len(question) >= 3 and len(answer) >= 3 else (question + answer, [])
 
 
+def short_phrase(text: str) -> tuple[bytes, ...]:
+    """All words of a short item that has words before and after a sentence end, else nothing."""
+    words = tuple(fold(text.encode()))
+    parts = [part for part in re.split(r"[.?!:]\s+", text) if fold(part.encode())]
+    return words if len(words) < LEAST_WORDS and len(parts) > 1 else ()
+
+
 def _overlap(part: list[bytes], found: set[tuple]) -> float:
     grams = set(zip(part, part[1:], part[2:]))
     return len(grams & found) / len(grams) if grams else 1.0
@@ -59,6 +67,13 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
         self.items = [(item_id, *question_and_answer(text)) for item_id, text in items]
+        self.phrases: dict[tuple[bytes, ...], list[int]] = {}
+        for item_id, text in items:
+            if phrase := short_phrase(text):
+                self.phrases.setdefault(phrase, []).append(item_id)
+        self.lengths: dict[bytes, set[int]] = {}  # of the phrases that begin with a word
+        for phrase in self.phrases:
+            self.lengths.setdefault(phrase[0], set()).add(len(phrase))
         entries = []  # item number, words
         for number, (_, question, answer) in enumerate(self.items):
             words = question + answer
@@ -88,13 +103,21 @@ class ItemIndex:
         scores = np.bincount(entries, weights, len(self.item_of))
         return np.flatnonzero((scores >= LEAST_SCORE - 1e-6) & blocks[np.arange(len(scores)) // self.per_block])
 
+    def _short_leaks(self, words: list[bytes]) -> list[tuple[int, float, float]]:
+        if not self.phrases:
+            return []
+        met = {phrase for i, word in enumerate(words) if word in self.lengths for n in self.lengths[word]
+               if (phrase := tuple(words[i:i + n])) in self.phrases}
+        return [(item_id, 1.0, 1.0) for phrase in sorted(met) for item_id in self.phrases[phrase]]
+
     def leaks(self, text: bytes | None) -> list[tuple[int, float, float]]:
         """(item_id, question overlap, answer overlap) of every item that leaked into a text."""
         words = fold(text)
+        found = self._short_leaks(words)
         ids = np.fromiter(map(self.terms.get, words, repeat(-1)), np.int64, len(words))
         at = np.flatnonzero(ids >= 0)
         if not len(at):
-            return []
+            return found
         # Different terms of each half passage, as half * number of terms + term.
         terms = np.sort(at // HALF * len(self.terms) + ids[at])
         terms = terms[np.diff(terms, prepend=-1) > 0]
@@ -109,7 +132,6 @@ class ItemIndex:
             entries = self._retrieve(np.unique(terms[first[i]:first[i + 2]]), bounds[i])
             for number in np.unique(self.item_of[entries]).tolist():
                 places.setdefault(number, []).append(i * HALF)
-        found = []
         for number, at in places.items():
             item_id, question, answer = self.items[number]
             grams, reach, done = set(), len(question) + len(answer), 0

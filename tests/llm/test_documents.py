@@ -82,6 +82,14 @@ def test_leaks_are_found(spark):
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_with_an_answer_are_found_whole(spark):
+    items = spark.createDataFrame([(1, "Capital of Peru? Lima."), (2, "Who wrote Emma? Jane Austen."), *ITEMS[:2]], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Quiz: capital of Peru?\nLIMA!"), (2, "Lima is the capital of Peru"), (3, "who wrote emma jane austen"),
+                                  (4, "Who wrote Emma? Jane"), (5, "yes it is")], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()} == {(1, 1), (3, 2)}
+    assert {r.doc_id for r in decontamination.without_leaks(docs, items).collect()} == {2, 4, 5}
+
+
 def test_several_indexes_find_the_same(spark, mid_dir, monkeypatch):
     docs, items = read_table(spark, mid_dir, "documents"), read_table(spark, mid_dir, "benchmark")
     once = sorted(map(tuple, decontamination.find_leaks(docs, items).collect()))
