@@ -1,11 +1,13 @@
-"""Degree statistics and breadth-first search over edge tables."""
+"""Degree statistics, breadth-first search and influence scores over edge tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.session import ensure_checkpoint_dir
+from larkspur.operators.links import Links
+from larkspur.session import ensure_checkpoint_dir, work_dir
+from larkspur.sources.sinks import write_table
 
 
 def node_degrees(adjacency: DataFrame) -> DataFrame:
@@ -25,29 +27,28 @@ def bfs_levels(spark: SparkSession, edges: DataFrame, source: int, max_depth: in
     """Breadth-first search from ``source`` over directed edges (src, dst).
 
     Yields ``(depth, frontier)`` for depth 0..max_depth, where ``frontier`` holds the nodes
-    (id) first reached at that depth. Each level is one join of the frontier with the edge
-    table, a distinct, and an anti-join against everything already visited. Stops early when
+    (id) first reached at that depth. Each level is one join of the frontier with the stored
+    edges, a distinct, and an anti-join against everything already visited. Stops early when
     a level is empty or, if given, when ``target`` has been reached.
     """
     ensure_checkpoint_dir(spark)
-    links = _cut(edges.select("src", "dst").distinct())
     frontier = spark.range(1).select(F.lit(source).cast("bigint").alias("id"))
     visited = frontier
     yield 0, frontier
     if target is not None and target == source:
         return
-    for depth in range(1, max_depth + 1):
-        reached = (frontier.join(links, frontier["id"] == links["src"])
-                   .select(F.col("dst").alias("id")).distinct()
-                   .join(visited, "id", "left_anti"))
-        reached = _cut(reached)
-        if reached.isEmpty():
-            return
-        yield depth, reached
-        if target is not None and not reached.where(F.col("id") == target).isEmpty():
-            return
-        visited = _cut(visited.unionByName(reached))
-        frontier = reached
+    with Links(edges) as links:
+        for depth in range(1, max_depth + 1):
+            reached = (links.follow(frontier).select(F.col("dst").alias("id")).distinct()
+                       .join(visited, "id", "left_anti"))
+            reached = _cut(reached)
+            if reached.isEmpty():
+                return
+            yield depth, reached
+            if target is not None and not reached.where(F.col("id") == target).isEmpty():
+                return
+            visited = _cut(visited.unionByName(reached))
+            frontier = reached
 
 
 def bfs_distances(spark: SparkSession, edges: DataFrame, source: int, max_depth: int = 10
@@ -77,3 +78,53 @@ def degrees_of_separation(spark: SparkSession, edges: DataFrame, source: int, ta
                             F.count(F.lit(1)).cast("bigint").alias("hits"))
         previous = level
     return spark.createDataFrame([(None, 0)], "distance int, hits bigint")
+
+
+def influence(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
+              tolerance: float = 0.001) -> DataFrame:
+    """PageRank of all ``nodes`` (id, distinct) over ``edges`` (src, dst), repeats counted:
+    (id, score). The scores sum to 1, and each is within ``tolerance`` times itself of the exact one.
+
+    A score is proportional to the sum of the weights of all paths that end at the node, where every
+    edge passes on ``damping`` times its share of its source's weight. (Spreading the score of nodes
+    without links over all nodes only scales this sum.) Paths are added two lengths at a time.
+    If these two terms are between ``low`` and ``high`` times the two before them at every node,
+    so are all later ones, and what is still missing lies between two geometric series. The search ends
+    when these are close enough, which takes far fewer steps than waiting for the terms to vanish."""
+    spark = nodes.sparkSession
+
+    def step(weights: DataFrame) -> DataFrame:
+        return (links.follow(weights).groupBy(F.col("dst").alias("id"))
+                .agg((damping * F.sum(F.col("weight") * F.col("share"))).alias("weight")))
+
+    def column(weights: DataFrame, name: str) -> DataFrame:
+        return weights.select("id", F.col("weight").alias(name))
+
+    with Links(edges) as links:
+        number, steps = nodes.count(), 0
+        state = nodes.select("id", F.lit(1.0).alias("total"), F.lit(1.0).alias("last"), F.lit(1.0).alias("new"))
+        while True:
+            first = step(state.select("id", F.col("last").alias("weight")).where("weight > 0"))
+            second = step(first)
+            parts = (state.select("id", "total", F.col("new").alias("old"))
+                     .unionByName(column(first, "first"), allowMissingColumns=True)
+                     .unionByName(column(second, "last"), allowMissingColumns=True))
+            summed = parts.groupBy("id").agg(*(F.coalesce(F.sum(name), F.lit(0.0)).alias(name)
+                                               for name in ("total", "old", "first", "last")))
+            state = write_table(summed.withColumn("new", F.col("first") + F.col("last"))
+                                .select("id", (F.col("total") + F.col("new")).alias("total"), "old", "last", "new"),
+                                work_dir(spark, "influence"))
+            steps += 2
+            ratio = F.when(F.col("old") > 0, F.col("new") / F.col("old"))
+            low, high, most = state.agg(F.min(ratio), F.max(ratio), F.max(F.col("new") / F.col("total"))).first()
+            if not number or most == 0 or number * damping ** (steps + 1) / (1 - damping) <= 0.4 * tolerance:
+                missing = 0.0
+                break
+            if steps > 2 and high < 1:  # the first step has no two terms before it
+                least, greatest = low / (1 - low), high / (1 - high)
+                missing = (least + greatest) / 2
+                if (greatest - least) / 2 * most <= 0.4 * tolerance:
+                    break
+    score = F.col("total") + missing * F.col("new")
+    whole = state.agg(F.sum(score)).first()[0]
+    return state.select("id", (score / F.lit(whole)).alias("score"))

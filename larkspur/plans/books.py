@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larkspur.functions.text import strip_invisible, tokenize
 from larkspur.operators.aggregates import global_position
 from larkspur.operators.sketches import heavy_hitters
-from larkspur.sources.sinks import output_path, write_table
+from larkspur.sources.sinks import VersionedTable, output_path, write_table
 from larkspur.sources.tables import read_table
 from larkspur.sources.xml import book_records, books_from_xml
 
@@ -82,3 +82,35 @@ def works_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per author; a record without an author counts under ''."""
     return (book_records(_docs(spark, data_dir))
             .groupBy("author").agg(F.count(F.lit(1)).alias("works")))
+
+
+RECORD = ["author", "title", "genre", "price", "publish_date", "description"]
+
+
+def merge_catalog(docs: DataFrame, current: VersionedTable, quarantine: VersionedTable) -> None:
+    """Merge the records of catalog documents (doc_id, xml) into the table of current books.
+
+    The last usable record of an id, by doc_id and place in the document, replaces earlier ones as a
+    whole. Records without an id, a price or a real date go to the quarantine with the reason. Both tables
+    are keyed by a record's place, so documents may come in any order, and again, with the same result."""
+    reason = (F.when(F.col("id").isNull(), "no id").when(F.col("price").isNull(), "no valid price")
+              .when(F.col("publish_date").isNull(), "no valid publish date"))
+    records = book_records(docs, keep=("doc_id", "position")).withColumn("reason", reason)
+    usable = records.where("reason is null").drop("reason")
+    old = current.read()
+    place, record = F.struct("doc_id", "position"), F.struct(*RECORD, "doc_id", "position")
+    merged = (usable if old is None else old.unionByName(usable)).groupBy("id").agg(F.max_by(record, place).alias("r"))
+    current.replace(merged.select("id", "r.*"))
+    bad, old = records.where("reason is not null"), quarantine.read()
+    if old is not None:  # a document that comes again replaces its own records
+        bad = old.join(docs.select("doc_id").distinct(), "doc_id", "left_anti").unionByName(bad)
+    quarantine.replace(bad)
+
+
+def book_catalog_current(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """One current record per book id over all catalog documents, kept as a table under ``out``/current;
+    unusable records are in ``out``/quarantine. With the ``out`` of an earlier run, merges into its tables."""
+    out = output_path(spark, "book_catalog", out)
+    current = VersionedTable(spark, f"{out}/current")
+    merge_catalog(_docs(spark, data_dir), current, VersionedTable(spark, f"{out}/quarantine"))
+    return current.read().select("id", *RECORD, "doc_id")

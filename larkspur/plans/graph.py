@@ -87,3 +87,11 @@ def separation_histogram(spark: SparkSession, data_dir: str, source: int = DEFAU
     """Nodes per hop distance from ``source``."""
     return (bfs_distances(spark, data_dir, source, max_depth)
             .groupBy("distance").agg(F.count(F.lit(1)).alias("nodes")))
+
+
+def node_influence(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
+    """PageRank score of every node, those alone on their line included, with its first name or null."""
+    lines = d.adjacency_tokens(_lines(spark, data_dir))
+    nodes = lines.select(F.explode(F.concat(F.array("node"), "neighbors")).alias("id")).distinct()
+    scores = g.influence(nodes, adjacency_edges(spark, data_dir), damping)
+    return scores.join(_first_names(spark, data_dir), "id", "left").select("id", "name", "score")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from larkspur.functions import weblog as W
 from larkspur.operators.aggregates import rank_within
+from larkspur.operators.sessions import sessions
 from larkspur.operators.sliding import idle_gaps, pane_of, sliding_counts
 from larkspur.sources.tables import read_table
 
@@ -183,6 +184,16 @@ def hourly_status_counts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
                     "status", "n"))
 
 
+def visitor_sessions(spark: SparkSession, data_dir: str, gap: int = 1800) -> DataFrame:
+    """Visits of each client address: requests with at most ``gap`` seconds of silence between them, by
+    event time, with the page where the visit began and the one where it ended. Repeated deliveries count once."""
+    parsed = parse_lines(access_log(spark, data_dir), with_ts=True).where(F.col("ip").isNotNull() & F.col("ts").isNotNull())
+    requests = parsed.select("ip", F.unix_seconds("ts").alias("at"), "line_id", W.request_url_lenient(F.col("request")).alias("url"))
+    return sessions(requests, "ip", "at", "line_id", "url", gap).select(
+        "ip", F.timestamp_seconds("started").alias("started_at"), F.timestamp_seconds("ended").alias("ended_at"),
+        F.col("events").alias("requests"), F.col("first").alias("first_url"), F.col("last").alias("last_url"))
+
+
 # ------------------------------------------------ sliding windows over arrival time
 
 def url_rows(lines: DataFrame) -> DataFrame:

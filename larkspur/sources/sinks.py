@@ -35,3 +35,41 @@ def overwrite_batch(df: DataFrame, path: str, batch_id: int, column: str = "batc
     (df.withColumn(column, F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).format(fmt).save(path))
+
+
+class VersionedTable:
+    """A table that is replaced as a whole, also by rows worked out from its present ones.
+
+    Every version is a folder of its own, and the latest complete one counts: a failure while writing leaves the
+    table as it was. A version that this object has written is removed when the second one after it is complete,
+    so that readers have time to finish."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path, self.written = spark, path, []
+
+    def _versions(self) -> list[int]:
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        store = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [status.getPath() for status in store.listStatus(folder)] if store.exists(folder) else []
+        return sorted(int(name.getName()[8:]) for name in names
+                      if name.getName().startswith("version=") and store.exists(name.suffix("/_SUCCESS")))
+
+    def version(self) -> int | None:
+        """Number of the latest complete version."""
+        return max(self._versions(), default=None)
+
+    def read(self) -> DataFrame | None:
+        """The rows of the latest version, or None if there is none yet."""
+        latest = self.version()
+        return None if latest is None else self.spark.read.parquet(f"{self.path}/version={latest}")
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Write the next version. Numbers only grow; a given one that exists is written again."""
+        latest = self.version()
+        version = version if version is not None else 0 if latest is None else latest + 1
+        rows.write.mode("overwrite").parquet(f"{self.path}/version={version}")
+        self.written = [v for v in self.written if v != version] + [version]
+        for old in self.written[:-2]:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/version={old}")
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        self.written = self.written[-2:]

@@ -17,12 +17,12 @@ _BOOK_TEXT_SCHEMA = ("book array<struct<_id string, author string, title string,
 _XML_SPACE = r"\A[ \t\r\n]+|[ \t\r\n]+\z"
 
 
-def _books(docs: DataFrame, xml_col: str, keep_spaces: bool) -> DataFrame:
+def _books(docs: DataFrame, xml_col: str, keep_spaces: bool, keep: tuple[str, ...] = ()) -> DataFrame:
     options = {"ignoreSurroundingSpaces": "false" if keep_spaces else "true"}
     return (docs
-            .select(F.explode(F.from_xml(F.col(xml_col), _BOOK_TEXT_SCHEMA, options)["book"])
-                    .alias("b"))
-            .select("b.*"))
+            .select(*keep, F.posexplode(F.from_xml(F.col(xml_col), _BOOK_TEXT_SCHEMA, options)["book"])
+                    .alias("position", "b"))
+            .select(*keep, "position", "b.*"))
 
 
 def _typed(price: Column, date: Column) -> tuple[Column, Column]:
@@ -44,17 +44,18 @@ def books_from_xml(docs: DataFrame, xml_col: str = "xml") -> DataFrame:
                     price, date, clean("description").alias("description"))
 
 
-def book_records(docs: DataFrame, xml_col: str = "xml") -> DataFrame:
+def book_records(docs: DataFrame, xml_col: str = "xml", keep: tuple[str, ...] = ()) -> DataFrame:
     """Book records with text exactly as written (white space kept) and ``''`` for a
-    missing text element; price and date typed as in :func:`books_from_xml`."""
-    b = _books(docs, xml_col, keep_spaces=True)
+    missing text element; price and date typed as in :func:`books_from_xml`. The ``keep``
+    columns of the documents follow (``position``: the record's place in its document)."""
+    b = _books(docs, xml_col, keep_spaces=True, keep=tuple(name for name in keep if name != "position"))
 
     def text(c):
         return F.coalesce(F.col(c), F.lit("")).alias(c)
 
     price, date = _typed(F.col("price"), F.col("publish_date"))
     return b.select(F.col("_id").alias("id"), text("author"), text("title"), text("genre"),
-                    price, date, text("description"))
+                    price, date, text("description"), *keep)
 
 
 def read_xml_files(spark: SparkSession, path: str, row_tag: str = "book") -> DataFrame:

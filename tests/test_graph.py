@@ -1,8 +1,11 @@
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from larkspur.operators import graph as g
+from larkspur.operators.links import Links
 from larkspur.plans import graph
 from larkspur.sources.dictionaries import adjacency_tokens, parse_node_names
 
@@ -78,3 +81,62 @@ def test_named_and_top_nodes(spark, mid_dir):
     assert [(r.id, r.name, r.degree) for r in top] == [tuple(r) for r in expected]
     lookup = graph.node_name_lookup(spark, mid_dir, 10 ** 12).collect()
     assert [tuple(r) for r in lookup] == [(10 ** 12, None)]
+
+
+@pytest.mark.parametrize("part_links", [1_000_000, 2])
+def test_links_are_followed_without_moving_them(spark, part_links):
+    edges = spark.createDataFrame(EDGES + [(1, n) for n in range(10, 20)], "src bigint, dst bigint")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with Links(edges, part_links) as links:
+            found = links.follow(spark.createDataFrame([(1, "a"), (4, "b"), (7, "c")], "id bigint, tag string"))
+            assert sorted((r.id, r.tag, r.dst, r.share) for r in found.collect()) == (
+                [(1, "a", n, 1 / 12) for n in (2, 3, *range(10, 20))] + [(4, "b", 5, 1.0)])
+            plan = found._jdf.queryExecution().executedPlan().toString()
+            scanned = plan[:plan.index("FileScan parquet")].splitlines()
+            assert "Exchange" not in "".join(line for line in scanned[-4:])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def exact_influence(nodes, edges, damping):
+    """Solve the linear system for the scores."""
+    place = {n: i for i, n in enumerate(nodes)}
+    moves = np.zeros((len(nodes), len(nodes)))
+    for a, b in edges:
+        moves[place[b], place[a]] += 1
+    out = moves.sum(axis=0)
+    moves[:, out == 0] = 1
+    moves /= moves.sum(axis=0)
+    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - damping * moves, np.full(len(nodes), (1 - damping) / len(nodes)))))
+
+
+RNG = np.random.default_rng(3)
+GRAPHS = {
+    "one edge": ([1, 2], [(1, 2)]),
+    "no edges": ([1, 2, 3], []),
+    "star both ways": (range(30), [(0, i) for i in range(1, 30)] + [(i, 0) for i in range(1, 30)]),
+    "uneven ring": (range(9), [(0, 1), (1, 2), (2, 0)] + [(i, 0) for i in range(3, 9)]),
+    "chain": (range(25), [(i, i + 1) for i in range(24)]),
+    "random": (range(150), [(int(a), int(b)) for a, b in zip(RNG.zipf(1.6, 600) % 150, RNG.integers(0, 140, 600))]),
+}
+
+
+@pytest.mark.parametrize("name", GRAPHS)
+def test_influence_is_close_to_the_solution(spark, name):
+    nodes, edges = GRAPHS[name]
+    damping = 0.5 if name == "uneven ring" else 0.85  # no bound holds there before the terms vanish
+    got = dict(g.influence(spark.createDataFrame([(int(n),) for n in nodes], "id bigint"),
+                           spark.createDataFrame(edges, "src bigint, dst bigint"), damping).collect())
+    assert got == pytest.approx(exact_influence(list(nodes), edges, damping), rel=0.001)
+    assert sum(got.values()) == pytest.approx(1, abs=1e-9)
+
+
+def test_influence_of_the_table(spark, small_dir):
+    rows = graph.node_influence(spark, small_dir).collect()
+    edges = list(map(tuple, graph.adjacency_edges(spark, small_dir).collect()))
+    alone = {r.id for r in graph.node_degrees(spark, small_dir).collect()}
+    nodes = sorted(alone | {n for edge in edges for n in edge})
+    assert {r.id: r.score for r in rows} == pytest.approx(exact_influence(nodes, edges, 0.85), rel=0.001)
+    assert len(rows) == len(nodes) and any(r.name for r in rows)
