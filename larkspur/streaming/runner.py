@@ -18,8 +18,8 @@ AVAILABLE_NOW = {"availableNow": True}
 
 def start_foreach(stream: DataFrame, handler: Callable[[DataFrame, int], None],
                   checkpoint: str, trigger: dict | None = None,
-                  name: str | None = None) -> StreamingQuery:
-    writer = (stream.writeStream.foreachBatch(handler)
+                  name: str | None = None, mode: str = "append") -> StreamingQuery:
+    writer = (stream.writeStream.foreachBatch(handler).outputMode(mode)
               .option("checkpointLocation", checkpoint)
               .trigger(**(trigger or AVAILABLE_NOW)))
     if name:
