@@ -7,7 +7,8 @@ cannot reach the threshold:
 
 1. The columns (n-gram hashes) are cut into blocks. Similar sets differ in so few columns that
    some blocks are the same in both, so only rows that share the whole content of that many blocks
-   with others can link. Sharing a common passage is rarely enough for that.
+   with others can link. The rarest of these blocks is enough to bring them together, so each row
+   leaves out its most common ones, such as those of a passage that many documents share.
 2. Rows that may link are gathered into cells of bounded weight. A large gathering is cut by
    set size, and only cells of neighbouring sizes are multiplied.
 3. In a cell, overlap counts are accumulated column by column. A row with more columns of its
@@ -31,11 +32,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from larkspur.llm.components import connected_components
-from larkspur.llm.storage import documents, stored
+from larkspur.llm.storage import Scratch, documents, stored
 
 U = np.uint64
 # Most rows and n-grams in one cell: each row weighs ROW_WEIGHT and its n-grams.
 ROW_WEIGHT, CELL_WEIGHT = 1024, 4_000_000
+CLASS = 1.25  # largest by smallest set size in a class
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -75,52 +77,54 @@ def _blocks_compared(n: int, percent: int) -> int:
 
 def _blocks_shared(n: int, percent: int) -> int:
     """How many of the compared blocks are at least the same in similar sets."""
-    return 4 + _most_different(n, percent) // 8
+    return 4 + _most_different(n, percent) // 3
+
+
+def _size_class(n: int) -> int:
+    return math.floor(math.log(n, CLASS))
 
 
 def block_keys(grams: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     """Hashes of the content of each compared column block of one row, and how many of them the
-    row has at least in common with any similar one. Hashes of empty blocks are odd, others even.
+    row has at least in common with any similar one. The last bit of a hash is 1 for an empty block, the two
+    before it tell size classes apart.
 
-    Sets are compared within size classes [2^k, 2^(k+1)), each with its own number of blocks;
-    a set that can be similar to one of the next class has keys in both."""
+    Sets are compared within size classes, each with its own number of blocks, so that few blocks are empty;
+    a set that can be similar to one of the next class has keys in both, and shares enough within one of them."""
     n = len(grams)
     if not _most_different(n, percent):
         return np.empty(0, np.int64), 0
-    compared, size_class, keys = _blocks_compared(n, percent), n.bit_length(), []
-    for k in (size_class, size_class + 1):
-        if k > size_class and n + _most_different(n, percent) < 1 << size_class:
-            break
-        blocks = _blocks_compared((1 << k) - 1, percent)
+    compared, keys = _blocks_compared(n, percent), []
+    for k in range(_size_class(n), _size_class(n + _most_different(n, percent)) + 1):
+        blocks = _blocks_compared(math.ceil(CLASS ** (k + 1)), percent)
         block = (grams >> U(32)) * U(blocks) >> U(32)
         end = np.searchsorted(block, compared)
         filled, starts = np.unique(block[:end], return_index=True)
         if len(starts):
-            keys.append(_mix(np.add.reduceat(_mix(grams[:end] + U(k)), starts)) & ~U(1))
+            keys.append(_mix(np.add.reduceat(_mix(grams[:end] + U(k)), starts)) & ~U(7) | U(k % 4 * 2))
         empty = np.setdiff1d(np.arange(compared, dtype=U), filled, assume_unique=True)
-        keys.append(_mix(_mix(empty + U(1)) + U(k)) | U(1))
+        keys.append(_mix(_mix(empty + U(1)) + U(k)) & ~U(7) | U(k % 4 * 2 + 1))
     return np.concatenate(keys).view(np.int64), _blocks_shared(-(-n * percent // 100), percent)
 
 
 def _profile(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sets, keys, needed, sparse = [], [], [], [], []
-            for text in batch.column(1):
+            sizes, sets, keys, needed = [], [], [], []
+            for text in batch.column("text"):
                 grams = ngram_set(text.as_py(), width)
                 sizes.append(len(grams))
                 sets.append(_set_id(grams) if len(grams) else None)
                 found, least = block_keys(grams, percent)
                 keys.append(found)
                 needed.append(least)
-                sparse.append(np.count_nonzero(found & 1) >= least)
             ends = np.cumsum([0] + [len(k) for k in keys])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()),
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                           pa.array(np.concatenate(keys) if keys else [], pa.int64())),
-                 pa.array(needed, pa.int64()), pa.array(sparse, pa.bool_())],
-                ["doc_id", "n_shingles", "set_id", "keys", "needed", "sparse"])
+                 pa.array(needed, pa.int64())],
+                ["doc_id", "text_hash", "n_shingles", "set_id", "keys", "needed"])
     return run
 
 
@@ -226,27 +230,66 @@ def _with_root(rows: DataFrame, edges: DataFrame) -> DataFrame:
     return rows.join(found.union(found.select("root", "root").distinct()).withColumnRenamed("node", "set_id"), "set_id")
 
 
-def _sharing_blocks(keys: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that connect all sets that may link, from keys (set_id, n_shingles, needed, sparse, key).
-    Sets meet if they have as many keys in common as similar sets of their sizes must have.
+def _sharing_blocks(profile: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that connect all sets that may link, from profiles (set_id, n_shingles, needed, keys).
+    Sets link only if they have as many keys in common as similar sets of their sizes must have.
 
-    Empty blocks are alike in many rows. They bring two rows together only if both are sparse: have
-    so many that these can be all they have in common. Other similar rows also share a filled block."""
+    Of the keys that two such sets share, the rarest one has all others behind it in both sets. So each set
+    meets others by its keys without the most common ones, one fewer of these than it needs in common.
+    Empty blocks are alike in many rows and count as the most common keys. They bring rows together only if both
+    are sparse: have so many that these can be all they have in common."""
     is_empty = F.col("key").bitwiseAND(F.lit(1)) == 1
-    by_key = Window.partitionBy("key", "meets")
     # Copies go before rows meet by key, or a large group of copies would fill one task.
-    common = stored(keys.distinct().withColumn("meets", ~is_empty | F.col("sparse")).drop("sparse")
-                    .withColumns({"first": F.min("set_id").over(by_key), "last": F.max("set_id").over(by_key)})
-                    .where(is_empty | (F.col("first") < F.col("last"))), "ngrams")
-    sets = (common.groupBy("set_id", "n_shingles", "needed").agg(F.collect_list("key").alias("keys"))
-            .where(F.size("keys") >= F.col("needed")))
-    meeting = common.where("meets and first < last").select(F.col("first").alias("a"), F.col("set_id").alias("b"))
-    rows = stored(_with_root(sets, meeting), "ngrams")
+    known = profile.where("needed > 0").select("set_id", "n_shingles", "needed").distinct()
+    once = profile.where("needed > 0").groupBy("set_id").agg(F.first("keys").alias("keys")).select("set_id", F.explode("keys").alias("key"))
+    common = once.withColumn("held", F.count("*").over(Window.partitionBy("key"))).where(is_empty | (F.col("held") > 1))
+    entry = F.struct(is_empty.alias("empty"), F.when(is_empty, 0).otherwise(F.col("held")).alias("held"), "key")
+    sets = stored(common.groupBy("set_id", F.col("key").bitwiseAND(F.lit(6)).alias("class")).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+                  .join(known, "set_id").where(F.size("entries") >= F.col("needed")), "ngrams")
+    sparse = F.size(F.filter("entries", lambda e: e["empty"])) >= F.col("needed")
+    rare = sets.select("set_id", sparse.alias("sparse"), F.explode(
+        F.slice("entries", F.lit(1), F.size("entries") - F.col("needed") + 1)).alias("entry"))
+    first = F.min("set_id").over(Window.partitionBy("entry.key"))
+    meeting = stored(rare.where("sparse or not entry.empty").select(first.alias("a"), F.col("set_id").alias("b")).where("a < b").distinct(),
+                     "ngrams")
+    rows = stored(_with_root(sets.select("set_id", "n_shingles", "needed", F.col("entries.key").alias("keys")), meeting), "ngrams")
     if rows.isEmpty():
         return meeting.limit(0)
     return stored(_cells(rows, percent).groupBy("cell").applyInPandas(_multiply_blocks, "a bigint, b bigint"), "ngrams")
 
 
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(doc_id, text_hash, n_shingles, root, component_id, n_links) for every row of ``docs`` (doc_id, text);
+    ``root`` is equal in the rows of a group, and null for an empty set."""
+    spark = docs.sparkSession
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    with Scratch() as scratch:
+        profile = stored(
+            texts.withColumn("text_hash", F.xxhash64("text"))
+            .mapInArrow(_profile(width, percent), "doc_id bigint, text_hash bigint, n_shingles bigint, set_id bigint, "
+                                                  "keys array<bigint>, needed bigint"), "ngrams")
+        with Scratch() as inner:
+            meeting = inner.result(_sharing_blocks(profile, percent), "ngrams")
+        sets = (profile.where("set_id is not null").groupBy("set_id", "n_shingles")
+                .agg(F.min("doc_id").alias("doc_id")))
+        rows = stored(_with_root(sets, meeting), "ngrams")
+        if rows.isEmpty():
+            links = spark.createDataFrame([], "a bigint, b bigint, links bigint")
+        else:
+            links = stored(texts.join(_cells(rows, percent), "doc_id").groupBy("cell")
+                           .applyInPandas(_multiply(width, percent), "a bigint, b bigint, links bigint"), "ngrams")
+        linked = connected_components(links.select("a", "b")).withColumnRenamed("node", "set_id")
+        counts = links.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("n_links"))
+        grouped = sets.join(linked, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+        smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+        answer = stored(grouped.join(smallest, "root").join(counts, "set_id", "left")
+                        .select("set_id", "root", "component_id", "n_links"), "ngrams")
+        return scratch.result(
+            profile.join(answer, "set_id", "left")
+            .select("doc_id", "text_hash", "n_shingles", "root", F.coalesce("component_id", "doc_id").alias("component_id"),
+                    F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links")), "ngrams")
+
+
 def ngram_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group ``docs`` (doc_id, text, any other columns) by links: an n-gram Jaccard similarity of
     at least ``percent`` / 100.
@@ -255,34 +298,7 @@ def ngram_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     doc_id that links reach, its own included) and n_links (number of different linked sets,
     copies not counted). A null text is empty, and an empty set links with nothing, so such a
     row is alone. A text whose rows all lack a doc_id links with equal texts only."""
-    spark = docs.sparkSession
-    profile = stored(
-        docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-        .mapInArrow(_profile(width, percent),
-                    "doc_id bigint, n_shingles bigint, set_id bigint, keys array<bigint>, needed bigint, sparse boolean"),
-        "ngrams")
-    meeting = _sharing_blocks(
-        profile.select("set_id", "n_shingles", "needed", "sparse", F.explode("keys").alias("key")), percent)
-    sets = (profile.where("set_id is not null").groupBy("set_id", "n_shingles")
-            .agg(F.min("doc_id").alias("doc_id")))
-    rows = stored(_with_root(sets, meeting), "ngrams")
-    if rows.isEmpty():
-        links = spark.createDataFrame([], "a bigint, b bigint, links bigint")
-    else:
-        links = stored(
-            docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-            .join(_cells(rows, percent), "doc_id")
-            .groupBy("cell").applyInPandas(_multiply(width, percent), "a bigint, b bigint, links bigint"),
-            "ngrams")
-    linked = connected_components(links.select("a", "b")).withColumnRenamed("node", "set_id")
-    counts = links.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("n_links"))
-    grouped = sets.join(linked, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    answer = stored(grouped.join(smallest, "root").join(counts, "set_id", "left")
-                    .select("set_id", "component_id", "n_links"), "ngrams")
-    return (profile.join(answer, "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-                    F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links")))
+    return _grouped(docs, width, percent).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,7 +307,22 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep, of each group of near-copies, the document with the smallest doc_id."""
-    groups = ngram_groups(docs)
-    dropped = stored(groups.where("component_id <> doc_id").select("doc_id"), "ngrams")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep, of each group of near-copies, the document with the smallest doc_id (null last).
+
+    If rows with different texts share a doc_id, each text is judged on its own. Rows that repeat both doc_id and text
+    are one document, and stay or go together. Texts without words are in no group and stay."""
+    place = F.struct(F.col("doc_id").isNull().alias("null"), "doc_id", "text_hash")
+    with Scratch() as scratch:
+        rows = _grouped(docs, 5, 80).where("root is not null").withColumn("place", place)
+        first = stored(rows.groupBy("root").agg(F.min("place").alias("first"), F.count("*").alias("rows")).where("rows > 1"), "ngrams")
+        gone = rows.join(first, "root", "left").select("doc_id", "text_hash", F.coalesce(F.col("place") != F.col("first"), F.lit(False)).alias("gone"))
+        ids = stored(gone.groupBy("doc_id").agg(F.min("gone").alias("all"), F.max("gone").alias("any")).where("any"), "ngrams")
+        # Nearly always a doc_id has a single text, and then the ids alone tell what goes.
+        whole = scratch.result(ids.where("all and doc_id is not null").select("doc_id"), "ngrams")
+        texts = scratch.result(gone.where("gone").join(
+            ids.where("not all or doc_id is null").select(F.col("doc_id").alias("id")), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
+            .select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct(), "ngrams")
+    kept = docs.join(whole, "doc_id", "left_anti").select(docs.columns)
+    if texts.isEmpty():
+        return kept
+    return kept.join(texts, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64(F.col("text").cast("binary")) == F.col("hash")), "left_anti")

@@ -21,15 +21,21 @@ STOP_WORDS = [
     "el", "los", "las", "y", "en", "por", "con", "se", "su", "del", "una", "no", "lo",
 ]
 
+LANGUAGES = ["en", "de", "fr", "es"]  # of the stop words
+PUNCTUATION = ".,;:!?()[]\"'*_-"  # around words
+
 # Measure, least and most allowed value (None: no limit). A text is kept if it meets every row.
 RULES = [
     ("n_words", 20, None),
     ("repeated_words_ratio", None, 0.3),
-    ("mean_word_length", 2.0, 12.0),
     ("symbols_per_word", None, 0.2),
-    ("stop_word_ratio", 0.02, None),
     ("duplicate_line_ratio", None, 0.5),
 ]
+# Only for texts in LANGUAGES: others have other common words, or no spaces between them.
+LANGUAGE_RULES = [
+    ("mean_word_length", 2.0, 12.0),
+    ("stop_word_ratio", 0.02, None),
+]
 
 
 def _joined_runs(half: int) -> Column:
@@ -70,7 +76,7 @@ def measured(docs: DataFrame) -> DataFrame:
         "n_lines": F.size("_lines"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))),
         "n_repeat_words": F.coalesce(covered, F.lit(0)),
-        "n_stop_words": F.size(F.filter("_words", lambda w: w.isin(STOP_WORDS))),
+        "n_stop_words": F.size(F.filter("_words", lambda w: F.btrim(F.lower(w), F.lit(PUNCTUATION)).isin(STOP_WORDS))),
     }
     # The measures come out of a generator, so that filters on them are applied after it and do not
     # repeat its work.
@@ -93,15 +99,25 @@ def meets(rules: list[tuple[str, float | None, float | None]]) -> Column:
     return reduce(Column.__and__, limits, F.lit(True))
 
 
+def is_prose(lang: Column, text: Column) -> Column:
+    """The verdict of all rules. A text without a language is taken for one of LANGUAGES if it begins with Latin letters."""
+    known = F.coalesce(F.lower(lang).isin(LANGUAGES), F.regexp_extract(text, r"\p{L}", 0).rlike(r"\p{IsLatin}"), F.lit(True))
+    return meets(RULES) & (~known | meets(LANGUAGE_RULES))
+
+
+def _language(docs: DataFrame) -> Column:
+    return F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of every document. A null or blank text has no words and fails."""
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return measured(documents(spark, data_dir).select("doc_id", "text")).select(
+    return measured(documents(spark, data_dir).select("doc_id", "lang", "text")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & meets(RULES)).alias("kept"))
+        failed.alias("base_failed"), (~failed & is_prose(F.col("lang"), F.col("text"))).alias("kept"))
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that meet every rule, with their own columns."""
-    held = docs.select("text", F.struct(*docs.columns).alias("_row"))
-    return measured(held).where(meets(RULES)).select("_row.*")
+    held = docs.select("text", _language(docs).alias("lang"), F.struct(*docs.columns).alias("_row"))
+    return measured(held).where(is_prose(F.col("lang"), F.col("text"))).select("_row.*")

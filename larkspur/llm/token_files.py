@@ -13,6 +13,7 @@ All numbers are little-endian."""
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
@@ -113,9 +114,14 @@ class TokenFile:
             start = end
 
 
+def _store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path and the path in it; Hadoop's names for S3 are those of another client."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
+
+
 class WordEncoder:
-    """Ids of whole texts, from a tokenizer that drops white space and never joins what white
-    space separates. Each different word is then encoded once and looked up afterwards."""
+    """Ids of whole texts. From a tokenizer that drops white space and never joins what white space
+    separates, each different word is encoded once and looked up afterwards; others get whole texts."""
 
     def __init__(self, tokenizer: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer)
@@ -123,6 +129,9 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        probe = ["The", "cat's", "(12)", "é,", "x"]
+        whole, *parts = self._ids([" \n\t ".join(["", *probe, ""]), *probe])
+        self.by_word = self.ends_word.any() and np.array_equal(whole, np.concatenate(parts))
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         codes = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -150,6 +159,10 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
         """For each text its ids as little-endian unsigned 32-bit numbers."""
+        if not self.by_word:
+            for text in texts:
+                yield self._ids([(text or b"").decode("utf-8", "replace")])[0].tobytes()
+            return
         for at in range(0, len(texts), 256):
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
@@ -170,7 +183,7 @@ def _encoder(tokenizer: str) -> WordEncoder:
 def _write(tokenizer, folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer.value)
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = _store(folder)
         store.create_dir(base)
         doc_ids, codes, size, number = [], [], 0, 0
 
@@ -217,7 +230,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str) -> Data
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
-            store, path = fs.FileSystem.from_uri(row["file"])
+            store, path = _store(row["file"])
             with store.open_input_file(path) as file:
                 data = TokenFile(file.read())
             found, start = [], row["start"]

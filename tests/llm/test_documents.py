@@ -44,6 +44,22 @@ def test_only_prose_stays_with_its_columns(spark, odd_docs):
     assert {(r.doc_id, r.n_words) for r in kept.collect()} == {(4, "clash"), (5, "clash"), (None, "clash")}
 
 
+def test_clean_prose_of_all_kinds_stays(spark):
+    """Texts made up for the test."""
+    russian = "Кошка сидела у двери старого дома, и было холодно, так что никто из города не вышел искать её ночью, хотя все знали про это."
+    docs = [(1, russian, "ru"), (2, russian, None), (3, PROSE.upper(), "en"), (4, " ".join(f"({w})," for w in PROSE.split()), "en"),
+            (6, " ".join(f"kzx{i} qwv{i}" for i in range(40)), "en"),
+            (7, " ".join(f"kzx{i} qwv{i}" for i in range(40)), None)]
+    kept = quality_rules.keep_prose(spark, spark.createDataFrame(docs, "doc_id long, text string, lang string"), "")
+    assert {r.doc_id for r in kept.collect()} == {1, 2, 3, 4}
+
+
+def test_verdicts_of_the_table(spark, mid_dir):
+    for r in quality_rules.quality_verdicts(spark, mid_dir).collect():
+        assert r.base_failed == (r.n_words < 20 or 100 * r.n_repeat_words > 30 * r.n_words)
+        assert not (r.base_failed and r.kept)
+
+
 def test_targets_share_the_excess(spark):
     sizes = spark.createDataFrame([("a", 100, 3), ("b", 1000, 1), ("c", 900, 2), (None, 0, 3)], "source string, source_size long, weight int")
     got = {r.source: r.target for r in source_mix.source_targets(sizes).collect()}

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from larkspur.llm import ngram_join
 from larkspur.llm.components import connected_components
@@ -63,6 +64,10 @@ def test_groups_equal_all_pairs(spark, monkeypatch, width, percent, cell):
     assert len({c for _, c, _ in got.values()}) < len(docs) - 50
 
 
+def most_in_a_class(keys, others):
+    return np.bincount(np.intersect1d(keys, others) & 6).max(initial=0)
+
+
 def test_similar_sets_always_share_a_block():
     rng = np.random.default_rng(5)
     for percent in (80, 85):
@@ -74,7 +79,7 @@ def test_similar_sets_always_share_a_block():
             both = len(base) - gone
             if 100 * both >= percent * (len(base) + len(other) - both) and (gone or len(other) > both):
                 (keys, needed), (others, also) = (ngram_join.block_keys(np.sort(s), percent) for s in (base, other))
-                assert len(np.intersect1d(keys, others)) >= max(needed, also) > 0
+                assert most_in_a_class(keys, others) >= max(needed, also) > 0
 
 
 @pytest.mark.parametrize("percent", [80, 85])
@@ -87,7 +92,7 @@ def test_small_similar_sets_share_enough_blocks(percent):
         if more:  # n of n + more are in both
             other = np.append(base, rng.integers(0, 2**64, more, np.uint64))
             (keys, needed), (others, also) = (ngram_join.block_keys(np.sort(s), percent) for s in (base, other))
-            assert len(np.intersect1d(keys, others)) >= max(needed, also) > 0
+            assert most_in_a_class(keys, others) >= max(needed, also) > 0
 
 
 def test_short_texts_with_appended_words_link(spark):
@@ -108,6 +113,27 @@ def test_one_of_each_group_stays(spark, tmp_path):
     assert {r.component_id for r in kept.collect()} == {2, 3, 4, 5}
 
 
+def test_repeated_and_missing_ids(spark):
+    """Texts made up for the test: a and its copies, b only under the id of a copy, c twice without an id."""
+    a, b, c = "a b c d e f g", "h i j k l m n", "o p q r s t u"
+    rows = [(1, a, 1), (5, a, 2), (5, b, 3), (None, c, 4), (None, c + " ", 5), (None, a, 6), (7, b, 7), (8, "x", 8), (8, "x", 9)]
+    kept = ngram_join.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string, root int"), "")
+    rows = sorted(r.root for r in kept.collect())
+    assert rows[:2] == [1, 3] and rows[2] in (4, 5) and rows[3:] == [8, 9]
+
+
+def test_a_common_passage_gathers_nothing(spark):
+    """Texts made up for the test: a fifth of each is the same passage."""
+    rng = random.Random(6)
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(i, f"{' '.join(f'w{rng.randrange(10**9)}' for _ in range(240))} {passage}") for i in range(300)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").select(
+        "doc_id", F.lit(0).cast("bigint").alias("text_hash"), F.col("text").cast("binary").alias("text"))
+    profile = texts.mapInArrow(ngram_join._profile(5, 80), "doc_id bigint, text_hash bigint, n_shingles bigint, set_id bigint, "
+                                                           "keys array<bigint>, needed bigint")
+    assert ngram_join._sharing_blocks(profile, 80).count() == 0
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_join.ngram_groups(empty).count() == 0

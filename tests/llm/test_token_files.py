@@ -15,13 +15,15 @@ TEXTS = ["", None, "Hello, world. it's IT'S don't,", "a.b,c.. x., y", "<|endofte
          "tab\tline\nfeed\x0b\x0c\r ", "x" * 3000 + ".", "“quote”. 'tis 's. ''s,"]
 
 
-def test_words_encode_like_whole_texts(monkeypatch):
-    tokenizer = Tokenizer.from_file(TOKENIZER)
+@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_words_encode_like_whole_texts(monkeypatch, name, by_word):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     rng = random.Random(1)
     pieces = [*"aZé.,'’<|> \n7_-", "'s", "'re", "<|endoftext|>", "the ", "́", " "]
     texts = [(t or "").encode() for t in TEXTS] + ["".join(rng.choices(pieces, k=30)).encode() for _ in range(3000)]
     monkeypatch.setattr(tf, "CACHED_WORDS", 5000)  # the memory is cleared on the way
     encoder = tf.WordEncoder(tokenizer.to_str())
+    assert encoder.by_word == by_word
     for text, ids in zip(texts, encoder.encode(texts)):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text.decode(), add_special_tokens=False).ids, text
 
