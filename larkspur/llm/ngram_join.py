@@ -77,7 +77,7 @@ def _blocks_compared(n: int, percent: int) -> int:
 
 def _blocks_shared(n: int, percent: int) -> int:
     """How many of the compared blocks are at least the same in similar sets."""
-    return 4 + _most_different(n, percent) // 3
+    return 4 + _most_different(n, percent) // 4
 
 
 def _size_class(n: int) -> int:
@@ -109,6 +109,7 @@ def block_keys(grams: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
 
 def _profile(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
             sizes, sets, keys, needed = [], [], [], []
             for text in batch.column("text"):
@@ -116,7 +117,8 @@ def _profile(width: int, percent: int):
                 sizes.append(len(grams))
                 sets.append(_set_id(grams) if len(grams) else None)
                 found, least = block_keys(grams, percent)
-                keys.append(found)
+                keys.append(found[:0] if sets[-1] in seen else found)
+                seen.add(sets[-1])
                 needed.append(least)
             ends = np.cumsum([0] + [len(k) for k in keys])
             yield pa.RecordBatch.from_arrays(
@@ -230,8 +232,9 @@ def _with_root(rows: DataFrame, edges: DataFrame) -> DataFrame:
     return rows.join(found.union(found.select("root", "root").distinct()).withColumnRenamed("node", "set_id"), "set_id")
 
 
-def _sharing_blocks(profile: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that connect all sets that may link, from profiles (set_id, n_shingles, needed, keys).
+def _sharing_blocks(profile: DataFrame, keyed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that connect all sets that may link, from ``profile`` (set_id, n_shingles, needed) and the
+    ``keys`` of their blocks in ``keyed``.
     Sets link only if they have as many keys in common as similar sets of their sizes must have.
 
     Of the keys that two such sets share, the rarest one has all others behind it in both sets. So each set
@@ -239,12 +242,14 @@ def _sharing_blocks(profile: DataFrame, percent: int) -> DataFrame:
     Empty blocks are alike in many rows and count as the most common keys. They bring rows together only if both
     are sparse: have so many that these can be all they have in common."""
     is_empty = F.col("key").bitwiseAND(F.lit(1)) == 1
-    # Copies go before rows meet by key, or a large group of copies would fill one task.
+    # A task gives the keys of a set only once, so a large group of copies brings a few rows per task to a key.
     known = profile.where("needed > 0").select("set_id", "n_shingles", "needed").distinct()
-    once = profile.where("needed > 0").groupBy("set_id").agg(F.first("keys").alias("keys")).select("set_id", F.explode("keys").alias("key"))
-    common = once.withColumn("held", F.count("*").over(Window.partitionBy("key"))).where(is_empty | (F.col("held") > 1))
+    by_key = Window.partitionBy("key")
+    common = (keyed.select("set_id", F.explode("keys").alias("key"))
+              .withColumns({"held": F.count("*").over(by_key), "first": F.min("set_id").over(by_key), "last": F.max("set_id").over(by_key)})
+              .where(is_empty | (F.col("first") < F.col("last"))))
     entry = F.struct(is_empty.alias("empty"), F.when(is_empty, 0).otherwise(F.col("held")).alias("held"), "key")
-    sets = stored(common.groupBy("set_id", F.col("key").bitwiseAND(F.lit(6)).alias("class")).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    sets = stored(common.groupBy("set_id", F.col("key").bitwiseAND(F.lit(6)).alias("class")).agg(F.sort_array(F.collect_set(entry)).alias("entries"))
                   .join(known, "set_id").where(F.size("entries") >= F.col("needed")), "ngrams")
     sparse = F.size(F.filter("entries", lambda e: e["empty"])) >= F.col("needed")
     rare = sets.select("set_id", sparse.alias("sparse"), F.explode(
@@ -264,12 +269,12 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     with Scratch() as scratch:
-        profile = stored(
-            texts.withColumn("text_hash", F.xxhash64("text"))
-            .mapInArrow(_profile(width, percent), "doc_id bigint, text_hash bigint, n_shingles bigint, set_id bigint, "
-                                                  "keys array<bigint>, needed bigint"), "ngrams")
+        # The keys take more space than all else, so they are worked out again rather than kept.
+        keyed = texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+            _profile(width, percent), "doc_id bigint, text_hash bigint, n_shingles bigint, set_id bigint, keys array<bigint>, needed bigint")
+        profile = stored(keyed.drop("keys"), "ngrams")
         with Scratch() as inner:
-            meeting = inner.result(_sharing_blocks(profile, percent), "ngrams")
+            meeting = inner.result(_sharing_blocks(profile, keyed, percent), "ngrams")
         sets = (profile.where("set_id is not null").groupBy("set_id", "n_shingles")
                 .agg(F.min("doc_id").alias("doc_id")))
         rows = stored(_with_root(sets, meeting), "ngrams")

@@ -131,7 +131,7 @@ def test_a_common_passage_gathers_nothing(spark):
         "doc_id", F.lit(0).cast("bigint").alias("text_hash"), F.col("text").cast("binary").alias("text"))
     profile = texts.mapInArrow(ngram_join._profile(5, 80), "doc_id bigint, text_hash bigint, n_shingles bigint, set_id bigint, "
                                                            "keys array<bigint>, needed bigint")
-    assert ngram_join._sharing_blocks(profile, 80).count() == 0
+    assert ngram_join._sharing_blocks(profile, profile, 80).count() == 0
 
 
 def test_empty_table(spark):
