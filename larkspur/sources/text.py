@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +21,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     the job with the offending line in the message; with ``strict=False`` such fields are
     null instead."""
     lines = spark.read.text(path)
-    parts = F.split(F.col("value"), sep, -1)
+    parts = F.split(F.col("value"), re.escape(sep), -1)  # the separator is no pattern
     columns = []
     for i, field in enumerate(schema.fields):
         raw = F.get(parts, i)

@@ -8,6 +8,8 @@ decoded with :func:`larkspur.sources.text.decode_envelopes`. Windows over arriva
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +19,7 @@ from larkspur.functions import weblog as W
 from larkspur.operators.aggregates import rank_within
 from larkspur.operators.sliding import pane_of
 from larkspur.plans import weblogs as B
-from larkspur.sources.sinks import overwrite_batch
+from larkspur.sources.sinks import VersionedTable, overwrite_batch
 from larkspur.sources.tables import stream_table
 from larkspur.sources.text import decoded
 from larkspur.streaming.runner import read_or_empty, run_dirs, start_foreach, wait
@@ -199,7 +201,7 @@ def read_parsed_table(spark: SparkSession, out: str) -> DataFrame:
 def hourly_status_counts_job(lines: DataFrame, out: str, checkpoint: str,
                              trigger: dict | None = None) -> StreamingQuery:
     """Rows per status per event-time hour; no window ever closes, so late lines always
-    count. Complete mode: every trigger publishes the whole table as a new epoch."""
+    count. Complete mode: every trigger replaces the whole table."""
     counts = (B.parse_lines(lines, keep=(), with_ts=True).where(F.col("ts").isNotNull())
               .groupBy(B.hour_start(F.col("ts")).alias("window_start"), "status")
               .agg(F.count(F.lit(1)).alias("n"))
@@ -207,11 +209,12 @@ def hourly_status_counts_job(lines: DataFrame, out: str, checkpoint: str,
                       (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
                       "status", "n"))
 
-    def publish(batch, batch_id):
-        overwrite_batch(batch, out, batch_id, column="epoch")
-    return (counts.writeStream.outputMode("complete").foreachBatch(publish)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    return start_foreach(counts, VersionedTable(lines.sparkSession, out).replace, checkpoint, trigger, mode="complete")
+
+
+def read_hourly_status_counts(spark: SparkSession, out: str) -> DataFrame:
+    found = VersionedTable(spark, out).read()
+    return spark.createDataFrame([], HOURLY) if found is None else found
 
 
 def read_latest_epoch(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
@@ -263,47 +266,50 @@ def read_agent_batches(spark: SparkSession, out: str) -> DataFrame:
     return rows.groupBy("batch_start", "agent").agg(F.sum("n").cast("bigint").alias("n"))
 
 
-KEYED = _schema(("ip", STR), ("url", STR), ("status", T.IntegerType()), ("agent", STR))
+def _latest(rows: DataFrame) -> DataFrame:
+    record = F.struct("url", "status", "agent", "received_at", "line_id")
+    return rows.groupBy("ip").agg(F.max_by(record, F.struct("received_at", "line_id")).alias("r")).select("ip", "r.*")
 
 
-class _KeyedUpsert:
-    """Upsert the latest record per ip, merge-on-read.
+class KeyedTable:
+    """The latest record per ip, with one stored row for each.
 
-    Each micro-batch writes only its own latest row per ip into its batch partition, so a
-    batch costs work in proportion to its size, never to the table, and a replayed batch
-    rewrites the same partition. Reading the table keeps, per ip, the row with the latest
-    (received_at, line_id) over all partitions: a partial aggregate, so each task ships at
-    most one row per ip."""
+    The table is cut into parts by a hash of the ip, so that a micro-batch only rewrites those with an ip of its own.
+    It merges its latest rows into them. A later row is never replaced by an earlier one, so a batch that
+    is replayed, or whose rows come late, leaves the same table."""
 
-    def __init__(self, out: str) -> None:
-        self.out = out
+    def __init__(self, spark: SparkSession, out: str, parts: int = 8) -> None:
+        self.spark, self.parts = spark, parts
+        self.tables = [VersionedTable(spark, f"{out}/part={part}") for part in range(parts)]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        recs = (B.records_all(batch, keep=("line_id", "received_at"))
-                .where(F.col("ip").isNotNull()))
-        record = F.struct("url", "status", "agent", "received_at", "line_id")
-        latest = recs.groupBy("ip").agg(
-            F.max_by(record, F.struct("received_at", "line_id")).alias("r"))
-        overwrite_batch(latest.select("ip", "r.*"), f"{self.out}/table", batch_id)
+        recs = B.records_all(batch, keep=("line_id", "received_at")).where(F.col("ip").isNotNull())
+        latest = _latest(recs).withColumn("part", F.pmod(F.xxhash64("ip"), F.lit(self.parts))).persist()
+        try:
+            for part, in latest.select("part").distinct().collect():
+                old, new = self.tables[part].read(), latest.where(F.col("part") == part).drop("part")
+                self.tables[part].replace(new if old is None else _latest(old.unionByName(new)))
+        finally:
+            latest.unpersist()
+
+    def read(self) -> DataFrame:
+        found = [rows for rows in (table.read() for table in self.tables) if rows is not None]
+        rows = reduce(DataFrame.union, found) if found else self.spark.createDataFrame([], KEYED_ROWS)
+        return rows.select(*KEYED_ROWS.fieldNames()[:4])
 
 
 def keyed_request_sink_job(lines: DataFrame, out: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
     """Per client address, the latest request record (arrival time, then line id)."""
-    return start_foreach(lines, _KeyedUpsert(out), checkpoint,
-                         trigger or {"availableNow": True})
+    return start_foreach(lines, KeyedTable(lines.sparkSession, out), checkpoint, trigger)
 
 
 KEYED_ROWS = _schema(("ip", STR), ("url", STR), ("status", T.IntegerType()), ("agent", STR),
-                     ("received_at", TS), ("line_id", LONG), ("batch_id", LONG))
+                     ("received_at", TS), ("line_id", LONG))
 
 
 def read_keyed_table(spark: SparkSession, out: str) -> DataFrame:
-    rows = read_or_empty(spark, f"{out}/table", KEYED_ROWS)
-    record = F.struct("url", "status", "agent")
-    return (rows.groupBy("ip")
-            .agg(F.max_by(record, F.struct("received_at", "line_id")).alias("r"))
-            .select("ip", "r.url", "r.status", "r.agent"))
+    return KeyedTable(spark, out).read()
 
 
 def messages_to_lines(messages: DataFrame, charset: str = "UTF-8") -> DataFrame:
@@ -379,7 +385,7 @@ def log_stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, "hourly_status_counts", hourly_status_counts_job,
-                lambda s, o: read_latest_epoch(s, o, HOURLY))
+                read_hourly_status_counts)
 
 
 def hourly_status_counts_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,3 +85,10 @@ def test_invalid_bytes_do_not_stop_decoding(spark):
     bodies = spark.createDataFrame([(bytearray(b"caf\xc3\xa9 \xff ok"), None)], "value binary, timestamp timestamp")
     assert decode_envelopes(bodies, "value").first().value == "café \ufffd ok"
     assert messages_to_lines(bodies).first().value == "café \ufffd ok"
+
+
+@pytest.mark.parametrize("sep", ["|", ".", "\t", "||", "\\"])
+def test_any_separator_is_taken_literally(spark, tmp_path, sep):
+    (tmp_path / "rows.txt").write_text(f"12{sep}34\n5{sep}6\n")
+    rows = read_delimited(spark, str(tmp_path), T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType())]), sep)
+    assert sorted(map(tuple, rows.collect())) == [(5, 6), (12, 34)]

@@ -54,7 +54,7 @@ def _same(a, b):
      weblogs.error_ratio_alarm),
     (S.idle_alarm_job, S.read_outages, weblogs.idle_alarm),
     (S.log_alarm_monitor_job, S.read_alerts, weblogs.log_alarm_monitor),
-    (S.hourly_status_counts_job, lambda s, o: S.read_latest_epoch(s, o, S.HOURLY),
+    (S.hourly_status_counts_job, S.read_hourly_status_counts,
      weblogs.hourly_status_counts_batch),
 ])
 def test_log_stream_resumes_to_batch_result(spark, tmp_path, small_dir, start, read, batch):
@@ -102,7 +102,7 @@ def test_replayed_batches_change_nothing(spark, tmp_path, small_dir):
     again = Counter(map(tuple, S.read_window_result(spark, str(tmp_path / "windows"),
                                                     S.URL_COUNTS).collect()))
     assert first == again
-    keyed = S._KeyedUpsert(str(tmp_path / "keyed"))
+    keyed = S.KeyedTable(spark, str(tmp_path / "keyed"))
     first_half = lines.where("received_at < timestamp'2026-03-03 12:00:00'")
     keyed(first_half, 0)
     keyed(lines, 1)
@@ -111,6 +111,10 @@ def test_replayed_batches_change_nothing(spark, tmp_path, small_dir):
     after = Counter(map(tuple, S.read_keyed_table(spark, str(tmp_path / "keyed")).collect()))
     assert before == after
     assert before == Counter(map(tuple, S.keyed_request_sink(spark, small_dir).collect()))
+    assert max(Counter(ip for ip, *_ in before).values()) == 1
+    late = S.KeyedTable(spark, str(tmp_path / "keyed"))  # after a restart, with rows older than the stored ones
+    late(first_half, 2)
+    assert before == Counter(map(tuple, late.read().collect()))
 
 
 def test_capture_stops_after_limit(spark, small_dir):
