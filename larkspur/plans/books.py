@@ -12,10 +12,6 @@ from larkspur.sources.sinks import VersionedTable, output_path, write_table
 from larkspur.sources.tables import read_table
 from larkspur.sources.xml import book_records, books_from_xml
 
-# DuckDB statement over a view named ``book_text``: cleaning removes category C characters.
-STRIP_INVISIBLE_SQL = r"""
-SELECT line_no, book_id, regexp_replace(value, '\p{C}', '', 'g') AS value FROM book_text"""
-
 
 def _lines(spark, data_dir):
     return read_table(spark, data_dir, "book_text")
