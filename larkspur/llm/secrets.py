@@ -4,17 +4,15 @@ A key, a password or an access identifier often has a form of its own. Other par
 credential (a random string, a user name, an endpoint) are common in harmless texts too. They
 are reported only where a part of another role stands beside them, at most SCOPE characters away.
 What lies inside a link belongs to the link and confirms neither it nor other links.
-Everything is one projection; texts are not moved."""
+Parts are joined where their intervals meet within a document; texts are not moved."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.llm.storage import documents
-from larkspur.llm.text import find_spans, span_list
+from larkspur.llm.text import find_spans, join_intervals, span_list
 
 SCOPE = 500  # characters
 
@@ -53,10 +51,10 @@ def _linked(kind: str, others: list[str]) -> Column:
     def beside(w: Column, p: Column) -> Column:
         return (p["start"] - w["end"]).between(0, SCOPE) | (w["start"] - p["end"]).between(0, SCOPE)
 
-    linked = [lambda w, role=role: F.exists(f"_of_{role}", lambda p: beside(w, p)) for role in others]
-    if kind == "endpoint":
-        linked.append(lambda w: w["match"].rlike(LOGIN_LINK))
-    return F.filter(f"_{kind}", lambda w: reduce(Column.__or__, (test(w) for test in linked)))
+    own = (lambda w: w["match"].rlike(LOGIN_LINK)) if kind == "endpoint" else (lambda w: F.lit(False))
+    parts = F.concat(*(F.col(f"_of_{role}") for role in others))
+    return join_intervals(parts, lambda meets: F.filter(f"_{kind}", lambda w: own(w) | meets(
+        w["start"] - SCOPE - 1, w["end"] + SCOPE + 1, lambda p: beside(w, p))))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -69,10 +67,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     docs = docs.withColumns({f"_{kind}": _found(text, pattern, condition) for kind, _, pattern, condition in parts})
     strong = F.concat(*(F.col(f"_{kind}") for kind, *_ in STRONG))
     docs = docs.withColumn("_strong", strong)
-    docs = docs.withColumns({f"_{kind}": F.filter(f"_{kind}", lambda w: ~F.exists(
-        "_strong", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"]))) for kind, *_ in WEAK})
-    docs = docs.withColumns({f"_{kind}": F.filter(f"_{kind}", lambda w: ~F.exists(
-        "_endpoint", lambda e: (e["start"] <= w["start"]) & (w["end"] <= e["end"]))) for kind in ("random", "user")})
+    docs = docs.withColumns({f"_{kind}": join_intervals(F.col("_strong"), lambda meets, kind=kind: F.filter(
+        f"_{kind}", lambda w: ~meets(w["start"], w["end"]))) for kind, *_ in WEAK})
+    docs = docs.withColumns({f"_{kind}": join_intervals(F.col("_endpoint"), lambda meets, kind=kind: F.filter(
+        f"_{kind}", lambda w: ~meets(w["start"], w["end"], lambda e: (e["start"] <= w["start"]) & (w["end"] <= e["end"]))))
+        for kind in ("random", "user")})
     roles = {role for _, role, *_ in parts}
     docs = docs.withColumns({f"_of_{role}": F.concat(
         *(F.col(f"_{kind}") for kind, own, *_ in parts if own == role)) for role in roles})
