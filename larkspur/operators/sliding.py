@@ -11,7 +11,8 @@ five-minute windows sliding by a second. Instead:
 3. ends are grouped in time buckets of ``bucket_panes`` panes, and the running sum runs per
    (key, bucket). A pane is routed to the at most two buckets whose ends it touches, so no
    group ever holds more than ``2 * (bucket + length)`` rows, however hot the key;
-4. the constant segments between change points are expanded into their window ends.
+4. the constant stretches between change points are expanded into their window ends. A
+   ranking first leaves out the keys that cannot reach it anywhere in their bucket.
 
 The work is proportional to the panes plus the rows of the output.
 """
@@ -21,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larkspur.operators.aggregates import rank_within
+
 DEFAULT_BUCKET_SECONDS = 3600
 
 
@@ -39,6 +42,13 @@ def bucket_size(length: int, slide: int, bucket_seconds: int = DEFAULT_BUCKET_SE
     return max(panes_per_window(length, slide), -(-bucket_seconds // slide))
 
 
+def short_bucket(length: int, slide: int) -> int:
+    """A fifth of a window, or a whole one if that is no whole number of panes. Counts change little within a short
+    bucket, so that few keys remain for a ranking."""
+    panes = panes_per_window(length, slide)
+    return panes if panes % 5 else panes // 5
+
+
 def pane_counts(df: DataFrame, ts_col: str, keys: list[str], slide: int,
                 measures: dict[str, Column] | None = None) -> DataFrame:
     """Rows per (keys, pane), or the sums of the given 0/1 measure expressions."""
@@ -57,24 +67,13 @@ def buckets_touched(pane: Column, length: int, slide: int, bucket: int) -> Colum
         "array<bigint>")
 
 
-def sliding_from_panes(panes: DataFrame, keys: list[str], measures: list[str], length: int,
-                       slide: int, bucket: int | None = None,
-                       bucket_range: tuple[int, int] | None = None) -> DataFrame:
-    """Window counts from pane counts.
+def route(panes: DataFrame, length: int, slide: int, bucket: int) -> DataFrame:
+    """A copy of each pane for every bucket whose window ends it contributes to, as ``bucket``."""
+    return panes.select("*", F.explode(buckets_touched(F.col("pane"), length, slide, bucket)).alias("bucket"))
 
-    ``panes`` has ``keys``, ``pane`` and the measure columns. Returns ``keys``,
-    ``window_end`` (timestamp), ``bucket`` and the measures summed over each window, with
-    one row per window end whose window holds at least one counted row. ``bucket_range``
-    limits the output to end-buckets lo..hi (both inclusive); ``panes`` must then cover
-    every pane touching those buckets.
-    """
-    lp = panes_per_window(length, slide)
-    bucket = bucket or bucket_size(length, slide)
-    routed = panes.select(*keys, *measures, "pane",
-                          F.explode(buckets_touched(F.col("pane"), length, slide, bucket))
-                          .alias("bucket"))
-    if bucket_range is not None:
-        routed = routed.where(F.col("bucket").between(*bucket_range))
+
+def _constant_stretches(routed: DataFrame, keys: list[str], measures: list[str], lp: int, bucket: int) -> DataFrame:
+    """Per key and bucket, the stretches ``pos`` to ``next_pos`` (exclusive) of window ends with the same counts."""
     start = F.col("bucket") * bucket
     stop = start + bucket
     enter = F.struct(F.greatest(F.col("pane") + 1, start).alias("pos"),
@@ -91,17 +90,48 @@ def sliding_from_panes(panes: DataFrame, keys: list[str], measures: list[str], l
                .groupBy(*keys, "bucket", "pos")
                .agg(*[F.sum(m).alias(m) for m in measures]))
     w = Window.partitionBy(*keys, "bucket").orderBy("pos")
-    running = changes.select(
+    return changes.select(
         *keys, "bucket", "pos",
         F.coalesce(F.lead("pos").over(w), (F.col("bucket") + 1) * bucket).alias("next_pos"),
         *[F.sum(m).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(m)
           for m in measures])
+
+
+def _contenders(stretches: DataFrame, keys: list[str], n: str, k: int, bucket: int) -> DataFrame:
+    """The stretches of keys that can be among the first ``k`` at some window end of their bucket.
+
+    If ``k`` keys never have fewer than t rows in a bucket, a key that always has fewer is
+    never among the first ``k`` there."""
+    whole = F.min("pos") == F.col("bucket") * bucket  # otherwise the key starts with nothing
+    least = (stretches.groupBy(*keys, "bucket").agg(F.when(whole, F.min(n)).otherwise(0).alias("least"))
+             .where(F.col("least") > 0))
+    bound = (rank_within(least, ["bucket"], [F.desc("least")], k).where(F.col("rank") == k)
+             .select("bucket", "least"))
+    most = F.max(n).over(Window.partitionBy(*keys, "bucket"))
+    return (stretches.withColumn("most", most).join(bound, "bucket", "left")
+            .where(F.col("least").isNull() | (F.col("most") >= F.col("least"))).drop("most", "least"))
+
+
+def sliding_from_routed(routed: DataFrame, keys: list[str], measures: list[str], length: int, slide: int,
+                        bucket: int, top: int | None = None) -> DataFrame:
+    """Window counts from pane counts that :func:`route` has dealt to buckets.
+
+    Returns ``keys``, ``window_end`` (timestamp), ``bucket`` and the measures summed over each
+    window, with one row per window end whose window holds at least one counted row. ``top``
+    keeps the first keys of every window end by the first measure, then by key, numbered in ``rank``."""
+    stretches = _constant_stretches(routed, keys, measures, panes_per_window(length, slide), bucket)
+    if top is not None:
+        stretches = _contenders(stretches, keys, measures[0], top, bucket)
     total = sum((F.col(m) for m in measures[1:]), F.col(measures[0]))
-    return (running.where(total > 0)
-            .select(*keys, "bucket", *measures,
-                    F.explode(F.sequence(F.col("pos"), F.col("next_pos") - 1)).alias("end"))
-            .select(*keys, F.timestamp_seconds(F.col("end") * slide).alias("window_end"),
-                    "bucket", *[F.col(m).cast("bigint").alias(m) for m in measures]))
+    windows = (stretches.where(total > 0)
+               .select(*keys, "bucket", *measures,
+                       F.explode(F.sequence(F.col("pos"), F.col("next_pos") - 1)).alias("end"))
+               .select(*keys, F.timestamp_seconds(F.col("end") * slide).alias("window_end"),
+                       "bucket", *[F.col(m).cast("bigint").alias(m) for m in measures]))
+    if top is None:
+        return windows
+    return (rank_within(windows, ["window_end"], [F.desc(measures[0]), *keys], top)
+            .withColumn("rank", F.col("rank").cast("int")))
 
 
 def sliding_counts(df: DataFrame, ts_col: str, keys: list[str], length: int = 300,
@@ -109,8 +139,16 @@ def sliding_counts(df: DataFrame, ts_col: str, keys: list[str], length: int = 30
     """Per key and window end: rows (or measure sums) in ``[end - length, end)``.
     No rows for windows or keys with nothing in them."""
     measures = measures or {"n": F.lit(1)}
-    panes = pane_counts(df, ts_col, keys, slide, measures)
-    return sliding_from_panes(panes, keys, list(measures), length, slide).drop("bucket")
+    bucket = bucket_size(length, slide)
+    panes = route(pane_counts(df, ts_col, keys, slide, measures), length, slide, bucket)
+    return sliding_from_routed(panes, keys, list(measures), length, slide, bucket).drop("bucket")
+
+
+def top_sliding(df: DataFrame, ts_col: str, keys: list[str], k: int, length: int = 300, slide: int = 1) -> DataFrame:
+    """The ``k`` keys with most rows in every window, as ``rank`` (ties by key), keys, ``window_end`` and ``n``."""
+    bucket = short_bucket(length, slide)
+    panes = route(pane_counts(df, ts_col, keys, slide), length, slide, bucket)
+    return sliding_from_routed(panes, keys, ["n"], length, slide, bucket, top=k).drop("bucket")
 
 
 def consecutive_pairs(points: DataFrame, pos_col: str, bucket: int) -> DataFrame:

@@ -9,7 +9,7 @@ from larkspur.functions.geo import haversine_m
 from larkspur.functions.posts import post_digest, second_of
 from larkspur.operators.aggregates import rank_within
 from larkspur.operators.sketches import heavy_hitters
-from larkspur.operators.sliding import sliding_counts
+from larkspur.operators.sliding import sliding_counts, top_sliding
 from larkspur.sources.tables import read_table
 
 HOUR = 3600
@@ -88,9 +88,8 @@ def hashtag_sliding_counts(spark: SparkSession, data_dir: str, length: int = 300
 def top_hashtags_sliding(spark: SparkSession, data_dir: str, length: int = 300,
                          slide: int = 1, k: int = 10) -> DataFrame:
     """Top ``k`` tags of every sliding window (batch form)."""
-    counts = hashtag_sliding_counts(spark, data_dir, length, slide)
-    return (rank_within(counts, ["window_end"], [F.desc("n"), F.asc("tag")], k)
-            .select("window_end", F.col("rank").cast("int"), "tag", "n"))
+    return (top_sliding(mentions(posts(spark, data_dir)), "received_at", ["tag"], k, length, slide)
+            .select("window_end", "rank", "tag", "n"))
 
 
 def running_post_length_batch(spark: SparkSession, data_dir: str) -> DataFrame:

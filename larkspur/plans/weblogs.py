@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from larkspur.functions import weblog as W
 from larkspur.operators.aggregates import rank_within
 from larkspur.operators.sessions import sessions
-from larkspur.operators.sliding import idle_gaps, pane_of, sliding_counts
+from larkspur.operators.sliding import idle_gaps, pane_of, sliding_counts, top_sliding
 from larkspur.sources.tables import read_table
 
 HOUR = 3600
@@ -218,9 +218,8 @@ def url_sliding_counts(spark: SparkSession, data_dir: str, length: int = 300, sl
 def top_urls_sliding(spark: SparkSession, data_dir: str, length: int = 300, slide: int = 1,
                      k: int = 10) -> DataFrame:
     """Top ``k`` URLs of every sliding window (batch form)."""
-    counts = url_sliding_counts(spark, data_dir, length, slide)
-    return (rank_within(counts, ["window_end"], [F.desc("n"), F.asc("url")], k)
-            .select("window_end", F.col("rank").cast("int"), "url", "n"))
+    return (top_sliding(url_rows(access_log(spark, data_dir)), "received_at", ["url"], k, length, slide)
+            .select("window_end", "rank", "url", "n"))
 
 
 def status_window_counts(spark: SparkSession, data_dir: str, length: int = 300,

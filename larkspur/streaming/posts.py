@@ -19,8 +19,8 @@ from larkspur.sources.sinks import overwrite_batch
 from larkspur.sources.tables import stream_table
 from larkspur.streaming.runner import (StopFlag, read_or_empty, run_dirs, start_foreach,
                                        wait)
-from larkspur.streaming.windows import PaneWindowSink
-from larkspur.streaming.weblogs import _OnRows, finish, read_latest_epoch, read_window_result
+from larkspur.streaming.windows import SlidingWindows
+from larkspur.streaming.weblogs import read_latest_epoch, run_windows
 
 TS, LONG, STR = T.TimestampType(), T.LongType(), T.StringType()
 
@@ -141,33 +141,21 @@ def running_post_length_job(posts: DataFrame, out: str, checkpoint: str,
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def _tag_sink(out, length, slide, finalize, bounded_per_end=False):
-    return PaneWindowSink(out, "received_at", ["tag"], {"n": F.lit(1)}, length, slide, finalize,
-                          bounded_per_end)
+def tag_windows(length: int = 300, slide: int = 1) -> SlidingWindows:
+    """Uses per tag in every sliding window of arrival time."""
+    return SlidingWindows(P.mentions, ("tag",), {"n": F.lit(1)}, TAG_COUNTS, length, slide)
 
 
-def hashtag_sliding_counts_job(posts: DataFrame, out: str, checkpoint: str, length: int = 300,
-                               slide: int = 1, trigger: dict | None = None):
-    """Uses per tag in every sliding window of arrival time. Returns (query, sink)."""
-    sink = _tag_sink(out, length, slide, lambda w: w.select("window_end", "tag", "n", "bucket"))
-    return start_foreach(posts, _OnRows(P.mentions, sink), checkpoint, trigger), sink
-
-
-def top_hashtags_sliding_job(posts: DataFrame, out: str, checkpoint: str, length: int = 300,
-                             slide: int = 1, k: int = 10, trigger: dict | None = None):
-    """Top ``k`` tags of every complete sliding window. Returns (query, sink)."""
-    def top(w):
-        return (rank_within(w, ["window_end"], [F.desc("n"), F.asc("tag")], k)
-                .select("window_end", F.col("rank").cast("int"), "tag", "n", "bucket"))
-    sink = _tag_sink(out, length, slide, top, bounded_per_end=True)
-    return start_foreach(posts, _OnRows(P.mentions, sink), checkpoint, trigger), sink
+def top_tag_windows(length: int = 300, slide: int = 1, k: int = 10) -> SlidingWindows:
+    """The ``k`` most used tags of every sliding window."""
+    return SlidingWindows(P.mentions, ("tag",), {"n": F.lit(1)}, TOP_TAGS, length, slide, top=k)
 
 
 # ------------------------------------------- registered runs over a table folder
 
 def _run(spark, data_dir, job_name, start, read):
     out, checkpoint = run_dirs(spark, job_name)
-    finish(spark, start(stream_table(spark, data_dir, "posts"), out, checkpoint))
+    wait(start(stream_table(spark, data_dir, "posts"), out, checkpoint))
     return read(spark, out)
 
 
@@ -196,10 +184,10 @@ def running_post_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashtag_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir, "hashtag_sliding_counts", hashtag_sliding_counts_job,
-                lambda s, o: read_window_result(s, o, TAG_COUNTS))
+    return run_windows(stream_table(spark, data_dir, "posts"), P.posts(spark, data_dir), "hashtag_sliding_counts",
+                       tag_windows())
 
 
 def top_hashtags_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir, "top_hashtags_sliding", top_hashtags_sliding_job,
-                lambda s, o: read_window_result(s, o, TOP_TAGS))
+    return run_windows(stream_table(spark, data_dir, "posts"), P.posts(spark, data_dir), "top_hashtags_sliding",
+                       top_tag_windows())

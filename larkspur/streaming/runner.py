@@ -60,6 +60,13 @@ def run_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
     return f"{base}/out", f"{base}/checkpoint"
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly in ``path``; none if it does not exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType,
                   fmt: str = "parquet") -> DataFrame:
     """The table at ``path``, or an empty one when nothing has been written yet."""

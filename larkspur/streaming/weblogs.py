@@ -23,7 +23,7 @@ from larkspur.sources.sinks import VersionedTable, overwrite_batch
 from larkspur.sources.tables import stream_table
 from larkspur.sources.text import decoded
 from larkspur.streaming.runner import read_or_empty, run_dirs, start_foreach, wait
-from larkspur.streaming.windows import Fanout, IdleMonitorSink, PaneWindowSink
+from larkspur.streaming.windows import IdleMonitorSink, SlidingWindows
 
 TS = T.TimestampType()
 LONG = T.LongType()
@@ -34,31 +34,36 @@ def _schema(*fields) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in fields])
 
 
-# ------------------------------------------------------------ sliding-window sinks
+URL_COUNTS = _schema(("window_end", TS), ("url", STR), ("n", LONG))
+TOP_URLS = _schema(("window_end", TS), ("rank", T.IntegerType()), ("url", STR), ("n", LONG))
+STATUS_COUNTS = _schema(("window_end", TS), ("success", LONG), ("failure", LONG),
+                        ("other", LONG))
+VERDICTS = _schema(("window_end", TS), ("success", LONG), ("failure", LONG),
+                   ("ratio", T.DoubleType()), ("verdict", STR))
+OUTAGES = _schema(("last_active", TS), ("alarm_at", TS))
+
+
+# ----------------------------------------------------------------- sliding windows
 
-def _url_measures():
-    return {"n": F.lit(1)}
+def url_windows(length: int = 300, slide: int = 1) -> SlidingWindows:
+    """Requests per URL in every sliding window."""
+    return SlidingWindows(B.url_rows, ("url",), {"n": F.lit(1)}, URL_COUNTS, length, slide)
 
 
-def url_counts_sink(out: str, length: int = 300, slide: int = 1) -> PaneWindowSink:
-    return PaneWindowSink(out, "received_at", ["url"], _url_measures(), length, slide,
-                          lambda w: w.select("window_end", "url", "n", "bucket"))
+def top_url_windows(length: int = 300, slide: int = 1, k: int = 10) -> SlidingWindows:
+    """The ``k`` most requested URLs of every sliding window."""
+    return SlidingWindows(B.url_rows, ("url",), {"n": F.lit(1)}, TOP_URLS, length, slide, top=k)
 
 
-def top_urls_sink(out: str, length: int = 300, slide: int = 1, k: int = 10) -> PaneWindowSink:
-    def top(w):
-        return (rank_within(w, ["window_end"], [F.desc("n"), F.asc("url")], k)
-                .select("window_end", F.col("rank").cast("int"), "url", "n", "bucket"))
-    return PaneWindowSink(out, "received_at", ["url"], _url_measures(), length, slide, top,
-                          bounded_per_end=True)
+def status_windows(length: int = 300, slide: int = 1) -> SlidingWindows:
+    """Success / failure / other counts of every sliding window."""
+    return SlidingWindows(B.status_rows, (), B.status_measures(), STATUS_COUNTS, length, slide)
 
 
-def status_counts_sink(out: str, length: int = 300, slide: int = 1,
-                       finalize=None) -> PaneWindowSink:
-    finalize = finalize or (lambda w: w.select("window_end", "success", "failure", "other",
-                                               "bucket"))
-    return PaneWindowSink(out, "received_at", [], B.status_measures(), length, slide, finalize,
-                          bounded_per_end=True)
+def verdict_windows(length: int = 300, slide: int = 1, max_ratio: float = 0.5, min_events: int = 100) -> SlidingWindows:
+    """Verdict on the failures of every sliding window."""
+    return SlidingWindows(B.status_rows, (), B.status_measures(), VERDICTS, length, slide,
+                          shape=lambda windows: B.verdicts(windows, max_ratio, min_events))
 
 
 class _OnRows:
@@ -78,38 +83,6 @@ def _active(rows: DataFrame, slide: int) -> DataFrame:
 
 # ----------------------------------------------------------------------- job starters
 
-def url_sliding_counts_job(lines: DataFrame, out: str, checkpoint: str, length: int = 300,
-                           slide: int = 1, trigger: dict | None = None):
-    """Requests per URL in every sliding window. Returns (query, sink); call
-    ``sink.flush(spark)`` after a bounded run to publish the windows still open."""
-    sink = url_counts_sink(out, length, slide)
-    return start_foreach(lines, _OnRows(B.url_rows, sink), checkpoint, trigger), sink
-
-
-def top_urls_sliding_job(lines: DataFrame, out: str, checkpoint: str, length: int = 300,
-                         slide: int = 1, k: int = 10, trigger: dict | None = None):
-    """Top ``k`` URLs of every complete sliding window. Returns (query, sink)."""
-    sink = top_urls_sink(out, length, slide, k)
-    return start_foreach(lines, _OnRows(B.url_rows, sink), checkpoint, trigger), sink
-
-
-def status_window_counts_job(lines: DataFrame, out: str, checkpoint: str, length: int = 300,
-                             slide: int = 1, trigger: dict | None = None):
-    """Success / failure / other counts of every sliding window. Returns (query, sink)."""
-    sink = status_counts_sink(out, length, slide)
-    return start_foreach(lines, _OnRows(B.status_rows, sink), checkpoint, trigger), sink
-
-
-def error_ratio_alarm_job(lines: DataFrame, out: str, checkpoint: str, length: int = 300,
-                          slide: int = 1, max_ratio: float = 0.5, min_events: int = 100,
-                          trigger: dict | None = None):
-    """Verdict of every sliding window. Returns (query, sink)."""
-    def finalize(w):
-        return B.verdicts(w, max_ratio, min_events, keep=("bucket",))
-    sink = status_counts_sink(out, length, slide, finalize)
-    return start_foreach(lines, _OnRows(B.status_rows, sink), checkpoint, trigger), sink
-
-
 def idle_alarm_job(lines: DataFrame, out: str, checkpoint: str, length: int = 300,
                    slide: int = 1, max_idle: int = 1800, trigger: dict | None = None
                    ) -> StreamingQuery:
@@ -119,44 +92,25 @@ def idle_alarm_job(lines: DataFrame, out: str, checkpoint: str, length: int = 30
 
 def log_alarm_monitor_job(lines: DataFrame, out: str, checkpoint: str, length: int = 300,
                           slide: int = 1, max_ratio: float = 0.5, min_events: int = 100,
-                          max_idle: int = 1800, trigger: dict | None = None):
-    """Error-rate alarms and outage alarms from one pass over the stream. Returns
-    (query, error-rate sink)."""
-    def finalize(w):
-        return (B.verdicts(w, max_ratio, min_events, keep=("bucket",))
-                .where(F.col("verdict") == "alarm"))
-    errors = status_counts_sink(f"{out}/errors", length, slide, finalize)
-    idle = IdleMonitorSink(f"{out}/idle", lambda rows: _active(rows, slide), length, slide,
-                           max_idle)
-    query = start_foreach(lines, _OnRows(B.status_rows, Fanout(errors, idle)), checkpoint,
-                          trigger)
-    return query, errors
+                          max_idle: int = 1800, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Error-rate alarms and outage alarms, by two queries that progress on their own."""
+    errors = verdict_windows(length, slide, max_ratio, min_events)
+    return [errors.start(lines, f"{out}/errors", f"{checkpoint}/errors", trigger),
+            idle_alarm_job(lines, f"{out}/idle", f"{checkpoint}/idle", length, slide, max_idle, trigger)]
 
 
 # -------------------------------------------------------------------------- readers
 
-def read_window_result(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
-    return (read_or_empty(spark, f"{out}/result", schema).where(F.col("window_end").isNotNull())
-            .select(*schema.fieldNames()))
-
-
-URL_COUNTS = _schema(("window_end", TS), ("url", STR), ("n", LONG))
-TOP_URLS = _schema(("window_end", TS), ("rank", T.IntegerType()), ("url", STR), ("n", LONG))
-STATUS_COUNTS = _schema(("window_end", TS), ("success", LONG), ("failure", LONG),
-                        ("other", LONG))
-VERDICTS = _schema(("window_end", TS), ("success", LONG), ("failure", LONG),
-                   ("ratio", T.DoubleType()), ("verdict", STR))
-OUTAGES = _schema(("last_active", TS), ("alarm_at", TS))
-
-
 def read_outages(spark: SparkSession, out: str) -> DataFrame:
     return (read_or_empty(spark, f"{out}/outages", OUTAGES).where(F.col("last_active").isNotNull())
             .select("last_active", "alarm_at"))
 
 
-def read_alerts(spark: SparkSession, out: str) -> DataFrame:
-    errors = read_window_result(spark, f"{out}/errors", VERDICTS)
-    return B.alerts(errors, read_outages(spark, f"{out}/idle"))
+def read_alerts(lines: DataFrame, out: str, **options) -> DataFrame:
+    """All alerts so far, for log lines that are also stored as the table ``lines``. ``options`` are those of
+    :func:`verdict_windows`."""
+    errors = verdict_windows(**options).up_to_now(lines, f"{out}/errors")
+    return B.alerts(errors, read_outages(lines.sparkSession, f"{out}/idle"))
 
 
 # ------------------------------------------------------------ other streaming jobs
@@ -318,15 +272,6 @@ def messages_to_lines(messages: DataFrame, charset: str = "UTF-8") -> DataFrame:
                            decoded(F.col("value"), charset).alias("value"))
 
 
-def top_urls_from_messages_job(messages: DataFrame, out: str, checkpoint: str,
-                               length: int = 300, slide: int = 1, k: int = 10,
-                               trigger: dict | None = None):
-    """The sliding top-URL ranking fed by a message topic carrying log lines as bytes.
-    Returns (query, sink)."""
-    return top_urls_sliding_job(messages_to_lines(messages), out, checkpoint, length, slide,
-                                k, trigger)
-
-
 def stream_kafka(spark: SparkSession, brokers: str, topics: str) -> DataFrame:
     """Subscribe to Kafka topics (needs the Kafka connector on the classpath); offsets are
     kept in the query checkpoint, so a restarted job resumes after the last batch."""
@@ -338,36 +283,35 @@ def stream_kafka(spark: SparkSession, brokers: str, topics: str) -> DataFrame:
 
 def _run(spark, data_dir, job_name, start, read):
     out, checkpoint = run_dirs(spark, job_name)
-    finish(spark, start(stream_table(spark, data_dir, "access_log"), out, checkpoint))
+    wait(start(stream_table(spark, data_dir, "access_log"), out, checkpoint))
     return read(spark, out)
 
 
-def finish(spark: SparkSession, started) -> None:
-    """Wait for a bounded run to end, then publish any windows still open."""
-    query, sink = started if isinstance(started, tuple) else (started, None)
-    wait(query)
-    if sink is not None:
-        sink.flush(spark)
+def run_windows(stream: DataFrame, table: DataFrame, job: str, windows: SlidingWindows) -> DataFrame:
+    """All windows of a stream that has an end and is also stored as a table."""
+    out, checkpoint = run_dirs(table.sparkSession, job)
+    wait(windows.start(stream, out, checkpoint))
+    return windows.up_to_now(table, out)
+
+
+def _run_windows(spark, data_dir, job, windows):
+    return run_windows(stream_table(spark, data_dir, "access_log"), B.access_log(spark, data_dir), job, windows)
 
 
 def url_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir, "url_sliding_counts", url_sliding_counts_job,
-                lambda s, o: read_window_result(s, o, URL_COUNTS))
+    return _run_windows(spark, data_dir, "url_sliding_counts", url_windows())
 
 
 def top_urls_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir, "top_urls_sliding", top_urls_sliding_job,
-                lambda s, o: read_window_result(s, o, TOP_URLS))
+    return _run_windows(spark, data_dir, "top_urls_sliding", top_url_windows())
 
 
 def status_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir, "status_window_counts", status_window_counts_job,
-                lambda s, o: read_window_result(s, o, STATUS_COUNTS))
+    return _run_windows(spark, data_dir, "status_window_counts", status_windows())
 
 
 def error_ratio_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir, "error_ratio_alarm", error_ratio_alarm_job,
-                lambda s, o: read_window_result(s, o, VERDICTS))
+    return _run_windows(spark, data_dir, "error_ratio_alarm", verdict_windows())
 
 
 def idle_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,7 +319,10 @@ def idle_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_alarm_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir, "log_alarm_monitor", log_alarm_monitor_job, read_alerts)
+    out, checkpoint = run_dirs(spark, "log_alarm_monitor")
+    for query in log_alarm_monitor_job(stream_table(spark, data_dir, "access_log"), out, checkpoint):
+        wait(query)
+    return read_alerts(B.access_log(spark, data_dir), out)
 
 
 def log_stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,145 +1,88 @@
-"""Sliding-window results maintained from a stream.
+"""Sliding windows and outages over a stream.
 
-Each micro-batch is reduced to counts per (key, pane), which are stored in a pane table
-partitioned by batch id. The window ends the batch can change lie in a few time buckets;
-those buckets are recomputed from the stored panes with the change-point algorithm of
-:mod:`larkspur.operators.sliding` and overwrite their partitions of the result table. A
-replayed batch writes the same panes and the same buckets again, so results are exact
-after restarts, and late rows simply trigger a recomputation of their buckets.
-"""
+Spark keeps the open windows in its state store and hands over their counts once the watermark has passed; nothing
+is published before, and nothing is published twice."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from larkspur.operators.sliding import (bucket_size, idle_gaps, pane_counts, panes_per_window,
-                                        sliding_from_panes)
+from larkspur.operators.sliding import (idle_gaps, pane_counts, pane_of, panes_per_window, route,
+                                        short_bucket, sliding_from_routed)
 from larkspur.sources.sinks import overwrite_batch
-from larkspur.streaming.runner import read_or_empty
+from larkspur.streaming.runner import folder_names, read_or_empty, start_foreach
 
 
-class PaneWindowSink:
-    """``foreachBatch`` handler keeping sliding-window results in ``out/result``.
+@dataclass(frozen=True)
+class SlidingWindows:
+    """Counts in windows of ``length`` seconds that slide by ``slide`` seconds of arrival time (``received_at``).
 
-    A window ending at ``e`` is published once it is complete, that is once arrival time
-    has reached ``e`` (a row at or after ``e`` has been seen). :meth:`flush` publishes the
-    windows still open when a bounded run ends. ``finalize`` turns the window rows of the
-    recomputed buckets (keys, window_end, bucket, measures) into the published rows; it
-    must keep ``window_end`` and ``bucket``.
-    """
-
-    def __init__(self, out: str, ts_col: str, keys: list[str], measures: dict[str, Column],
-                 length: int = 300, slide: int = 1,
-                 finalize: Callable[[DataFrame], DataFrame] | None = None,
-                 bounded_per_end: bool = False) -> None:
-        self.out, self.ts_col, self.keys = out, ts_col, keys
-        self.measures = measures
-        self.length, self.slide = length, slide
-        self.lp = panes_per_window(length, slide)
-        self.bucket = bucket_size(length, slide)
-        self.finalize = finalize or (lambda df: df)
-        # When ``finalize`` keeps a bounded number of rows per window end (a top-k, one row
-        # per end), a bucket is small enough for one task, and one file per bucket is written.
-        self.bounded_per_end = bounded_per_end
+    ``rows`` maps the source to the rows to count, ``measures`` are 0/1 expressions over them, and ``top`` keeps the
+    first keys of every window end. ``shape`` turns the windows into the published rows.
 
-    @property
-    def panes_path(self) -> str:
-        return f"{self.out}/panes"
-
-    @property
-    def result_path(self) -> str:
-        return f"{self.out}/result"
+    Window ends are published in blocks of a fifth of ``length``, when a row has arrived ``lateness`` seconds after the
+    end of the block. A row that arrives later than that is not counted."""
 
-    def _progress(self, spark, before_batch: int | None = None):
-        """(lowest pane, highest pane) over the batches stored so far (before a batch)."""
-        progress = read_or_empty(spark, f"{self.out}/progress", _PROGRESS)
-        if before_batch is not None:
-            progress = progress.where(F.col("batch_id") < before_batch)
-        row = progress.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
-        return row["lo"], row["hi"]
+    rows: Callable[[DataFrame], DataFrame]
+    keys: tuple[str, ...]
+    measures: dict[str, Column]
+    schema: T.StructType
+    length: int = 300
+    slide: int = 1
+    top: int | None = None
+    shape: Callable[[DataFrame], DataFrame] = lambda windows: windows
+    lateness: int = 60
 
     @property
-    def day_panes(self) -> int:
-        return max(1, 86_400 // self.slide)
-
-    def _stored_panes(self, spark, lo_pane: int, hi_pane: int) -> DataFrame:
-        """Stored panes lo..hi: only the day folders holding them are listed, and the pane
-        order inside each file lets Parquet statistics skip the rest."""
-        days = ",".join(str(d) for d in range(lo_pane // self.day_panes,
-                                               hi_pane // self.day_panes + 1))
-        return (spark.read.option("basePath", self.panes_path)
-                .parquet(f"{self.panes_path}/pday={{{days}}}")
-                .where(F.col("pane").between(lo_pane, hi_pane)))
-
-    def _publish(self, spark, b_lo: int, b_hi: int, complete_until: int | None) -> None:
-        """Recompute end-buckets b_lo..b_hi from the stored panes and overwrite them,
-        keeping only window ends up to pane ``complete_until`` (all when None)."""
-        names = list(self.measures)
-        lo_pane, hi_pane = b_lo * self.bucket - self.lp, (b_hi + 1) * self.bucket - 1
-        panes = (self._stored_panes(spark, lo_pane, hi_pane)
-                 .groupBy(*self.keys, "pane").agg(*[F.sum(m).alias(m) for m in names]))
-        windows = sliding_from_panes(panes, self.keys, names, self.length, self.slide,
-                                     self.bucket, (b_lo, b_hi))
-        rows = self.finalize(windows)
-        if complete_until is not None:
-            rows = rows.where(F.col("window_end")
-                              <= F.timestamp_seconds(F.lit(complete_until * self.slide)))
-        # A row without a window end makes sure that a bucket is replaced even if none is left.
-        rows = rows.unionByName(spark.range(b_lo, b_hi + 1, numPartitions=1)
-                                .select(F.col("id").alias("bucket")), allowMissingColumns=True)
-        if self.bounded_per_end:
-            rows = rows.repartition("bucket")
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.result_path))
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        panes = (pane_counts(batch, self.ts_col, self.keys, self.slide, self.measures)
-                 .withColumn("pday", F.floor(F.col("pane") / self.day_panes))
-                 .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        if not self.keys:
-            # Without keys a day holds at most one row per pane: one file per day.
-            panes = panes.repartition("pday")
-        panes = panes.sortWithinPartitions("pday", "pane").persist()
-        try:
-            # Stored under pday=<day>/batch_id=<batch>, sorted by pane; a replay overwrites
-            # the same folders, and readers list only the days they need.
-            (panes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("pday", "batch_id").parquet(self.panes_path))
-            span = panes.agg(F.min("pane").alias("lo"), F.max("pane").alias("hi")).first()
-        finally:
-            panes.unpersist()
-        # Batch 0 of a checkpoint has no earlier batches to look up.
-        seen_before = self._progress(spark, batch_id)[1] if batch_id > 0 else None
-        overwrite_batch(spark.range(1).select(F.lit(span["lo"]).cast("bigint").alias("lo"),
-                                              F.lit(span["hi"]).cast("bigint").alias("hi")),
-                        f"{self.out}/progress", batch_id)
-        if span["lo"] is None:
-            return
-        seen = max(span["hi"], seen_before) if seen_before is not None else span["hi"]
-        # Buckets holding ends this batch changed or completed, or ends that a flush after an
-        # earlier batch published before they were complete.
-        first = min(span["lo"] + 1, (seen_before + 1) if seen_before is not None else span["lo"] + 1)
-        b_lo = first // self.bucket
-        b_hi = min(span["hi"] + self.lp, seen) // self.bucket
-        if seen_before is not None:
-            b_hi = max(b_hi, (seen_before + self.lp) // self.bucket)
-        self._publish(spark, b_lo, b_hi, seen)
-
-    def flush(self, spark) -> None:
-        """Publish every window still open: call once a bounded run has ended."""
-        lo, hi = self._progress(spark)
-        if hi is None:
-            return
-        self._publish(spark, (hi + 1) // self.bucket, (hi + self.lp) // self.bucket, None)
-
-
-_PROGRESS = T.StructType([T.StructField("lo", T.LongType()), T.StructField("hi", T.LongType()),
-                          T.StructField("batch_id", T.LongType())])
+    def block(self) -> int:
+        """Window ends in a block."""
+        return short_bucket(self.length, self.slide)
+
+    def _windows(self, routed: DataFrame) -> DataFrame:
+        windows = sliding_from_routed(routed, list(self.keys), list(self.measures), self.length, self.slide, self.block,
+                                      self.top)
+        return self.shape(windows).select(*self.schema.fieldNames())
+
+    def _publish(self, closed: DataFrame, batch_id: int, out: str) -> None:
+        overwrite_batch(self._windows(closed), f"{out}/result", batch_id)
+
+    def start(self, source: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+        """Follow ``source`` and write the windows of every closed block to ``out``."""
+        # The rows behind a block of window ends arrive while it lasts, or up to a window's length before it.
+        seconds = self.block * self.slide
+        behind = F.window("received_at", f"{self.length + seconds} seconds", f"{seconds} seconds")
+        closed = (self.rows(source).withWatermark("received_at", f"{self.lateness} seconds")
+                  .groupBy(behind.alias("behind"), *self.keys, pane_of(F.col("received_at"), self.slide).alias("pane"))
+                  .agg(*(F.sum(measure.cast("bigint")).alias(name) for name, measure in self.measures.items()))
+                  .withColumn("bucket", ((F.unix_seconds("behind.start") + self.length) / seconds).cast("bigint"))
+                  .where((F.col("pane") + 1) < (F.col("bucket") + 1) * self.block).drop("behind"))
+        return start_foreach(closed, lambda batch, batch_id: self._publish(batch, batch_id, out), checkpoint, trigger)
+
+    def published(self, spark: SparkSession, out: str) -> DataFrame:
+        """The windows of all closed blocks."""
+        return read_or_empty(spark, f"{out}/result", self.schema).select(*self.schema.fieldNames())
+
+    def up_to_now(self, source: DataFrame, out: str) -> DataFrame:
+        """The published windows, and those still open, which are counted from ``source``, the same rows as a table.
+        Only rows that can belong to open windows are read."""
+        published = self.published(source.sparkSession, out)
+        last = published.agg(F.max(F.unix_seconds("window_end"))).first()[0]
+        if last is not None:
+            seconds = self.block * self.slide
+            first_open = last // seconds + 1
+            source = source.where(F.col("received_at") >= F.timestamp_seconds(F.lit(first_open * seconds - self.length)))
+        panes = pane_counts(self.rows(source), "received_at", list(self.keys), self.slide, self.measures)
+        routed = route(panes, self.length, self.slide, self.block)
+        if last is not None:
+            routed = routed.where(F.col("bucket") >= first_open)
+        return published.unionByName(self._windows(routed))
 
 
 _ACTIVE = T.StructType([T.StructField("pane", T.LongType()), T.StructField("pday", T.LongType()),
@@ -165,6 +108,11 @@ class IdleMonitorSink:
         (rows.repartition("pday").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("pday", *columns).parquet(f"{self.out}/{path}"))
 
+    def _active_on(self, spark: SparkSession, days: list[int]) -> DataFrame:
+        """Active panes of some days; no other folders are listed."""
+        return (spark.read.schema(_ACTIVE).option("basePath", f"{self.out}/active")
+                .parquet(*(f"{self.out}/active/pday={day}" for day in days)))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         pane, pday = F.col("pane"), F.col("pday")
@@ -172,13 +120,20 @@ class IdleMonitorSink:
                            .select("pane", F.floor(pane / self.day).alias("pday"),
                                    F.lit(batch_id).cast("bigint").alias("batch_id")),
                            "active", "batch_id")
-        active = read_or_empty(spark, f"{self.out}/active", _ACTIVE)
-        lo, hi = active.where(F.col("batch_id") == batch_id).agg(F.min("pane"), F.max("pane")).first()
-        if lo is None:
-            return
+        stored = sorted(int(name[5:]) for name in folder_names(spark, f"{self.out}/active") if name.startswith("pday="))
+        try:
+            written = spark.read.schema("pane bigint").parquet(f"{self.out}/active/pday=*/batch_id={batch_id}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return  # no active pane in this batch
+        lo, hi = written.agg(F.min("pane"), F.max("pane")).first()
         # The active panes next to the batch's own bound the outages that it can change.
-        before = active.where((pday <= lo // self.day) & (pane < lo)).agg(F.max("pane")).first()[0]
-        first, last = (lo if before is None else before) // self.day, hi // self.day
+        first, last = lo // self.day, hi // self.day
+        earlier, later = [d for d in stored if d < first][-1:], [d for d in stored if d > last][:1]
+        active = self._active_on(spark, [*earlier, *(d for d in stored if first <= d <= last), *later])
+        before = active.where(pane < lo).agg(F.max("pane")).first()[0]
+        first = (lo if before is None else before) // self.day
         after = active.where(pday > last).agg(F.min("pane").alias("pane")).where(pane.isNotNull())
         panes = active.where(pday.between(first, last)).select("pane").union(after)
         start = F.unix_seconds("last_active") / self.slide - panes_per_window(self.length, self.slide)
@@ -187,18 +142,3 @@ class IdleMonitorSink:
         # A row without times makes sure that a day is replaced even if no outage is left.
         days = spark.range(first, last + 1).select(F.col("id").alias("pday"))
         self._replace_days(outages.unionByName(days, allowMissingColumns=True), "outages")
-
-
-class Fanout:
-    """Run several ``foreachBatch`` handlers on the same micro-batch, reading it once."""
-
-    def __init__(self, *handlers) -> None:
-        self.handlers = handlers
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for handler in self.handlers:
-                handler(batch, batch_id)
-        finally:
-            batch.unpersist()

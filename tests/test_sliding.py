@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from larkspur.operators.sliding import idle_gaps, sliding_counts
+from larkspur.operators.sliding import idle_gaps, sliding_counts, top_sliding
 
 EPOCH = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -37,6 +37,22 @@ def test_sliding_counts_match_brute_force(spark, length, slide):
     assert got == dict(_brute(events, length, slide))
 
 
+@pytest.mark.parametrize("length,slide,k", [(300, 1, 2), (10, 2, 1), (60, 60, 3), (21, 3, 2)])
+def test_top_keys_match_brute_force(spark, length, slide, k):
+    base = EPOCH.timestamp()
+    # Made-up events: steady keys, some with equal counts, and keys that are busy for a moment only.
+    events = [(i * 900, "steady") for i in range(900)] + [(i * 900 + 1, "Steady") for i in range(900)] + \
+             [(400_000 + i * 20, "burst") for i in range(500)] + [(i * 7_000, f"rare{i % 9}") for i in range(150)]
+    df = spark.createDataFrame([(_at_ms(t), key) for t, key in events], "ts timestamp, k string")
+    ranked = {}
+    for (end, key), n in _brute(events, length, slide).items():
+        ranked.setdefault(end, []).append((-n, key))
+    expected = {(end, rank, key, -n) for end, keys in ranked.items() for rank, (n, key) in enumerate(sorted(keys)[:k], 1)}
+    got = top_sliding(df, "ts", ["k"], k, length, slide).collect()
+    assert {(int(r.window_end.timestamp() - base), r["rank"], r.k, r.n) for r in got} == expected
+    assert len(got) == len(expected)
+
+
 def test_single_event_fills_exactly_its_windows(spark):
     df = spark.createDataFrame([(_at(0),)], "ts timestamp")
     ends = sorted(int(r.window_end.timestamp() - EPOCH.timestamp())

@@ -31,30 +31,37 @@ def _split(src_dir, dst_dir, table, time_col):
 
 
 def _two_runs(spark, tmp_path, small_dir, table, time_col, start, read):
+    """Run a job over the first half of a table, and again when the rest has arrived. ``read`` takes (table, out)."""
     src = tmp_path / "src"
     src.mkdir()
     rest = _split(small_dir, src, table, time_col)
     out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
-    S.finish(spark, start(stream_table(spark, str(src), table), out, checkpoint))
-    pq.write_table(rest, f"{src}/{table}-2.parquet")
-    S.finish(spark, start(stream_table(spark, str(src), table), out, checkpoint))
-    return read(spark, out)
+    for run in range(2):
+        if run:
+            pq.write_table(rest, f"{src}/{table}-2.parquet")
+        queries = start(stream_table(spark, str(src), table), out, checkpoint)
+        for query in queries if isinstance(queries, list) else [queries]:
+            wait(query)
+    return read(spark.read.parquet(str(src)), out)
 
 
 def _same(a, b):
     assert Counter(map(tuple, a.collect())) == Counter(map(tuple, b.collect()))
 
 
+@pytest.mark.parametrize("windows,batch", [(S.url_windows, weblogs.url_sliding_counts),
+                                           (S.top_url_windows, weblogs.top_urls_sliding),
+                                           (S.status_windows, weblogs.status_window_counts),
+                                           (S.verdict_windows, weblogs.error_ratio_alarm)])
+def test_windows_resume_to_batch_result(spark, tmp_path, small_dir, windows, batch):
+    got = _two_runs(spark, tmp_path, small_dir, "access_log", "received_at", windows().start, windows().up_to_now)
+    _same(got, batch(spark, small_dir))
+
+
 @pytest.mark.parametrize("start,read,batch", [
-    (S.url_sliding_counts_job, lambda s, o: S.read_window_result(s, o, S.URL_COUNTS),
-     weblogs.url_sliding_counts),
-    (S.top_urls_sliding_job, lambda s, o: S.read_window_result(s, o, S.TOP_URLS),
-     weblogs.top_urls_sliding),
-    (S.error_ratio_alarm_job, lambda s, o: S.read_window_result(s, o, S.VERDICTS),
-     weblogs.error_ratio_alarm),
-    (S.idle_alarm_job, S.read_outages, weblogs.idle_alarm),
+    (S.idle_alarm_job, lambda t, o: S.read_outages(t.sparkSession, o), weblogs.idle_alarm),
     (S.log_alarm_monitor_job, S.read_alerts, weblogs.log_alarm_monitor),
-    (S.hourly_status_counts_job, S.read_hourly_status_counts,
+    (S.hourly_status_counts_job, lambda t, o: S.read_hourly_status_counts(t.sparkSession, o),
      weblogs.hourly_status_counts_batch),
 ])
 def test_log_stream_resumes_to_batch_result(spark, tmp_path, small_dir, start, read, batch):
@@ -65,11 +72,11 @@ def test_log_stream_resumes_to_batch_result(spark, tmp_path, small_dir, start, r
 def test_log_table_and_keyed_sink_resume(spark, tmp_path, small_dir):
     (tmp_path / "a").mkdir()
     got = _two_runs(spark, tmp_path / "a", small_dir, "access_log", "received_at",
-                    S.log_stream_to_table_job, S.read_parsed_table)
+                    S.log_stream_to_table_job, lambda t, o: S.read_parsed_table(spark, o))
     assert got.count() == weblogs.access_log_parse(spark, small_dir).count()
     (tmp_path / "b").mkdir()
     keyed = _two_runs(spark, tmp_path / "b", small_dir, "access_log", "received_at",
-                      S.keyed_request_sink_job, S.read_keyed_table)
+                      S.keyed_request_sink_job, lambda t, o: S.read_keyed_table(spark, o))
     once = S.keyed_request_sink(spark, small_dir)
     _same(keyed, once)
 
@@ -78,30 +85,20 @@ def test_post_streams_resume(spark, tmp_path, small_dir):
     (tmp_path / "a").mkdir()
     totals = _two_runs(spark, tmp_path / "a", small_dir, "posts", "received_at",
                        P.running_post_length_job,
-                       lambda s, o: S.read_latest_epoch(s, o, P.LENGTHS))
+                       lambda t, o: S.read_latest_epoch(spark, o, P.LENGTHS))
     _same(totals, post_jobs.running_post_length_batch(spark, small_dir))
     (tmp_path / "b").mkdir()
     tags = _two_runs(spark, tmp_path / "b", small_dir, "posts", "received_at",
-                     P.top_hashtags_sliding_job,
-                     lambda s, o: S.read_window_result(s, o, P.TOP_TAGS))
+                     P.top_tag_windows().start, P.top_tag_windows().up_to_now)
     _same(tags, post_jobs.top_hashtags_sliding(spark, small_dir))
     (tmp_path / "c").mkdir()
     digests = _two_runs(spark, tmp_path / "c", small_dir, "posts", "received_at",
-                        P.tagged_post_digests_job, P.read_digest_folders)
+                        P.tagged_post_digests_job, lambda t, o: P.read_digest_folders(spark, o))
     _same(digests, post_jobs.digests(spark.read.parquet(f"{small_dir}/posts.parquet")))
 
 
 def test_replayed_batches_change_nothing(spark, tmp_path, small_dir):
     lines = spark.read.parquet(f"{small_dir}/access_log.parquet")
-    sink = S.url_counts_sink(str(tmp_path / "windows"))
-    rows = weblogs.url_rows(lines)
-    sink(rows, 0)
-    first = Counter(map(tuple, S.read_window_result(spark, str(tmp_path / "windows"),
-                                                    S.URL_COUNTS).collect()))
-    sink(rows, 0)
-    again = Counter(map(tuple, S.read_window_result(spark, str(tmp_path / "windows"),
-                                                    S.URL_COUNTS).collect()))
-    assert first == again
     keyed = S.KeyedTable(spark, str(tmp_path / "keyed"))
     first_half = lines.where("received_at < timestamp'2026-03-03 12:00:00'")
     keyed(first_half, 0)
@@ -138,17 +135,18 @@ def test_text_folder_stream_and_publish(spark, tmp_path):
         ["one", "two"]
 
 
-def test_only_complete_windows_before_flush(spark, tmp_path, small_dir):
-    lines = stream_table(spark, small_dir, "access_log")
-    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
-    query, sink = S.top_urls_sliding_job(lines, out, checkpoint)
-    wait(query)
-    last_arrival = spark.read.parquet(f"{small_dir}/access_log.parquet").agg(
-        {"received_at": "max"}).first()[0]
-    published = S.read_window_result(spark, out, S.TOP_URLS)
-    assert published.where(published.window_end > last_arrival).count() == 0
-    sink.flush(spark)
-    _same(S.read_window_result(spark, out, S.TOP_URLS), weblogs.top_urls_sliding(spark, small_dir))
+def test_only_complete_windows_are_published(spark, tmp_path, small_dir):
+    lines = spark.read.parquet(f"{small_dir}/access_log.parquet")
+    out, windows = str(tmp_path / "out"), S.top_url_windows()
+    wait(windows.start(stream_table(spark, small_dir, "access_log"), out, str(tmp_path / "ck")))
+    last_arrival = lines.agg(F.max("received_at")).first()[0]
+    ends = windows.published(spark, out).agg(F.max("window_end")).first()[0]
+    everything = weblogs.top_urls_sliding(spark, small_dir).persist()
+    assert ends <= last_arrival
+    assert everything.where(F.col("window_end").between(ends, last_arrival - dt.timedelta(seconds=120))
+                            & (F.col("window_end") > ends)).count() == 0
+    _same(windows.published(spark, out), everything.where(F.col("window_end") <= ends))
+    _same(windows.up_to_now(lines, out), everything)
 
 
 def _posts_table(rows):
@@ -245,20 +243,22 @@ def test_outages_do_not_depend_on_arrival_order(spark, tmp_path, batches):
     _same(S.read_outages(spark, str(tmp_path)), idle_gaps(everything, 300, 1, 1800))
 
 
-def test_no_open_window_stays_published_after_flush_and_resume(spark, tmp_path):
-    def rows(*seconds):
-        return spark.createDataFrame([("/p", s) for s in seconds], "url string, s long").select(
-            "url", F.timestamp_seconds("s").alias("received_at"))
-
-    sink = S.url_counts_sink(str(tmp_path))
-    sink(rows(3000, 3590), 0)
-    sink.flush(spark)  # publishes windows up to 3890, in the next hour
-    sink(rows(3595), 1)
-    published = S.read_window_result(spark, str(tmp_path), S.URL_COUNTS)
-    assert published.agg(F.max(F.unix_seconds("window_end"))).first()[0] == 3595
-    sink.flush(spark)
-    _same(S.read_window_result(spark, str(tmp_path), S.URL_COUNTS).select("url", "window_end", "n"),
-          sliding_counts(rows(3000, 3590, 3595), "received_at", ["url"]).select("url", "window_end", "n"))
+@pytest.mark.parametrize("length, slide", [(300, 1), (10, 2), (60, 60), (21, 3)])
+def test_windows_of_many_small_batches(spark, tmp_path, length, slide):
+    """Open windows are carried from run to run, and each is published once."""
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    src = tmp_path / "src"
+    src.mkdir()
+    windows = S.url_windows(length, slide)
+    for i, seconds in enumerate([[0, 1, 590], [595, 599, 600], [601, 2000], [2001]]):
+        pq.write_table(_log_table([(s, t0 + dt.timedelta(seconds=s), t0) for s in seconds]), f"{src}/access_log-{i}.parquet")
+        if i == 0:
+            (src / "access_log-0.parquet").rename(src / "access_log.parquet")
+        wait(windows.start(stream_table(spark, str(src), "access_log"), str(tmp_path / "out"), str(tmp_path / "ck")))
+        lines = spark.read.parquet(str(src))
+        _same(windows.up_to_now(lines, str(tmp_path / "out")).select("url", "window_end", "n"),
+              sliding_counts(weblogs.url_rows(lines), "received_at", ["url"], length, slide).select("url", "window_end", "n"))
+    assert windows.published(spark, str(tmp_path / "out")).count() > 0
 
 
 def test_second_spread_over_batches_is_saved_whole(spark, tmp_path):
