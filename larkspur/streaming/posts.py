@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from larkspur.operators.aggregates import rank_within
 from larkspur.functions.posts import second_of
 from larkspur.plans import posts as P
 from larkspur.sources.sinks import overwrite_batch

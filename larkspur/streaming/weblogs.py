@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from larkspur.functions import weblog as W
-from larkspur.operators.aggregates import rank_within
 from larkspur.operators.sliding import pane_of
 from larkspur.plans import weblogs as B
 from larkspur.sources.sinks import VersionedTable, overwrite_batch
