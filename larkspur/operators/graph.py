@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.operators.aggregates import rank_within
 from larkspur.operators.links import Links
 from larkspur.session import ensure_checkpoint_dir, work_dir
 from larkspur.sources.sinks import write_table
@@ -128,3 +129,28 @@ def influence(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     score = F.col("total") + missing * F.col("new")
     whole = state.agg(F.sum(score)).first()[0]
     return state.select("id", (score / F.lit(whole)).alias("score"))
+
+
+def shared_neighbours(edges: DataFrame, k: int = 10, part_links: int = 1000) -> DataFrame:
+    """For every node, the ``k`` nodes that it is not linked to and that share the most neighbours with it:
+    (id, rank, suggested_id, shared), ties by id. An edge (src, dst) links both ways, repeats and self loops count for nothing.
+
+    Every node introduces its neighbours to each other, smaller id first, and tasks add up introductions before they
+    send them on. The neighbours of a node with more than ``part_links`` of them are cut into parts, each of which
+    meets all of them in a join group of its own. Work grows with the squares of the numbers of neighbours, so with
+    the nodes of the graph but not with repeated edges."""
+    spark = edges.sparkSession
+    linked = write_table(edges.select(F.explode(F.array(F.struct(F.col("src").alias("id"), F.col("dst").alias("other")),
+                                                        F.struct(F.col("dst").alias("id"), F.col("src").alias("other")))).alias("link"))
+                         .select("link.*").where("id <> other").distinct(), work_dir(spark, "shared_neighbours"))
+    parts = linked.groupBy("id").agg(F.ceil(F.count("*") / part_links).alias("parts"))
+    near = linked.join(parts, "id")
+    one = near.select(F.col("id").alias("via"), F.pmod(F.xxhash64("other"), "parts").alias("part"), F.col("other").alias("id"))
+    all_of_them = near.select(F.col("id").alias("via"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"),
+                              "other")
+    pairs = (one.join(all_of_them, ["via", "part"]).where("id < other").groupBy("id", "other").agg(F.count("*").alias("shared"))
+             .join(linked, ["id", "other"], "left_anti"))
+    candidates = pairs.select(F.explode(F.array(F.struct("id", F.col("other").alias("suggested_id"), "shared"),
+                                                F.struct(F.col("other").alias("id"), F.col("id").alias("suggested_id"), "shared"))).alias("c"))
+    ranked = rank_within(candidates.select("c.*"), ["id"], [F.desc("shared"), F.asc("suggested_id")], k)
+    return ranked.select("id", F.col("rank").cast("int"), "suggested_id", "shared")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larkspur.functions.text import strip_invisible, tokenize
 from larkspur.operators.aggregates import global_position
+from larkspur.operators.keywords import keywords
 from larkspur.operators.sketches import heavy_hitters
 from larkspur.sources.sinks import VersionedTable, output_path, write_table
 from larkspur.sources.tables import read_table
@@ -110,3 +111,8 @@ def book_catalog_current(spark: SparkSession, data_dir: str, out: str | None = N
     current = VersionedTable(spark, f"{out}/current")
     merge_catalog(_docs(spark, data_dir), current, VersionedTable(spark, f"{out}/quarantine"))
     return current.read().select("id", *RECORD, "doc_id")
+
+
+def book_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set the description of each current book apart from those of the others."""
+    return keywords(book_catalog_current(spark, data_dir).select("id", "description"), "id", "description", k)

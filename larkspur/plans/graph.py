@@ -95,3 +95,10 @@ def node_influence(spark: SparkSession, data_dir: str, damping: float = 0.85) ->
     nodes = lines.select(F.explode(F.concat(F.array("node"), "neighbors")).alias("id")).distinct()
     scores = g.influence(nodes, adjacency_edges(spark, data_dir), damping)
     return scores.join(_first_names(spark, data_dir), "id", "left").select("id", "name", "score")
+
+
+def suggested_links(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every node, the ``k`` nodes without a link to it that share the most neighbours with it, with their first name or null."""
+    names = _first_names(spark, data_dir).select(F.col("id").alias("suggested_id"), F.col("name").alias("suggested_name"))
+    return (g.shared_neighbours(adjacency_edges(spark, data_dir), k).join(names, "suggested_id", "left")
+            .select("id", "rank", "suggested_id", "suggested_name", "shared"))

@@ -51,3 +51,20 @@ def min_temperature_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
 def max_temperature_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest TMAX per station, in degrees."""
     return _extreme_by_station(spark, data_dir, "TMAX", F.max)
+
+
+def station_climate_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean daily high and low and total precipitation of every station and month, with the number of days behind each.
+
+    The last line counts when a station has several readings of one type for a day; missing values replace nothing."""
+    readings = (weather_readings(spark, data_dir)
+                .where(F.col("entry_type").isin("TMAX", "TMIN", "PRCP") & F.col("tenths").isNotNull())
+                .groupBy("station_id", "obs_date", "entry_type").agg(F.max_by("tenths", "line_no").alias("tenths")))
+
+    def of(entry_type):
+        return F.when(F.col("entry_type") == entry_type, F.col("tenths"))
+
+    return (readings.groupBy("station_id", F.trunc("obs_date", "month").alias("month"))
+            .agg((F.avg(of("TMAX")) / 10).alias("mean_high"), (F.avg(of("TMIN")) / 10).alias("mean_low"),
+                 (F.sum(of("PRCP")) / 10).alias("precipitation"), F.count(of("TMAX")).alias("high_days"),
+                 F.count(of("TMIN")).alias("low_days"), F.count(of("PRCP")).alias("precipitation_days")))

@@ -7,13 +7,15 @@ shared with the streaming jobs in :mod:`larkspur.streaming.weblogs`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions import weblog as W
 from larkspur.operators.aggregates import rank_within
 from larkspur.operators.sessions import sessions
 from larkspur.operators.sliding import idle_gaps, pane_of, sliding_counts, top_sliding
+from larkspur.session import work_dir
+from larkspur.sources.sinks import write_table
 from larkspur.sources.tables import read_table
 
 HOUR = 3600
@@ -194,6 +196,32 @@ def visitor_sessions(spark: SparkSession, data_dir: str, gap: int = 1800) -> Dat
         F.col("events").alias("requests"), F.col("first").alias("first_url"), F.col("last").alias("last_url"))
 
 
+def site_report_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, bytes sent, server failures, visitors (addresses), first-time visitors and visits of every UTC day.
+
+    Lines count on the day of their event time, whenever they arrive, and repeated deliveries once. A visit
+    counts on the day it began. The log is parsed once: its few fields needed here are stored, then summed up per
+    address and day, so that a busy address costs no more than any other."""
+    def day_of(seconds):
+        return F.date_from_unix_date(F.floor(seconds / 86_400).cast("int"))
+
+    size = F.coalesce(F.when(F.col("bytes").rlike(r"\A-?\d+\z"), F.col("bytes").try_cast("bigint")), F.lit(0))
+    parsed = parse_lines(access_log(spark, data_dir), with_ts=True).where(F.col("ts").isNotNull())
+    requests = write_table(
+        parsed.select("line_id", "ip", F.unix_seconds("ts").alias("at"), size.alias("bytes"),
+                      F.coalesce(F.col("status").try_cast("int").between(500, 599), F.lit(False)).cast("int").alias("failed"))
+        .dropDuplicates(["line_id"]), work_dir(spark, "site_report_daily"))
+    by_address = (requests.groupBy(day_of(F.col("at")).alias("day"), "ip")
+                  .agg(F.count("*").alias("requests"), F.sum("bytes").alias("bytes"), F.sum("failed").alias("failures"))
+                  .withColumn("first_day", F.min("day").over(Window.partitionBy("ip"))))
+    days = by_address.groupBy("day").agg(
+        *(F.sum(name).alias(name) for name in ("requests", "bytes", "failures")), F.count("ip").alias("visitors"),
+        F.count(F.when(F.col("day") == F.col("first_day"), F.col("ip"))).alias("new_visitors"))
+    visits = (sessions(requests.where(F.col("ip").isNotNull()).withColumn("page", F.lit("")), "ip", "at", "line_id", "page")
+              .groupBy(day_of(F.col("started")).alias("day")).agg(F.count("*").alias("visits")))
+    return days.join(visits, "day", "left").withColumn("visits", F.coalesce("visits", F.lit(0)))
+
+
 # ------------------------------------------------ sliding windows over arrival time
 
 def url_rows(lines: DataFrame) -> DataFrame:
