@@ -8,6 +8,7 @@ decoded with :func:`larkspur.sources.text.decode_envelopes`. Windows over arriva
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,16 +66,6 @@ def verdict_windows(length: int = 300, slide: int = 1, max_ratio: float = 0.5, m
                           shape=lambda windows: B.verdicts(windows, max_ratio, min_events))
 
 
-class _OnRows:
-    """Apply a row transformation to each micro-batch before handing it on."""
-
-    def __init__(self, transform, handler) -> None:
-        self.transform, self.handler = transform, handler
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.handler(self.transform(batch), batch_id)
-
-
 def _active(rows: DataFrame, slide: int) -> DataFrame:
     cls = W.status_class(F.col("status").cast("int"))
     return rows.where(cls != "Other").select(pane_of(F.col("received_at"), slide).alias("pane"))
@@ -83,10 +74,17 @@ def _active(rows: DataFrame, slide: int) -> DataFrame:
 # ----------------------------------------------------------------------- job starters
 
 def idle_alarm_job(lines: DataFrame, out: str, checkpoint: str, length: int = 300,
-                   slide: int = 1, max_idle: int = 1800, trigger: dict | None = None
-                   ) -> StreamingQuery:
+                   slide: int = 1, max_idle: int = 1800, trigger: dict | None = None,
+                   after: Callable[[], None] | None = None) -> StreamingQuery:
+    """Outages of the log, kept up to date in ``out``; ``after`` is called after each micro-batch."""
     sink = IdleMonitorSink(out, lambda rows: _active(rows, slide), length, slide, max_idle)
-    return start_foreach(lines, _OnRows(B.status_rows, sink), checkpoint, trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        sink(B.status_rows(batch), batch_id)
+        if after:
+            after()
+
+    return start_foreach(lines, handle, checkpoint, trigger)
 
 
 def log_alarm_monitor_job(lines: DataFrame, out: str, checkpoint: str, length: int = 300,

@@ -53,8 +53,14 @@ class SlidingWindows:
     def _publish(self, closed: DataFrame, batch_id: int, out: str) -> None:
         overwrite_batch(self._windows(closed), f"{out}/result", batch_id)
 
-    def start(self, source: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-        """Follow ``source`` and write the windows of every closed block to ``out``."""
+    def start(self, source: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+              after: Callable[[], None] | None = None) -> StreamingQuery:
+        """Follow ``source`` and write the windows of every closed block to ``out``; then call ``after``."""
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            self._publish(batch, batch_id, out)
+            if after:
+                after()
+
         # The rows behind a block of window ends arrive while it lasts, or up to a window's length before it.
         seconds = self.block * self.slide
         behind = F.window("received_at", f"{self.length + seconds} seconds", f"{seconds} seconds")
@@ -63,7 +69,7 @@ class SlidingWindows:
                   .agg(*(F.sum(measure.cast("bigint")).alias(name) for name, measure in self.measures.items()))
                   .withColumn("bucket", ((F.unix_seconds("behind.start") + self.length) / seconds).cast("bigint"))
                   .where((F.col("pane") + 1) < (F.col("bucket") + 1) * self.block).drop("behind"))
-        return start_foreach(closed, lambda batch, batch_id: self._publish(batch, batch_id, out), checkpoint, trigger)
+        return start_foreach(closed, handle, checkpoint, trigger)
 
     def published(self, spark: SparkSession, out: str) -> DataFrame:
         """The windows of all closed blocks."""
