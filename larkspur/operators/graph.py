@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +15,8 @@ from larkspur.operators.links import Links
 from larkspur.session import ensure_checkpoint_dir, work_dir
 from larkspur.sources.sinks import write_table
 
+BLOCKS = 8  # of nodes, at least, that are compared with each other in parallel
+
 
 def node_degrees(adjacency: DataFrame) -> DataFrame:
     """Neighbour entries per heading node, summed over all of its lines: (id, degree)."""
@@ -131,26 +138,84 @@ def influence(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     return state.select("id", (score / F.lit(whole)).alias("score"))
 
 
-def shared_neighbours(edges: DataFrame, k: int = 10, part_links: int = 1000) -> DataFrame:
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (block, id, other), sorted by block, as one row of two lists for each block in a batch."""
+    for batch in batches:
+        block = batch.column(0).to_numpy()
+        cuts = np.flatnonzero(np.diff(block, prepend=-1, append=-1))
+        lists = [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), batch.column(i)) for i in (1, 2)]
+        yield pa.RecordBatch.from_arrays([pa.array(block[cuts[:-1]]), *lists], ["block", "ids", "others"])
+
+
+def _most_shared(k: int):
+    """For a block of nodes, the ``k`` nodes of another block that each isn't linked to and shares the most neighbours with."""
+    def run(block: pa.Table, candidates: pa.Table) -> pa.Table:
+        def links(table: pa.Table, by: int) -> tuple[np.ndarray, np.ndarray]:
+            ids, others = (pc.list_flatten(table[name]).to_numpy() for name in ("ids", "others"))
+            order = np.argsort((ids, others)[by], kind="stable")
+            return ids[order], others[order]
+
+        ids, vias = links(block, by=0)
+        names, met_at = links(candidates, by=1)
+        found: list[tuple[np.ndarray, ...]] = []
+        if len(ids) and len(names):
+            names, near = np.unique(names, return_inverse=True)
+            hubs, first = np.unique(met_at, return_index=True)
+            bounds = np.append(first, len(met_at))
+            # Where the neighbours of each neighbour lie in ``near``, and which candidates are linked already.
+            hub = np.minimum(np.searchsorted(hubs, vias), len(hubs) - 1)
+            known = hubs[hub] == vias
+            starts, ends = np.where(known, bounds[hub], 0), np.where(known, bounds[hub + 1], 0)
+            place = np.minimum(np.searchsorted(names, vias), len(names) - 1)
+            is_name = names[place] == vias
+            nodes, cuts = np.unique(ids, return_index=True)
+            excluded = np.zeros(len(names), bool)
+            for node, a, b in zip(nodes.tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(ids)]):
+                met = np.concatenate([near[s:e] for s, e in zip(starts[a:b].tolist(), ends[a:b].tolist())])
+                if 16 * len(met) < len(names):
+                    other, shared = np.unique(met, return_counts=True)
+                else:
+                    counts = np.bincount(met, minlength=len(names))
+                    other = np.flatnonzero(counts)
+                    shared = counts[other]
+                linked = place[a:b][is_name[a:b]]
+                excluded[linked] = True
+                keep = ~excluded[other] & (names[other] != node)
+                excluded[linked] = False
+                other, shared = other[keep], shared[keep]
+                if len(other) > k:
+                    from_top = np.cumsum(np.bincount(shared)[::-1])
+                    keep = shared >= len(from_top) - 1 - np.searchsorted(from_top, k)
+                    other, shared = other[keep], shared[keep]
+                    best = np.lexsort((other, -shared))[:k]
+                    other, shared = other[best], shared[best]
+                found.append((np.full(len(other), node), names[other], shared))
+        columns = [np.concatenate(column) for column in zip(*found)] or [[]] * 3
+        return pa.table({name: pa.array(column, pa.int64()) for name, column in zip(("id", "suggested_id", "shared"), columns)})
+    return run
+
+
+def shared_neighbours(edges: DataFrame, k: int = 10, block_links: int = 8_000_000) -> DataFrame:
     """For every node, the ``k`` nodes that it is not linked to and that share the most neighbours with it:
     (id, rank, suggested_id, shared), ties by id. An edge (src, dst) links both ways, repeats and self loops count for nothing.
 
-    Every node introduces its neighbours to each other, smaller id first, and tasks add up introductions before they
-    send them on. The neighbours of a node with more than ``part_links`` of them are cut into parts, each of which
-    meets all of them in a join group of its own. Work grows with the squares of the numbers of neighbours, so with
-    the nodes of the graph but not with repeated edges."""
+    Nodes are dealt to at least ``BLOCKS`` blocks, with about ``block_links`` links each at most. Every pair of blocks is a
+    group, which counts what the nodes of one share with those of the other and hands on the best ``k`` of each. So the
+    pairs of nodes, whose number grows with the squares of the numbers of neighbours, are never stored: only the links
+    are, twice for every block."""
     spark = edges.sparkSession
     linked = write_table(edges.select(F.explode(F.array(F.struct(F.col("src").alias("id"), F.col("dst").alias("other")),
                                                         F.struct(F.col("dst").alias("id"), F.col("src").alias("other")))).alias("link"))
                          .select("link.*").where("id <> other").distinct(), work_dir(spark, "shared_neighbours"))
-    parts = linked.groupBy("id").agg(F.ceil(F.count("*") / part_links).alias("parts"))
-    near = linked.join(parts, "id")
-    one = near.select(F.col("id").alias("via"), F.pmod(F.xxhash64("other"), "parts").alias("part"), F.col("other").alias("id"))
-    all_of_them = near.select(F.col("id").alias("via"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"),
-                              "other")
-    pairs = (one.join(all_of_them, ["via", "part"]).where("id < other").groupBy("id", "other").agg(F.count("*").alias("shared"))
-             .join(linked, ["id", "other"], "left_anti"))
-    candidates = pairs.select(F.explode(F.array(F.struct("id", F.col("other").alias("suggested_id"), "shared"),
-                                                F.struct(F.col("other").alias("id"), F.col("id").alias("suggested_id"), "shared"))).alias("c"))
-    ranked = rank_within(candidates.select("c.*"), ["id"], [F.desc("shared"), F.asc("suggested_id")], k)
+    blocks = max(BLOCKS, -(-linked.count() // block_links))
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")
+    packed = write_table(linked.select(block, "id", "other").repartitionByRange("block", "id", "other")
+                         .sortWithinPartitions("block", "id", "other")
+                         .mapInArrow(_packed, "block long, ids array<long>, others array<long>"), work_dir(spark, "shared_neighbours"))
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))
+    one = packed.select(F.col("block").alias("one"), every.alias("two"), "ids", "others")
+    two = packed.select(every.alias("one"), F.col("block").alias("two"), "ids", "others")
+    best = one.groupBy("one", "two").cogroup(two.groupBy("one", "two")).applyInArrow(
+        _most_shared(k), "id long, suggested_id long, shared long")
+    ranked = rank_within(best, ["id"], [F.desc("shared"), F.asc("suggested_id")], k)
     return ranked.select("id", F.col("rank").cast("int"), "suggested_id", "shared")

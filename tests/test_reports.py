@@ -106,6 +106,12 @@ def test_suggested_links(spark, part_links):
         assert sorted(map(tuple, got.collect())) == suggestions_in_python(edges, 3)
 
 
+def test_suggested_links_around_a_hub_with_many_neighbours(spark):
+    edges = spark.range(1, 20_001).selectExpr("0L AS src", "id AS dst")  # 200 million pairs share the hub
+    got = g.shared_neighbours(edges, 2).groupBy("rank", "suggested_id", "shared").count().collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 1, 19_999), (1, 2, 1, 1), (2, 2, 1, 19_998), (2, 3, 1, 2)]
+
+
 def test_suggested_links_of_the_table(spark, small_dir):
     rows = graph.suggested_links(spark, small_dir).collect()
     edges = [tuple(r) for r in graph.adjacency_edges(spark, small_dir).collect()]
