@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from larkspur.operators.sliding import (idle_gaps, pane_counts, pane_of, panes_per_window, route,
                                         short_bucket, sliding_from_routed)
 from larkspur.sources.sinks import overwrite_batch
-from larkspur.streaming.runner import folder_names, read_or_empty, start_foreach
+from larkspur.streaming.runner import dealt_out, folder_names, read_or_empty, start_foreach, state_on_disk
 
 
 @dataclass(frozen=True)
@@ -64,12 +64,13 @@ class SlidingWindows:
         # The rows behind a block of window ends arrive while it lasts, or up to a window's length before it.
         seconds = self.block * self.slide
         behind = F.window("received_at", f"{self.length + seconds} seconds", f"{seconds} seconds")
-        closed = (self.rows(source).withWatermark("received_at", f"{self.lateness} seconds")
+        closed = (self.rows(dealt_out(source)).withWatermark("received_at", f"{self.lateness} seconds")
                   .groupBy(behind.alias("behind"), *self.keys, pane_of(F.col("received_at"), self.slide).alias("pane"))
                   .agg(*(F.sum(measure.cast("bigint")).alias(name) for name, measure in self.measures.items()))
                   .withColumn("bucket", ((F.unix_seconds("behind.start") + self.length) / seconds).cast("bigint"))
                   .where((F.col("pane") + 1) < (F.col("bucket") + 1) * self.block).drop("behind"))
-        return start_foreach(closed, handle, checkpoint, trigger)
+        with state_on_disk(source.sparkSession):
+            return start_foreach(closed, handle, checkpoint, trigger)
 
     def published(self, spark: SparkSession, out: str) -> DataFrame:
         """The windows of all closed blocks."""

@@ -2,6 +2,7 @@
 micro-batches leave the sinks unchanged."""
 
 import datetime as dt
+import time
 from collections import Counter
 
 import pyarrow.compute as pc
@@ -275,3 +276,16 @@ def test_second_spread_over_batches_is_saved_whole(spark, tmp_path):
         assert flag() == (name == "posts-2")
     assert {r.post_id for r in P.read_digest_folders(spark, f"{out}/archive").collect()} == set(range(151))
     assert [p.name for p in (tmp_path / "out" / "archive").glob("second=*")] == [f"second={int(t0.timestamp())}"]
+
+
+def test_open_windows_are_kept_on_disk(spark, tmp_path, small_dir):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before, in_memory = spark.conf.get(setting), "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(setting, in_memory)
+    try:
+        query = S.url_windows().start(stream_table(spark, small_dir, "access_log"), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        wait(query)
+        assert spark.conf.get(setting) == in_memory
+    finally:
+        spark.conf.set(setting, before)
+    assert any("rocksdb" in name for name in query.recentProgress[0]["stateOperators"][0]["customMetrics"])
