@@ -13,7 +13,6 @@ All numbers are little-endian."""
 from __future__ import annotations
 
 import os
-import re
 import struct
 import uuid
 import zlib
@@ -23,7 +22,6 @@ from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +29,7 @@ from tokenizers import Tokenizer
 
 from larkspur.llm.storage import documents, stored
 from larkspur.session import work_dir
+from larkspur.sources.sinks import file_store
 
 HEADER = struct.Struct("<8sqq")  # magic, documents, tokens
 MAGIC = b"DACTOK01"
@@ -114,11 +113,6 @@ class TokenFile:
             start = end
 
 
-def _store(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path and the path in it; Hadoop's names for S3 are those of another client."""
-    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
-
-
 class WordEncoder:
     """Ids of whole texts. From a tokenizer that drops white space and never joins what white space
     separates, each different word is encoded once and looked up afterwards; others get whole texts."""
@@ -183,7 +177,7 @@ def _encoder(tokenizer: str) -> WordEncoder:
 def _write(tokenizer, folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer.value)
-        store, base = _store(folder)
+        store, base = file_store(folder)
         store.create_dir(base)
         doc_ids, codes, size, number = [], [], 0, 0
 
@@ -230,7 +224,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str) -> Data
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
-            store, path = _store(row["file"])
+            store, path = file_store(row["file"])
             with store.open_input_file(path) as file:
                 data = TokenFile(file.read())
             found, start = [], row["start"]

@@ -8,6 +8,9 @@ overwrite only that partition, so a replayed batch leaves the table as it was.
 
 from __future__ import annotations
 
+import re
+
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return df.sparkSession.read.parquet(path)
 
 
+def file_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path and the path in it, for tasks that write files of their own. Hadoop's names for S3 are
+    those of another client."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
+
+
 def output_path(spark: SparkSession, job: str, path: str | None) -> str:
     """``path`` if given, else a fresh folder for ``job`` under the shared work folder."""
     return path or work_dir(spark, job)

@@ -7,6 +7,12 @@ the second), independent of how the engine groups rows into micro-batches.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,9 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from larkspur.functions.posts import second_of
 from larkspur.plans import posts as P
-from larkspur.sources.sinks import overwrite_batch
+from larkspur.sources.sinks import file_store, overwrite_batch
 from larkspur.sources.tables import stream_table
-from larkspur.streaming.runner import (StopFlag, read_or_empty, run_dirs, start_foreach,
+from larkspur.streaming.runner import (StopFlag, folder_names, read_or_empty, run_dirs, start_foreach,
                                        wait)
 from larkspur.streaming.windows import SlidingWindows
 from larkspur.streaming.weblogs import read_latest_epoch, run_windows
@@ -47,18 +53,48 @@ def stream_post_texts_job(posts: DataFrame, out: str, checkpoint: str,
 def _write_digest_folders(rows: DataFrame, out: str, batch_id: int) -> None:
     """Digests as JSON lines under ``out/second=S/batch_id=N``: one folder per arrival second,
     named by its epoch second. What each micro-batch adds to a second lies in a folder of its
-    own, so a replayed micro-batch replaces its own rows and nothing else."""
-    (rows.select(F.unix_seconds("batch_start").alias("second"), "post_id", "digest",
-                 F.lit(batch_id).cast("bigint").alias("batch_id"))
-     .repartition("second")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("second", "batch_id").json(out))
+    own, so a replayed micro-batch replaces its own rows and nothing else.
+
+    Tasks write the files themselves. Most seconds have a post or two, and Spark's writers take about a hundred times
+    as long to set up such a small file and move it to its folder."""
+    (rows.select(F.unix_seconds("batch_start").alias("second"), F.to_json(F.struct("post_id", "digest")).alias("line"))
+     .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "second").sortWithinPartitions("second")
+     .mapInArrow(_folder_per_second(out, batch_id), "second long").write.format("noop").mode("overwrite").save())
+
+
+def _folder_per_second(out: str, batch_id: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = file_store(out)
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for second, lines in groupby(rows, key=itemgetter(0)):
+            folder = f"{base}/second={second}/batch_id={batch_id}"
+            store.create_dir(folder)
+            with store.open_output_stream(f"{folder}/digests.json") as file:
+                file.write("".join(f"{line}\n" for _, line in lines).encode())
+            yield pa.RecordBatch.from_pydict({"second": [second]})
+    return run
+
+
+def _read_folders(out: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = file_store(out)
+        for batch in batches:
+            for name in batch.column(0).to_pylist():
+                for found in store.get_file_info(fs.FileSelector(f"{base}/{name}", recursive=True)):
+                    if found.is_file and found.extension == "json" and found.base_name[0] not in "._":
+                        with store.open_input_stream(found.path) as file:
+                            lines = file.read().decode().split("\n")[:-1]
+                        yield pa.RecordBatch.from_pydict({"second": [int(name[7:])] * len(lines), "line": lines})
+    return run
 
 
 def read_digest_folders(spark: SparkSession, out: str) -> DataFrame:
-    schema = _schema(("post_id", LONG), ("digest", STR), ("second", LONG), ("batch_id", LONG))
-    return (read_or_empty(spark, out, schema, "json")
-            .select(F.timestamp_seconds("second").alias("batch_start"), "post_id", "digest"))
+    """The archived digests. Tasks look into the folders themselves, as Spark would start a task for every few of them."""
+    names = [name for name in folder_names(spark, out) if name.startswith("second=")]
+    folders = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())})).repartition(len(names) // 1000 + 1)
+    return (folders.mapInArrow(_read_folders(out), "second long, line string")
+            .select(F.timestamp_seconds("second").alias("batch_start"), F.from_json("line", "post_id long, digest string").alias("row"))
+            .select("batch_start", "row.*"))
 
 
 def tagged_post_digests_job(posts: DataFrame, out: str, checkpoint: str, width: int = 16,

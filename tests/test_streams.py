@@ -278,6 +278,18 @@ def test_second_spread_over_batches_is_saved_whole(spark, tmp_path):
     assert [p.name for p in (tmp_path / "out" / "archive").glob("second=*")] == [f"second={int(t0.timestamp())}"]
 
 
+def test_digests_of_thousands_of_seconds_are_archived_quickly(spark, tmp_path):
+    rows = spark.range(4_000).selectExpr("timestamp_seconds(id) AS batch_start", "id AS post_id",
+                                         "concat('a b\n\"', id) AS digest")
+    began = time.monotonic()
+    for _ in range(2):  # a replayed micro-batch
+        P._write_digest_folders(rows, f"file://{tmp_path}/archive", 0)
+    found = P.read_digest_folders(spark, f"file://{tmp_path}/archive")
+    assert found.exceptAll(rows).isEmpty() and found.count() == 4_000
+    assert (tmp_path / "archive/second=3999/batch_id=0").is_dir()
+    assert time.monotonic() - began < 30
+
+
 def test_open_windows_are_kept_on_disk(spark, tmp_path, small_dir):
     setting = "spark.sql.streaming.stateStore.providerClass"
     before, in_memory = spark.conf.get(setting), "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
