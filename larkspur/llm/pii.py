@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from larkspur.llm.storage import documents, stored
 from larkspur.llm.text import find_spans, join_intervals, span_list
 
-TRAINING_ROWS = 20_000  # most proposals that the trees learn from
 PRECISION = 0.95  # share of confirmed data above the threshold
 BASE = ["email", "ip", "card", "phone"]
 
@@ -101,22 +100,25 @@ def _compiled(node) -> Callable[[Column], Column]:
 
 def fit_score(proposals: DataFrame) -> tuple[Callable[[Column], Column], float] | None:
     """Learn from proposals (features, known): the score as an expression, and its threshold. None
-    if there is nothing to tell apart, or no threshold is precise enough."""
-    order = F.xxhash64("features", "start", "end")
-    rows = stored(proposals.select("features", F.col("known").cast("double").alias("label"), order.alias("order"))
-                  .orderBy("order").limit(TRAINING_ROWS), "pii").withColumn("vector", array_to_vector("features"))
-    train = rows.where("order % 2 = 0")
+    if there is nothing to tell apart, or no threshold is precise enough.
+
+    All proposals count: those with the same features are one row, weighted by their number. The trees
+    learn from one half of these rows, and the threshold comes from the other."""
+    rows = stored(proposals.groupBy("features", F.col("known").cast("double").alias("label"))
+                  .agg(F.count("*").cast("double").alias("weight")), "pii").withColumn("vector", array_to_vector("features"))
+    half = F.pmod(F.xxhash64("features"), F.lit(2))
+    train = rows.where(half == 0)
     if train.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=8, maxDepth=4, seed=1,
+    model = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="weight", maxIter=8, maxDepth=4, seed=1,
                           checkpointInterval=-1).fit(train)
     trees = [(weight, _compiled(tree._call_java("rootNode"))) for weight, tree in zip(model.treeWeights, model.trees)]
 
     def score(features: Column) -> Column:
         return sum((tree(features) * weight for weight, tree in trees), F.lit(0.0))
 
-    steps = (rows.where("order % 2 <> 0").groupBy(F.floor(score(F.col("features")) * 20).alias("step"))
-             .agg(F.sum("label").alias("known"), F.count("*").alias("all")).orderBy(F.desc("step")).collect())
+    steps = (rows.where(half == 1).groupBy(F.floor(score(F.col("features")) * 20).alias("step"))
+             .agg(F.sum(F.col("label") * F.col("weight")).alias("known"), F.sum("weight").alias("all")).orderBy(F.desc("step")).collect())
     known = total = 0
     threshold = None
     for row in steps:  # the scores are cut into a few dozen steps
