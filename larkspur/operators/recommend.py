@@ -17,7 +17,7 @@ from larkspur.sources.sinks import write_table
 RANK, STEPS, PENALTY = 8, 8, 0.1  # of the factorisation
 DOUBT = 5.0  # ratings at the mean that every item and user gets in addition to its own
 BLOCK_ITEMS = 100_000  # whose factors one task holds at once
-USERS = 256  # scored at once
+USERS, ITEMS = 256, 4096  # scored at once
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
@@ -87,21 +87,41 @@ class TasteModel:
 
 
 def _best(items, k: int):
+    """Scores users against a few thousand items at a time, those that are usually rated highest first. It stops when no
+    item that is left can reach the best ``k`` of any user, by the lengths of the vectors (Cauchy-Schwarz)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, base, factors = items.value
+        order = np.argsort(-base, kind="stable")
+        place_of = np.empty(len(ids), np.int64)
+        place_of[order] = np.arange(len(ids))
+        names, base, factors = ids[order], base[order], factors[order]
+        longest = np.maximum.accumulate(np.sqrt((factors ** 2).sum(axis=1))[::-1])[::-1]  # from each place on
         for whole in batches:
             for batch in (whole.slice(at, USERS) for at in range(0, len(whole), USERS)):
-                scores = np.array(batch.column(2).to_pylist(), np.float64) @ factors.T + base + batch.column(1).to_numpy()[:, None]
+                over, vectors = batch.column(1).to_numpy(), np.array(batch.column(2).to_pylist(), np.float64)
+                lengths = np.sqrt((vectors ** 2).sum(axis=1))
                 rated = batch.column(3)
                 user, item = np.repeat(np.arange(len(batch)), np.diff(rated.offsets.to_numpy())), rated.flatten().to_numpy()
                 place = np.minimum(np.searchsorted(ids, item), len(ids) - 1)
                 here = ids[place] == item
-                scores[user[here], place[here]] = -np.inf
-                order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                best = np.take_along_axis(scores, order, axis=1)
-                user, rank = np.nonzero(best > -np.inf)
+                user, place = user[here], place_of[place[here]]
+                top, found = np.full((len(batch), k), -np.inf), []
+                for at in range(0, len(names), ITEMS):
+                    # The margin is for rounding.
+                    if np.all(base[at] + over + lengths * longest[at] + 1e-9 < top.min(axis=1)):
+                        break
+                    scores = vectors @ factors[at:at + ITEMS].T + base[at:at + ITEMS] + over[:, None]
+                    inside = (place >= at) & (place < at + ITEMS)
+                    scores[user[inside], place[inside] - at] = -np.inf
+                    top = np.partition(np.hstack([top, scores]), -k, axis=1)[:, -k:]
+                    row, column = np.nonzero((scores >= top.min(axis=1)[:, None]) & (scores > -np.inf))
+                    found.append((row, names[at + column], scores[row, column]))
+                row, item, score = (np.concatenate(column) for column in zip(*found))
+                best = np.lexsort((item, -score, row))
+                row, item, score = row[best], item[best], score[best]
+                first = np.arange(len(row)) - np.searchsorted(row, row) < k
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(user)), pa.array(ids[order[user, rank]]), pa.array(best[user, rank])],
+                    [batch.column(0).take(pa.array(row[first])), pa.array(item[first]), pa.array(score[first])],
                     ["user_id", "item_id", "predicted"])
     return run
 

@@ -2,11 +2,14 @@
 
 import random
 from collections import defaultdict
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from larkspur.operators.recommend import TasteModel, held_out_error, latest_ratings
+from larkspur.operators.recommend import TasteModel, _best, held_out_error, latest_ratings
 from larkspur.operators.sessions import sessions
 from larkspur.plans import books, ratings, weblogs
 from larkspur.sources.sinks import VersionedTable
@@ -120,3 +123,19 @@ def test_current_catalog_of_the_table(spark, mid_dir):
         if r.id is not None and r.price is not None and r.publish_date is not None:
             last[r.id] = (r.id, r.author, r.title, r.genre, r.price, r.publish_date, r.description, r.doc_id)
     assert sorted(map(tuple, books.book_catalog_current(spark, mid_dir).collect())) == sorted(last.values())
+
+
+def test_items_out_of_reach_change_nothing():
+    """The best items are those of a search through all of them, also when most are never scored."""
+    rng = np.random.default_rng(3)
+    ids, base, factors = np.sort(rng.choice(10**6, 20_000, replace=False)), rng.normal(3, 1, 20_000), rng.normal(0, .1, (20_000, 8))
+    over, vectors = rng.normal(0, 1, 30), rng.normal(0, .1, (30, 8))
+    scores = vectors @ factors.T + base + over[:, None]
+    rated = [np.sort(np.argsort(-row)[:n * 7]) for n, row in enumerate(scores)]
+    users = pa.RecordBatch.from_pydict({"user_id": list(range(30)), "user_over": over, "factors": vectors.tolist(),
+                                        "rated": [ids[places].tolist() for places in rated]})
+    found = pa.Table.from_batches(_best(SimpleNamespace(value=(ids, base, factors)), 5)(iter([users]))).to_pydict()
+    for row, places in zip(scores, rated):
+        row[places] = -np.inf
+    assert found["item_id"] == ids[np.argsort(-scores, axis=1)[:, :5]].ravel().tolist()
+    assert found["user_id"] == np.repeat(range(30), 5).tolist()
