@@ -22,7 +22,7 @@ from larkspur.plans import weblogs as B
 from larkspur.sources.sinks import VersionedTable, overwrite_batch
 from larkspur.sources.tables import stream_table
 from larkspur.sources.text import decoded
-from larkspur.streaming.runner import read_or_empty, run_dirs, start_foreach, wait
+from larkspur.streaming.runner import dealt_out, read_or_empty, run_dirs, start_foreach, wait
 from larkspur.streaming.windows import IdleMonitorSink, SlidingWindows
 
 TS = T.TimestampType()
@@ -84,7 +84,7 @@ def idle_alarm_job(lines: DataFrame, out: str, checkpoint: str, length: int = 30
         if after:
             after()
 
-    return start_foreach(lines, handle, checkpoint, trigger)
+    return start_foreach(dealt_out(lines), handle, checkpoint, trigger)
 
 
 def log_alarm_monitor_job(lines: DataFrame, out: str, checkpoint: str, length: int = 300,

@@ -301,3 +301,10 @@ def test_open_windows_are_kept_on_disk(spark, tmp_path, small_dir):
     finally:
         spark.conf.set(setting, before)
     assert any("rocksdb" in name for name in query.recentProgress[0]["stateOperators"][0]["customMetrics"])
+
+
+def test_a_file_is_parsed_by_many_tasks(spark, tmp_path, small_dir, capsys):
+    query = S.idle_alarm_job(stream_table(spark, small_dir, "access_log"), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    wait(query)
+    query.explain()
+    assert "hashpartitioning(received_at" in capsys.readouterr().out
