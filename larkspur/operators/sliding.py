@@ -112,25 +112,39 @@ def _contenders(stretches: DataFrame, keys: list[str], n: str, k: int, bucket: i
             .where(F.col("least").isNull() | (F.col("most") >= F.col("least"))).drop("most", "least"))
 
 
-def sliding_from_routed(routed: DataFrame, keys: list[str], measures: list[str], length: int, slide: int,
-                        bucket: int, top: int | None = None) -> DataFrame:
-    """Window counts from pane counts that :func:`route` has dealt to buckets.
-
-    Returns ``keys``, ``window_end`` (timestamp), ``bucket`` and the measures summed over each
-    window, with one row per window end whose window holds at least one counted row. ``top``
-    keeps the first keys of every window end by the first measure, then by key, numbered in ``rank``."""
+def window_stretches(panes: DataFrame, keys: list[str], measures: list[str], length: int, slide: int, bucket: int,
+                     first: int | None = None, stop: int | None = None, top: int | None = None) -> DataFrame:
+    """Window counts from pane counts, as stretches of window ends with the same counts: ``keys``, ``pos``, ``next_pos``
+    (exclusive), both in slides since the epoch, and the measures. Windows without a counted row are left out.
+
+    Only window ends from ``first`` up to ``stop`` (exclusive) are returned. ``top`` leaves out keys that are not among
+    the first so many anywhere in their bucket."""
+    routed = route(panes, length, slide, bucket)
+    if first is not None:
+        routed = routed.where(F.col("bucket") >= first // bucket)
+    if stop is not None:
+        routed = routed.where(F.col("bucket") <= (stop - 1) // bucket)
     stretches = _constant_stretches(routed, keys, measures, panes_per_window(length, slide), bucket)
+    if first is not None:
+        stretches = stretches.withColumn("pos", F.greatest("pos", F.lit(first)))
+    if stop is not None:
+        stretches = stretches.withColumn("next_pos", F.least("next_pos", F.lit(stop)))
+    stretches = stretches.where(F.col("pos") < F.col("next_pos"))
     if top is not None:
         stretches = _contenders(stretches, keys, measures[0], top, bucket)
     total = sum((F.col(m) for m in measures[1:]), F.col(measures[0]))
-    windows = (stretches.where(total > 0)
-               .select(*keys, "bucket", *measures,
-                       F.explode(F.sequence(F.col("pos"), F.col("next_pos") - 1)).alias("end"))
-               .select(*keys, F.timestamp_seconds(F.col("end") * slide).alias("window_end"),
-                       "bucket", *[F.col(m).cast("bigint").alias(m) for m in measures]))
-    if top is None:
-        return windows
-    return (rank_within(windows, ["window_end"], [F.desc(measures[0]), *keys], top)
+    return stretches.where(total > 0).select(*keys, "pos", "next_pos", *[F.col(m).cast("bigint").alias(m) for m in measures])
+
+
+def window_ends(stretches: DataFrame, keys: list[str], measures: list[str], slide: int) -> DataFrame:
+    """A row for every window end of :func:`window_stretches`, as the timestamp ``window_end``."""
+    return (stretches.select(*keys, *measures, F.explode(F.sequence(F.col("pos"), F.col("next_pos") - 1)).alias("end"))
+            .select(*keys, F.timestamp_seconds(F.col("end") * slide).alias("window_end"), *measures))
+
+
+def first_of_window(windows: DataFrame, keys: list[str], measure: str, k: int) -> DataFrame:
+    """The first ``k`` keys of every window end by a measure, then by key, numbered in ``rank``."""
+    return (rank_within(windows, ["window_end"], [F.desc(measure), *keys], k)
             .withColumn("rank", F.col("rank").cast("int")))
 
 
@@ -139,16 +153,16 @@ def sliding_counts(df: DataFrame, ts_col: str, keys: list[str], length: int = 30
     """Per key and window end: rows (or measure sums) in ``[end - length, end)``.
     No rows for windows or keys with nothing in them."""
     measures = measures or {"n": F.lit(1)}
-    bucket = bucket_size(length, slide)
-    panes = route(pane_counts(df, ts_col, keys, slide, measures), length, slide, bucket)
-    return sliding_from_routed(panes, keys, list(measures), length, slide, bucket).drop("bucket")
+    panes = pane_counts(df, ts_col, keys, slide, measures)
+    stretches = window_stretches(panes, keys, list(measures), length, slide, bucket_size(length, slide))
+    return window_ends(stretches, keys, list(measures), slide)
 
 
 def top_sliding(df: DataFrame, ts_col: str, keys: list[str], k: int, length: int = 300, slide: int = 1) -> DataFrame:
     """The ``k`` keys with most rows in every window, as ``rank`` (ties by key), keys, ``window_end`` and ``n``."""
-    bucket = short_bucket(length, slide)
-    panes = route(pane_counts(df, ts_col, keys, slide), length, slide, bucket)
-    return sliding_from_routed(panes, keys, ["n"], length, slide, bucket, top=k).drop("bucket")
+    panes = pane_counts(df, ts_col, keys, slide)
+    stretches = window_stretches(panes, keys, ["n"], length, slide, short_bucket(length, slide), top=k)
+    return first_of_window(window_ends(stretches, keys, ["n"], slide), keys, "n", k)
 
 
 def consecutive_pairs(points: DataFrame, pos_col: str, bucket: int) -> DataFrame:

@@ -67,9 +67,9 @@ class VersionedTable:
         """Number of the latest complete version."""
         return max(self._versions(), default=None)
 
-    def read(self) -> DataFrame | None:
-        """The rows of the latest version, or None if there is none yet."""
-        latest = self.version()
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The rows of the latest version, or of the latest one ``before`` a number; None if there is none yet."""
+        latest = max((v for v in self._versions() if before is None or v < before), default=None)
         return None if latest is None else self.spark.read.parquet(f"{self.path}/version={latest}")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:

@@ -1,7 +1,7 @@
 """Sliding windows and outages over a stream.
 
-Spark keeps the open windows in its state store and hands over their counts once the watermark has passed; nothing
-is published before, and nothing is published twice."""
+Spark counts each slide-long interval in its state store and hands it over once the watermark has passed. Windows are
+formed from these counts when they are complete; nothing is published before, and nothing is published twice."""
 
 from __future__ import annotations
 
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from larkspur.operators.sliding import (idle_gaps, pane_counts, pane_of, panes_per_window, route,
-                                        short_bucket, sliding_from_routed)
-from larkspur.sources.sinks import overwrite_batch
+from larkspur.operators.sliding import (bucket_size, first_of_window, idle_gaps, pane_counts, pane_of, panes_per_window,
+                                        short_bucket, window_ends, window_stretches)
+from larkspur.sources.sinks import VersionedTable, overwrite_batch
 from larkspur.streaming.runner import dealt_out, folder_names, read_or_empty, start_foreach, state_on_disk
 
 
@@ -45,51 +45,83 @@ class SlidingWindows:
         """Window ends in a block."""
         return short_bucket(self.length, self.slide)
 
-    def _windows(self, routed: DataFrame) -> DataFrame:
-        windows = sliding_from_routed(routed, list(self.keys), list(self.measures), self.length, self.slide, self.block,
-                                      self.top)
+    def _counted(self, panes: DataFrame, first: int | None, stop: int | None = None) -> DataFrame:
+        """What is stored of the windows that end from ``first`` up to ``stop`` (exclusive): the ranking of every window
+        end, or else stretches of window ends with the same counts, which are far fewer than the windows."""
+        keys, measures = list(self.keys), list(self.measures)
+        bucket = bucket_size(self.length, self.slide) if self.top is None else self.block
+        stretches = window_stretches(panes, keys, measures, self.length, self.slide, bucket, first, stop, self.top)
+        if self.top is None:
+            return stretches
+        return first_of_window(window_ends(stretches, keys, measures, self.slide), keys, measures[0], self.top)
+
+    def _shown(self, stored: DataFrame) -> DataFrame:
+        windows = window_ends(stored, list(self.keys), list(self.measures), self.slide) if self.top is None else stored
         return self.shape(windows).select(*self.schema.fieldNames())
 
-    def _publish(self, closed: DataFrame, batch_id: int, out: str) -> None:
-        overwrite_batch(self._windows(closed), f"{out}/result", batch_id)
+    def _stored(self, spark: SparkSession, out: str) -> DataFrame:
+        numbers = [T.StructField(name, T.LongType()) for name in ("pos", "next_pos", *self.measures)]
+        schema = self.schema if self.top is not None else T.StructType([*(self.schema[key] for key in self.keys), *numbers])
+        return read_or_empty(spark, f"{out}/result", schema).drop("batch_id")
+
+    def _publish(self, closed: DataFrame, batch_id: int, out: str, carried: VersionedTable) -> None:
+        """Publish the blocks that ``closed`` completes. Panes that also count for later ones are carried over."""
+        closed.persist()
+        try:
+            last = closed.agg(F.max("block")).first()[0]
+            if last is None:
+                return
+            stop = (last + 1) * self.block
+            panes, first = closed.where(F.col("pane").isNotNull()).drop("block"), None
+            earlier = carried.read(before=batch_id)
+            if earlier is not None:
+                first = earlier.agg(F.max("first")).first()[0]
+                panes = panes.unionByName(earlier.drop("first"))
+            overwrite_batch(self._counted(panes, first, stop), f"{out}/result", batch_id)
+            later = panes.where(F.col("pane") + panes_per_window(self.length, self.slide) >= stop)
+            carried.replace(later.withColumn("first", F.lit(stop).cast("bigint")).coalesce(1), batch_id)
+        finally:
+            closed.unpersist()
 
     def start(self, source: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
               after: Callable[[], None] | None = None) -> StreamingQuery:
         """Follow ``source`` and write the windows of every closed block to ``out``; then call ``after``."""
+        carried = VersionedTable(source.sparkSession, f"{out}/carried")
+
         def handle(batch: DataFrame, batch_id: int) -> None:
-            self._publish(batch, batch_id, out)
+            self._publish(batch, batch_id, out, carried)
             if after:
                 after()
 
-        # The rows behind a block of window ends arrive while it lasts, or up to a window's length before it.
+        # The rows behind a block of window ends arrive while it lasts, or up to a window's length before it. A row is
+        # counted in the block in which it arrives. For the later ones a row without a pane tells when they are closed.
         seconds = self.block * self.slide
         behind = F.window("received_at", f"{self.length + seconds} seconds", f"{seconds} seconds")
+        arrives = F.unix_seconds("received_at") >= F.unix_seconds("behind.start") + self.length
+        counted = F.struct(pane_of(F.col("received_at"), self.slide).alias("pane"), *self.keys)
         closed = (self.rows(dealt_out(source)).withWatermark("received_at", f"{self.lateness} seconds")
-                  .groupBy(behind.alias("behind"), *self.keys, pane_of(F.col("received_at"), self.slide).alias("pane"))
+                  .withColumn("behind", behind).groupBy("behind", F.when(arrives, counted).alias("counted"))
                   .agg(*(F.sum(measure.cast("bigint")).alias(name) for name, measure in self.measures.items()))
-                  .withColumn("bucket", ((F.unix_seconds("behind.start") + self.length) / seconds).cast("bigint"))
-                  .where((F.col("pane") + 1) < (F.col("bucket") + 1) * self.block).drop("behind"))
+                  .select(((F.unix_seconds("behind.start") + self.length) / seconds).cast("bigint").alias("block"),
+                          "counted.*", *self.measures))
         with state_on_disk(source.sparkSession):
             return start_foreach(closed, handle, checkpoint, trigger)
 
     def published(self, spark: SparkSession, out: str) -> DataFrame:
         """The windows of all closed blocks."""
-        return read_or_empty(spark, f"{out}/result", self.schema).select(*self.schema.fieldNames())
+        return self._shown(self._stored(spark, out))
 
     def up_to_now(self, source: DataFrame, out: str) -> DataFrame:
         """The published windows, and those still open, which are counted from ``source``, the same rows as a table.
         Only rows that can belong to open windows are read."""
-        published = self.published(source.sparkSession, out)
-        last = published.agg(F.max(F.unix_seconds("window_end"))).first()[0]
+        stored = self._stored(source.sparkSession, out)
+        end = F.col("next_pos") - 1 if self.top is None else F.unix_seconds("window_end") / self.slide
+        last, first_open = stored.agg(F.max(end).cast("bigint")).first()[0], None
         if last is not None:
-            seconds = self.block * self.slide
-            first_open = last // seconds + 1
-            source = source.where(F.col("received_at") >= F.timestamp_seconds(F.lit(first_open * seconds - self.length)))
+            first_open = (last // self.block + 1) * self.block
+            source = source.where(F.col("received_at") >= F.timestamp_seconds(F.lit(first_open * self.slide - self.length)))
         panes = pane_counts(self.rows(source), "received_at", list(self.keys), self.slide, self.measures)
-        routed = route(panes, self.length, self.slide, self.block)
-        if last is not None:
-            routed = routed.where(F.col("bucket") >= first_open)
-        return published.unionByName(self._windows(routed))
+        return self._shown(stored.unionByName(self._counted(panes, first_open)))
 
 
 _ACTIVE = T.StructType([T.StructField("pane", T.LongType()), T.StructField("pday", T.LongType()),

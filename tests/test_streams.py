@@ -262,6 +262,22 @@ def test_windows_of_many_small_batches(spark, tmp_path, length, slide):
     assert windows.published(spark, str(tmp_path / "out")).count() > 0
 
 
+def test_windows_keep_and_store_no_row_per_window(spark, tmp_path):
+    """A request is kept once while its windows are open, and equal counts of consecutive windows are stored as one row."""
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    src, out = tmp_path / "src", str(tmp_path / "out")
+    src.mkdir()
+    # Made-up log: a line per second for ten minutes, and one an hour later.
+    pq.write_table(_log_table([(s, t0 + dt.timedelta(seconds=s), t0) for s in [*range(600), 4200]]), f"{src}/access_log.parquet")
+    windows = S.url_windows()
+    query = windows.start(stream_table(spark, str(src), "access_log"), out, str(tmp_path / "ck"))
+    wait(query)
+    assert 601 <= max(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress) < 700
+    counts = [min(end, 600, 300, 900 - end) for end in range(1, 900)]
+    assert [r.n for r in windows.published(spark, out).orderBy("window_end").collect()] == counts
+    assert spark.read.parquet(f"{out}/result").count() < 620
+
+
 def test_second_spread_over_batches_is_saved_whole(spark, tmp_path):
     t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
     src = tmp_path / "src"
