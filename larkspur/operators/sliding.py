@@ -88,7 +88,8 @@ def _constant_stretches(routed: DataFrame, keys: list[str], measures: list[str],
                .where(F.col("pos").isNotNull())
                .repartition(*keys, "bucket")
                .groupBy(*keys, "bucket", "pos")
-               .agg(*[F.sum(m).alias(m) for m in measures]))
+               .agg(*[F.sum(m).alias(m) for m in measures])
+               .where(" OR ".join(f"{m} <> 0" for m in measures)))  # as many rows may leave as enter
     w = Window.partitionBy(*keys, "bucket").orderBy("pos")
     return changes.select(
         *keys, "bucket", "pos",
