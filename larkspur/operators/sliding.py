top_urls_from_messages: shuffle each count once before it is copied into windows

Symptom: ranking the URLs of sliding windows shuffled several times as much data as it read.
Evidence: every count of a URL and second was copied into up to six one-minute buckets before the shuffle, 8.9 million rows from 1.4 million; these were read twice, and joined with the bound for each bucket.
Fix: counts are shuffled by key and hour, and copied and cut into minutes afterwards. The bound comes from a window function over the rows that are already sorted by minute, so the join, the second read and the last shuffle are gone.
Effect: at 1 GB of input CPU 1590 -> 1018 s, shuffle 3.68 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 243 -> 153 MB; at 6 GB of input CPU 6545 -> 4436 s, shuffle 19.58 -> 14.05 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 5.11 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 789 -> 403 MB; with hot keys, at 1 GB of input CPU 1476 -> 1215 s, shuffle 3.68 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 243 -> 153 MB.

@@ -81,12 +81,11 @@ def _constant_stretches(routed: DataFrame, keys: list[str], measures: list[str],
     leave = F.struct(F.when(F.col("pane") + lp + 1 < stop, F.col("pane") + lp + 1).alias("pos"),
                      *[(-F.col(m)).alias(m) for m in measures])
     # One exchange on (keys, bucket) serves both the merge of changes at the same position
-    # and the running sum over each (key, bucket) group.
-    changes = (routed
+    # and the running sum over each (key, bucket) group. It moves panes, as each makes two changes.
+    changes = (routed.repartition(*keys, "bucket")
                .select(*keys, "bucket", F.explode(F.array(enter, leave)).alias("c"))
                .select(*keys, "bucket", "c.*")
                .where(F.col("pos").isNotNull())
-               .repartition(*keys, "bucket")
                .groupBy(*keys, "bucket", "pos")
                .agg(*[F.sum(m).alias(m) for m in measures])
                .where(" OR ".join(f"{m} <> 0" for m in measures)))  # as many rows may leave as enter
@@ -98,19 +97,27 @@ def _constant_stretches(routed: DataFrame, keys: list[str], measures: list[str],
           for m in measures])
 
 
+def _cut(stretches: DataFrame, bucket: int) -> DataFrame:
+    """The stretches of long buckets, cut where a short one of ``bucket`` begins. The long one is kept as ``span``."""
+    every = F.sequence(F.floor(F.col("pos") / bucket), F.floor((F.col("next_pos") - 1) / bucket))
+    start = F.col("bucket") * bucket
+    return (stretches.withColumnRenamed("bucket", "span").withColumn("bucket", F.explode(every))
+            .withColumn("pos", F.greatest("pos", start)).withColumn("next_pos", F.least("next_pos", start + bucket)))
+
+
 def _contenders(stretches: DataFrame, keys: list[str], n: str, k: int, bucket: int) -> DataFrame:
     """The stretches of keys that can be among the first ``k`` at some window end of their bucket.
 
     If ``k`` keys never have fewer than t rows in a bucket, a key that always has fewer is
     never among the first ``k`` there."""
-    whole = F.min("pos") == F.col("bucket") * bucket  # otherwise the key starts with nothing
-    least = (stretches.groupBy(*keys, "bucket").agg(F.when(whole, F.min(n)).otherwise(0).alias("least"))
-             .where(F.col("least") > 0))
-    bound = (rank_within(least, ["bucket"], [F.desc("least")], k).where(F.col("rank") == k)
-             .select("bucket", "least"))
-    most = F.max(n).over(Window.partitionBy(*keys, "bucket"))
-    return (stretches.withColumn("most", most).join(bound, "bucket", "left")
-            .where(F.col("least").isNull() | (F.col("most") >= F.col("least"))).drop("most", "least"))
+    key = Window.partitionBy(*keys, "span", "bucket")
+    always = F.sum(F.col("next_pos") - F.col("pos")).over(key) == bucket  # otherwise some windows have no row of the key
+    first = F.col("pos") == F.col("bucket") * bucket  # a key counts once
+    by_least = Window.partitionBy("bucket").orderBy(F.desc_nulls_last("least"))
+    return (stretches.withColumn("most", F.max(n).over(key))
+            .withColumn("least", F.when(always & first, F.min(n).over(key))).drop("span")
+            .withColumn("bound", F.nth_value("least", k).over(by_least))  # null for the first k - 1 keys, which stay
+            .where(F.col("bound").isNull() | (F.col("most") >= F.col("bound"))).drop("most", "least", "bound"))
 
 
 def window_stretches(panes: DataFrame, keys: list[str], measures: list[str], length: int, slide: int, bucket: int,
@@ -119,22 +126,26 @@ def window_stretches(panes: DataFrame, keys: list[str], measures: list[str], len
     (exclusive), both in slides since the epoch, and the measures. Windows without a counted row are left out.
 
     Only window ends from ``first`` up to ``stop`` (exclusive) are returned. ``top`` leaves out keys that are not among
-    the first so many anywhere in their bucket."""
-    routed = route(panes, length, slide, bucket)
+    the first so many anywhere in their bucket, cuts stretches at the ends of buckets and adds the column ``bucket``."""
+    # Every bucket gets a copy of the panes that count in it, so a ranking's short ones are cut from the stretches of long ones.
+    long = bucket if top is None else bucket_size(length, slide) // bucket * bucket
+    routed = route(panes, length, slide, long)
     if first is not None:
-        routed = routed.where(F.col("bucket") >= first // bucket)
+        routed = routed.where(F.col("bucket") >= first // long)
     if stop is not None:
-        routed = routed.where(F.col("bucket") <= (stop - 1) // bucket)
-    stretches = _constant_stretches(routed, keys, measures, panes_per_window(length, slide), bucket)
+        routed = routed.where(F.col("bucket") <= (stop - 1) // long)
+    stretches = _constant_stretches(routed, keys, measures, panes_per_window(length, slide), long)
     if first is not None:
         stretches = stretches.withColumn("pos", F.greatest("pos", F.lit(first)))
     if stop is not None:
         stretches = stretches.withColumn("next_pos", F.least("next_pos", F.lit(stop)))
-    stretches = stretches.where(F.col("pos") < F.col("next_pos"))
-    if top is not None:
-        stretches = _contenders(stretches, keys, measures[0], top, bucket)
     total = sum((F.col(m) for m in measures[1:]), F.col(measures[0]))
-    return stretches.where(total > 0).select(*keys, "pos", "next_pos", *[F.col(m).cast("bigint").alias(m) for m in measures])
+    stretches = stretches.where((F.col("pos") < F.col("next_pos")) & (total > 0))
+    kept = list(keys)
+    if top is not None:
+        stretches = _contenders(_cut(stretches, bucket), keys, measures[0], top, bucket)
+        kept.append("bucket")
+    return stretches.select(*kept, "pos", "next_pos", *[F.col(m).cast("bigint").alias(m) for m in measures])
 
 
 def window_ends(stretches: DataFrame, keys: list[str], measures: list[str], slide: int) -> DataFrame:
@@ -144,9 +155,10 @@ def window_ends(stretches: DataFrame, keys: list[str], measures: list[str], slid
 
 
 def first_of_window(windows: DataFrame, keys: list[str], measure: str, k: int) -> DataFrame:
-    """The first ``k`` keys of every window end by a measure, then by key, numbered in ``rank``."""
-    return (rank_within(windows, ["window_end"], [F.desc(measure), *keys], k)
-            .withColumn("rank", F.col("rank").cast("int")))
+    """The first ``k`` keys of every window end by a measure, then by key, numbered in ``rank``. All rows of a window end
+    have the same ``bucket``, by which :func:`window_stretches` has dealt them out."""
+    return (rank_within(windows, ["bucket", "window_end"], [F.desc(measure), *keys], k)
+            .withColumn("rank", F.col("rank").cast("int")).drop("bucket"))
 
 
 def sliding_counts(df: DataFrame, ts_col: str, keys: list[str], length: int = 300,
@@ -163,7 +175,7 @@ def top_sliding(df: DataFrame, ts_col: str, keys: list[str], k: int, length: int
     """The ``k`` keys with most rows in every window, as ``rank`` (ties by key), keys, ``window_end`` and ``n``."""
     panes = pane_counts(df, ts_col, keys, slide)
     stretches = window_stretches(panes, keys, ["n"], length, slide, short_bucket(length, slide), top=k)
-    return first_of_window(window_ends(stretches, keys, ["n"], slide), keys, "n", k)
+    return first_of_window(window_ends(stretches, [*keys, "bucket"], ["n"], slide), keys, "n", k)
 
 
 def consecutive_pairs(points: DataFrame, pos_col: str, bucket: int) -> DataFrame:

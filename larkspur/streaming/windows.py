@@ -53,7 +53,7 @@ class SlidingWindows:
         stretches = window_stretches(panes, keys, measures, self.length, self.slide, bucket, first, stop, self.top)
         if self.top is None:
             return stretches
-        return first_of_window(window_ends(stretches, keys, measures, self.slide), keys, measures[0], self.top)
+        return first_of_window(window_ends(stretches, [*keys, "bucket"], measures, self.slide), keys, measures[0], self.top)
 
     def _shown(self, stored: DataFrame) -> DataFrame:
         windows = window_ends(stored, list(self.keys), list(self.measures), self.slide) if self.top is None else stored

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from larkspur.operators.sliding import idle_gaps, sliding_counts, top_sliding
+from larkspur.operators.sliding import idle_gaps, short_bucket, sliding_counts, top_sliding, window_stretches
 
 EPOCH = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -53,6 +53,25 @@ def test_top_keys_match_brute_force(spark, length, slide, k):
     assert len(got) == len(expected)
 
 
+def test_ranking_counts_missing_keys_and_repeated_rows(spark):
+    # Made-up events: some without a key or a time, and rows that come twice.
+    events = [(_at(0), None), (_at(0), None), (_at(0), "a"), (_at(3), "b"), (_at(3), "b"), (_at(3), "b"), (None, "a"), (None, None)]
+    df = spark.createDataFrame(events, "ts timestamp, k string")
+    got = {(int(r.window_end.timestamp() - EPOCH.timestamp()), r["rank"], r.k, r.n) for r in top_sliding(df, "ts", ["k"], 2, 5, 1).collect()}
+    assert got == ({(end, rank, k, n) for end in (1, 2, 3) for rank, k, n in ((1, None, 2), (2, "a", 1))}
+                   | {(end, rank, k, n) for end in (4, 5) for rank, k, n in ((1, "b", 3), (2, None, 2))}
+                   | {(end, 1, "b", 3) for end in (6, 7, 8)})
+
+
+def test_ranking_moves_each_pane_once_before_it_is_copied(spark):
+    panes = spark.createDataFrame([("a", 7, 1)], "k string, pane bigint, n bigint")
+    found = window_stretches(panes, ["k"], ["n"], 300, 1, short_bucket(300, 1), top=10)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    above, between, below = plan.split("Exchange hashpartitioning")  # one exchange by key, one by time
+    assert "Join" not in plan
+    assert "explode(array(" not in below and "explode(array(" in between
+
+
 def test_single_event_fills_exactly_its_windows(spark):
     df = spark.createDataFrame([(_at(0),)], "ts timestamp")
     ends = sorted(int(r.window_end.timestamp() - EPOCH.timestamp())
